@@ -1,0 +1,128 @@
+"""Symbols whose returns move together. Profiles are read repeatedly and should be checkpointed."""
+
+from functools import partial
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from equirank.operators.components import component_roots
+from equirank.operators.joins import lookup_table
+from equirank.operators.similarity import Hashing, choose_hashing, compare_in_blocks
+from equirank.sources.workspace import checkpoint
+
+# Hashing is tuned to find 97 in 100 of the peers that are at least this similar.
+_HASHED_SIMILARITY = 0.35
+_PEER_MISS_CHANCE = 0.03
+
+# Groups are meant to be exact, so hashing may lose only one link in this many.
+_LINK_MISS_CHANCE = 1e-12
+
+
+def nearest_peers(profiles: DataFrame, n_peers: int, hashing: Hashing | None = None) -> DataFrame:
+    """Each symbol's most similar others, by `place`, with their true `similarity`.
+
+    Where hashing finds a symbol too few close peers to vouch for, it is searched exhaustively.
+    """
+    hashing = hashing or choose_hashing(profiles.count(), _HASHED_SIMILARITY, _PEER_MISS_CHANCE)
+    found = _best_found(profiles, profiles, n_peers, hashing)
+    if hashing.planes == 0:
+        return found
+    found = checkpoint(found)
+    settled = found.where((F.col("place") == n_peers) & (F.col("similarity") >= _HASHED_SIMILARITY))
+    unsettled = profiles.join(settled, "symbol", "left_anti")
+    exhaustive = Hashing(block_symbols=hashing.block_symbols)
+    return found.join(settled.select("symbol"), "symbol", "left_semi").unionByName(
+        _best_found(unsettled, profiles, n_peers, exhaustive)
+    )
+
+
+def _best_found(
+    queries: DataFrame, candidates: DataFrame, n_peers: int, hashing: Hashing
+) -> DataFrame:
+    schema = "symbol string, peer string, similarity double"
+    best_first = Window.partitionBy("symbol").orderBy(F.desc("similarity"), "peer")
+    return (
+        compare_in_blocks(queries, candidates, hashing, partial(_best_in_block, n=n_peers), schema)
+        .groupBy("symbol", "peer")
+        .agg(F.max("similarity").alias("similarity"))
+        .select("symbol", F.row_number().over(best_first).alias("place"), "peer", "similarity")
+        .where(F.col("place") <= n_peers)
+    )
+
+
+def _best_in_block(
+    queries: pd.DataFrame, candidates: pd.DataFrame, cosines: np.ndarray, n: int
+) -> pd.DataFrame:
+    # Rounding makes identical profiles tie, and argmax then takes the first peer by name.
+    cosines = cosines.round(13)
+    rows = np.arange(len(queries))
+    places = []
+    for _ in range(n):
+        best = cosines.argmax(axis=1)
+        peers = candidates["symbol"].to_numpy()[best]
+        places.append(queries[["symbol"]].assign(peer=peers, similarity=cosines[rows, best]))
+        cosines[rows, best] = -np.inf
+    found = pd.concat(places)
+    return found[np.isfinite(found["similarity"])]
+
+
+def peer_groups(
+    profiles: DataFrame, min_similarity: float, hashing: Hashing | None = None
+) -> DataFrame:
+    """Group the symbols that chains of links connect, where a link is `min_similarity` or more.
+
+    Each block reports its link counts and a spanning forest, so even a large set of identical
+    profiles yields rows in proportion to its size.
+    """
+    hashing = hashing or choose_hashing(profiles.count(), min_similarity, _LINK_MISS_CHANCE)
+    summarise = partial(_links_in_block, min_similarity=min_similarity)
+    schema = "node string, root string, n_links bigint"
+    forests = checkpoint(compare_in_blocks(profiles, profiles, hashing, summarise, schema))
+    roots = component_roots(forests.where("root < node").select("node", "root"))
+    links = forests.groupBy("node").agg(F.sum("n_links").alias("n_links"))
+    sizes = lookup_table(roots.groupBy("root").agg((F.count("*") + 1).alias("group_size")))
+    return (
+        profiles.select(F.col("symbol").alias("node"))
+        .join(links, "node", "left")
+        .join(roots, "node", "left")
+        .withColumn("root", F.coalesce("root", "node"))
+        .join(sizes, "root", "left")
+        .selectExpr("node AS symbol", "root AS group_symbol", "group_size", "n_links")
+        .fillna({"group_size": 1, "n_links": 0})
+    )
+
+
+def _links_in_block(
+    queries: pd.DataFrame, candidates: pd.DataFrame, cosines: np.ndarray, min_similarity: float
+) -> pd.DataFrame:
+    left, right = np.nonzero(cosines.round(9) >= min_similarity)
+    # A pair counts only in the first hash table that puts it in one bucket.
+    query_buckets = np.stack(queries["buckets"].to_list())
+    candidate_buckets = np.stack(candidates["buckets"].to_list())
+    for table in range(queries["table"].iloc[0]):
+        apart = query_buckets[left, table] != candidate_buckets[right, table]
+        left, right = left[apart], right[apart]
+    symbols = np.concatenate([queries["symbol"], candidates["symbol"]])
+    names, nodes = np.unique(symbols, return_inverse=True)
+    left, right = nodes[left], nodes[len(queries) + right]
+    forest = pd.DataFrame(
+        {
+            "node": names,
+            "root": names[_lowest_connected(len(names), left, right)],
+            "n_links": np.bincount(left, minlength=len(names)),
+        }
+    )
+    return forest[(forest["n_links"] > 0) | (forest["node"] != forest["root"])]
+
+
+def _lowest_connected(n_nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For each node number, the lowest number that the edges connect it to."""
+    lowest = np.arange(n_nodes)
+    while (lowest[left] != lowest[right]).any():
+        ends = lowest[left], lowest[right]
+        np.minimum.at(lowest, np.maximum(*ends), np.minimum(*ends))
+        while (lowest != lowest[lowest]).any():
+            lowest = lowest[lowest]
+    return lowest
