@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from equirank.columns import BAR_KEY, FEATURE_TABLE, HORIZON_PAIRS, LABEL, VOLUME_FEATURES
 from equirank.operators.bars import distinct_bars, log_return
 from equirank.operators.ordering import with_position
+from equirank.session import shuffle_partitions
 
 _HISTORY = "PARTITION BY symbol ORDER BY trade_date"
 
@@ -42,7 +43,9 @@ def with_trailing_sums(values: DataFrame) -> DataFrame:
         F.expr(f"sum(cv) OVER ({_HISTORY} ROWS {horizon - 1} PRECEDING) AS cv_{horizon}")
         for horizon in _SLIDING_HORIZONS
     ]
-    rows = values.select("*", log_return().alias(LABEL), *sliding)
+    # The rows grow tenfold after this shuffle, so its partitions must not be merged by size.
+    by_symbol = values.repartition(shuffle_partitions(values.sparkSession), "symbol")
+    rows = by_symbol.select("*", log_return().alias(LABEL), *sliding)
     for layer in _COMPOSED_HORIZONS:
         rows = _with_composed_sums(rows, layer)
     return rows

@@ -19,7 +19,13 @@ from equirank.columns import (
     TRAILING_SUMS,
 )
 from equirank.models.correlations import pairwise_correlations
-from equirank.models.linear import LinearModel, fit_lasso, fit_ridge, row_prediction
+from equirank.models.linear import (
+    LinearModel,
+    fit_lasso,
+    fit_ridge,
+    joined_prediction,
+    with_weight_columns,
+)
 from equirank.models.moments import Moments, labelled, moments_by, moments_of
 from equirank.models.registry import save_model
 from equirank.operators.requests import DEFAULT_PENALTY
@@ -183,7 +189,7 @@ def walk_forward_scores(
     schema = "year int, n_train bigint, intercept double, weights array<double>"
     return (
         rows.where(F.col("year") >= first_year)
-        .join(local_rows(spark, fits, schema), "year", "left")
-        .select("trade_date", "symbol", LABEL, "n_train", row_prediction().alias("score"))
+        .join(with_weight_columns(local_rows(spark, fits, schema)), "year", "left")
+        .select("trade_date", "symbol", LABEL, "n_train", joined_prediction().alias("score"))
         .fillna(0, ["n_train"])
     )

@@ -3,10 +3,12 @@
 import os
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from functools import cache
 from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -48,6 +50,16 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
+@cache
+def sql_frame(data_dir: str, sql: str) -> pd.DataFrame:
+    """The result of `run_sql` in pandas. It is shared between tests, which must not change it."""
+    return run_sql(data_dir, sql).to_pandas()
+
+
+def frame(rows: DataFrame) -> pd.DataFrame:
+    return rows.toArrow().to_pandas()
+
+
 def assert_same_rows(
     actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, tolerance: float = 1e-9
 ) -> None:
