@@ -28,6 +28,23 @@ from equirank.sources.tables import read_table
 from equirank.sources.text_files import read_lines
 from equirank.sources.workspace import checkpoint, output_folder
 
+__all__ = [
+    "align_score_files",
+    "backtest_score_files",
+    "scored_panel",
+    "portfolio_picks",
+    "leg_returns",
+    "backtest_models",
+    "backtest_metrics",
+    "random_baseline",
+    "random_baseline_metrics",
+    "volume_momentum_backtest",
+    "feature_backtest_sweep",
+    "leg_size_sweep",
+    "ensemble_backtest",
+    "buffered_portfolio",
+]
+
 MODEL = ["model_id"]
 
 _log = logging.getLogger(__name__)

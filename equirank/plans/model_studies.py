@@ -34,6 +34,15 @@ from equirank.settings import TRAIN_END, UNIVERSE, VALIDATION_END, Cutoffs, Date
 from equirank.sources.local_rows import local_rows
 from equirank.sources.workspace import output_folder
 
+__all__ = [
+    "feature_correlations",
+    "feature_principal_components",
+    "sparse_feature_selection",
+    "tune_on_validation",
+    "feature_ablation",
+    "walk_forward_scores",
+]
+
 FEATURE_FAMILIES = {
     "symbol_idx": ["symbol_idx"],
     "cv": ["cv"],

@@ -10,6 +10,8 @@ from equirank.settings import VALIDATION_END, DateLike, as_date, at_least
 from equirank.sources.tables import read_table
 from equirank.sources.workspace import checkpoint
 
+__all__ = ["approx_return_peers", "peer_groups"]
+
 # A month of returns is the least that says anything about how a symbol moves.
 MIN_RETURNS = 22
 

@@ -13,6 +13,21 @@ from equirank.settings import SEED, at_least
 from equirank.sources.tables import read_table
 from equirank.sources.workspace import checkpoint
 
+__all__ = [
+    "model_leaderboard",
+    "score_rank_correlation",
+    "score_quintile_returns",
+    "prediction_errors",
+    "turnover_and_costs",
+    "equity_drawdowns",
+    "periodic_performance",
+    "symbol_attribution",
+    "model_vs_random",
+    "prediction_coverage",
+    "approx_score_quantiles",
+    "approx_scored_symbols",
+]
+
 
 def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the models of each universe by the Sharpe ratio of their long-short curve."""

@@ -12,6 +12,8 @@ from equirank.sources.parquet_files import write_parquet
 from equirank.sources.tables import TRADE_SCHEMA, read_table
 from equirank.sources.workspace import checkpoint, output_folder
 
+__all__ = ["threshold_signals", "upsert_trade_ledger", "ledger_positions", "trade_signal_audit"]
+
 
 def threshold_signals(
     spark: SparkSession, data_dir: str, threshold: float = BUY_THRESHOLD

@@ -15,6 +15,8 @@ from equirank.sources.tables import read_table, stream_table
 from equirank.sources.workspace import checkpoint, output_folder
 from equirank.streaming.runner import for_each_batch
 
+__all__ = ["stream_refresh_prices", "stream_volume_features"]
+
 
 def stream_refresh_prices(
     spark: SparkSession,

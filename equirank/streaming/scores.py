@@ -16,6 +16,8 @@ from equirank.sources.tables import SCHEMAS, stream_parquet, stream_table
 from equirank.sources.workspace import checkpoint, output_folder
 from equirank.streaming.runner import for_each_batch, run_until_caught_up
 
+__all__ = ["stream_score_features", "stream_leg_returns"]
+
 _SCORE_SCHEMA = "trade_date date, symbol string, score double"
 _LEG_SCHEMA = """
     model_id bigint, trade_date date, n_symbols bigint, longs double, shorts double,

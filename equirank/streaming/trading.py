@@ -13,6 +13,13 @@ from equirank.sources.tables import stream_table
 from equirank.sources.workspace import checkpoint, output_folder
 from equirank.streaming.runner import for_each_batch
 
+__all__ = [
+    "stream_signal_counts",
+    "stream_signal_changes",
+    "stream_daily_bars",
+    "stream_trade_ledger",
+]
+
 _SIGNAL_SCHEMA = """
     check_id bigint, symbol string, checked_at timestamp, stock_price double, trade_signal string
 """

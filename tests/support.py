@@ -2,8 +2,9 @@
 
 import os
 from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from functools import cache
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -87,6 +88,12 @@ def tuples(rows: DataFrame, *order: str) -> list[tuple]:
     return [tuple(row) for row in rows.orderBy(*order).collect()]
 
 
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
 def csv_lines(folder: Path) -> list[str]:
     """The lines of all CSV files in a folder, taken in file name order."""
     return [line for path in sorted(folder.glob("*.csv")) for line in path.read_text().splitlines()]
