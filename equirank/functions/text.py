@@ -27,7 +27,7 @@ def to_date(text: Column) -> Column:
 
 
 def to_utc_time(text: Column) -> Column:
-    """A real UTC time written yyyy-MM-ddTHH:mm:ss, with an optional fraction of up to six digits."""
+    """A real UTC time written yyyy-MM-ddTHH:mm:ss, optionally with up to six decimals."""
     return F.when(text.rlike(_TIME), F.concat(text, F.lit("Z")).try_cast("timestamp"))
 
 

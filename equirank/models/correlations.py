@@ -7,6 +7,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from equirank.sources.local_rows import local_rows
+
 # Statistics of a column over the rows it shares with another, and how partial results merge.
 _MERGES = {"n": "sum", "sum": "sum", "square": "sum", "product": "sum", "min": "min", "max": "max"}
 _NUMPY_MERGES = {"sum": np.add, "min": np.minimum, "max": np.maximum}
@@ -30,9 +32,12 @@ def pairwise_correlations(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     names = sorted(names)
     statistics = {f"{name}_{side}": merge for name, merge in _MERGES.items() for side in "ab"}
     schema = ", ".join(["a bigint", "b bigint", *[f"{name} double" for name in statistics]])
+    correlation = F.expr(_CORRELATION)
+    # One row of nulls counts for nothing, but lists every pair even if there are no other rows.
+    blank = local_rows(rows.sparkSession, [([None] * len(names),)], "vector array<double>")
     return (
-        rows.selectExpr(*names)
-        .unionByName(rows.sparkSession.range(1, numPartitions=1).select(), allowMissingColumns=True)
+        rows.selectExpr(f"array({', '.join(names)}) AS vector")
+        .unionByName(blank)
         .mapInArrow(_summarise_pairs, schema)
         .groupBy("a", "b")
         .agg(*[F.expr(f"{merge}({name}) AS {name}") for name, merge in statistics.items()])
@@ -40,17 +45,16 @@ def pairwise_correlations(rows: DataFrame, names: Sequence[str]) -> DataFrame:
             F.lit(names)[F.col("a")].alias("column_a"),
             F.lit(names)[F.col("b")].alias("column_b"),
             F.col("n_a").cast("bigint").alias("n_pairs"),
-            F.expr(_CORRELATION).alias("correlation"),
+            (correlation / F.greatest(F.abs(correlation), F.lit(1.0))).alias("correlation"),
         )
-        .withColumn("correlation", F.expr("IF(abs(correlation) > 1, sign(correlation), correlation)"))
     )
 
 
 def _summarise_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     totals = {}
     for batch in batches:
-        found = _pair_statistics(batch.to_tensor(null_to_nan=True).to_numpy())
-        for name, matrix in found.items():
+        values = batch["vector"].flatten().to_numpy(zero_copy_only=False).reshape(len(batch), -1)
+        for name, matrix in _pair_statistics(values).items():
             merge = _NUMPY_MERGES[_MERGES[name]]
             totals[name] = merge(totals[name], matrix) if name in totals else matrix
     if totals:

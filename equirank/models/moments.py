@@ -73,10 +73,10 @@ def product_sums(rows: DataFrame, keys: list[str], cumulative: bool = False) ->
 
     With `cumulative`, a group also takes in the groups that precede it in the last key.
     """
-    values = [f"coalesce({name}, 0D) AS {name}" for name in [*FEATURES, LABEL]]
+    values = ", ".join(f"coalesce({name}, 0D)" for name in [*FEATURES, LABEL])
     schema = f"{rows.select(*keys).schema.toDDL()}, sums array<double>"
     cells = (
-        rows.selectExpr(*keys, "1D AS constant", *values)
+        rows.selectExpr(*keys, f"array(1D, {values}) AS vector")
         .mapInArrow(partial(_sum_products, keys=keys), schema)
         .select(*keys, F.posexplode("sums").alias("cell", "total"))
         .groupBy(*keys, "cell")
@@ -97,7 +97,7 @@ def _sum_products(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterato
         return groups.append_column("sums", pa.array([held.pop(key) for key in list(held)]))
 
     for batch in batches:
-        matrix = batch.drop_columns(keys).to_tensor().to_numpy()
+        matrix = batch["vector"].flatten().to_numpy().reshape(-1, _WIDTH)
         numbered = pa.table(batch.select(keys)).append_column("row", [np.arange(len(batch))])
         groups = numbered.group_by(keys, use_threads=False).aggregate([("row", "list")])
         for key, rows in zip(groups.select(keys).to_pylist(), groups["row_list"]):

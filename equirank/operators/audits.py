@@ -18,10 +18,11 @@ def price_quality(prices: DataFrame) -> DataFrame:
         "n_inverted": F.col("high_price") < F.col("low_price"),
         "n_zero_volume": F.col("volume") == 0,
     }
+    flags = [F.max(fault).alias(name) for name, fault in faults.items()]
     bars = (
         prices.select(*BAR_KEY, *finite_columns(MEASURES))
         .groupBy(*BAR_KEY)
-        .agg(F.count("*").alias("n_rows"), *[F.max(bad).alias(name) for name, bad in faults.items()])
+        .agg(F.count("*").alias("n_rows"), *flags)
     )
     later_days = F.row_number().over(Window.orderBy(F.desc("trade_date"))) - 1
     calendar = prices.select("trade_date").distinct().withColumn("age", later_days.cast("bigint"))

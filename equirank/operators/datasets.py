@@ -14,7 +14,7 @@ from equirank.operators.features import (
     symbol_index,
     volume_features,
 )
-from equirank.operators.joins import by_group_size, lookup_table, salted_join
+from equirank.operators.joins import by_group_size, keep_symbols, lookup_table, salted_join
 from equirank.settings import Cutoffs
 from equirank.sources.workspace import checkpoint
 
@@ -24,8 +24,6 @@ WINDOW_SYMBOLS = 10_000
 # A range this small, relative to its values, is rounding noise around a constant.
 _FLAT_RANGE = 1e-12
 
-_RANGE_ENDS = {f"_{end}_{name}": f"{end}({name})" for name in FEATURES for end in ("min", "max")}
-
 
 def split_name(cutoffs: Cutoffs, day: str = "trade_date") -> Column:
     """train, validation or test. A day on a cutoff belongs to the later split."""
@@ -43,20 +41,25 @@ def scale_by_date(rows: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     read twice and should come from a checkpoint or a table.
     """
     keys = [*within, "trade_date"]
-    ends = [F.expr(f"{end} AS {name}") for name, end in _RANGE_ENDS.items()]
-    return _scale(rows.join(lookup_table(rows.groupBy(*keys).agg(*ends)), keys), rows.columns)
+    ranges = rows.groupBy(*keys).agg(*[F.expr(column) for column in _range_columns()])
+    return _scale(rows.join(lookup_table(ranges), keys), rows.columns)
 
 
 def _scale_small_universes(rows: DataFrame) -> DataFrame:
-    window = "OVER (PARTITION BY trade_date, universe)"
-    ends = [f"{end} {window} AS {name}" for name, end in _RANGE_ENDS.items()]
-    return _scale(rows.selectExpr("*", *ends), rows.columns)
+    ranges = _range_columns("OVER (PARTITION BY trade_date, universe)")
+    return _scale(rows.selectExpr("*", *ranges), rows.columns)
+
+
+def _range_columns(window: str = "") -> list[str]:
+    """Each feature's minimum and maximum, as aggregates or over a window."""
+    ends = ["min", "max"]
+    return [f"{end}({name}) {window} AS _{end}_{name}" for name in FEATURES for end in ends]
 
 
 def _scale(with_ranges: DataFrame, names: Sequence[str]) -> DataFrame:
     def scaled(name: str) -> str:
         low, high = f"_min_{name}", f"_max_{name}"
-        varies = f"{high} - {low} > {_FLAT_RANGE}D * greatest(abs({low}), abs({high}))"
+        varies = f"{high} - {low} > {_FLAT_RANGE}D * abs({high})"
         return f"IF({varies}, try_divide({name} - {low}, {high} - {low}), NULL) AS {name}"
 
     return with_ranges.selectExpr(*[scaled(name) if name in FEATURES else name for name in names])
@@ -102,7 +105,8 @@ def universe_features(
     per universe and symbol, and its other columns are passed through. `before` leaves out later
     rows, once they have counted towards the fill means and the index.
     """
-    listed = values.join(members, "symbol", "left_semi")
+    members = checkpoint(members)
+    listed = keep_symbols(values, members)
     index = checkpoint(symbol_index(members.join(bar_counts(listed), "symbol"), ["universe"]))
     filled = fill_with_symbol_means(volume_features(listed))
     filled = checkpoint(filled if before is None else filled.where(F.col("trade_date") < before))

@@ -8,20 +8,49 @@ from pyspark.sql import functions as F
 from equirank.session import shuffle_partitions
 from equirank.sources.workspace import checkpoint
 
-# Eight bytes a cell make this 64 MB: four centuries of daily ranges for 39 features.
-BROADCAST_CELLS = 8_000_000
+# This holds three centuries of daily ranges for the 39 features, or 800,000 symbols.
+BROADCAST_BYTES = 64_000_000
 MATCHES_PER_TASK = 5_000_000
 
+_HASH_ENTRY_BYTES = 64
+
 Transform = Callable[[DataFrame], DataFrame]
 
 
-def lookup_table(summary: DataFrame, max_cells: int = BROADCAST_CELLS) -> DataFrame:
-    """Compute a table of keys and numbers once, and broadcast it only if it proves small.
+def _measured_bytes(table: DataFrame) -> int:
+    """The size in memory of a hash table over these rows of text and fixed-width values."""
+    texts = [name for name, kind in table.dtypes if kind == "string"]
+    lengths = [f"coalesce(octet_length({name}), 0)" for name in texts]
+    row_bytes = " + ".join([f"{_HASH_ENTRY_BYTES + 8 * len(table.columns)}L", *lengths])
+    return table.selectExpr(f"sum({row_bytes})").first()[0] or 0
+
+
+def lookup_table(summary: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Compute a flat table once, measure it, and broadcast it only if it proves small.
 
     A larger one is joined by shuffle, where adaptive execution splits the hot keys.
     """
     stored = checkpoint(summary)
-    return F.broadcast(stored) if stored.count() * len(stored.columns) <= max_cells else stored
+    return F.broadcast(stored) if _measured_bytes(stored) <= max_bytes else stored
+
+
+def keep_symbols(bars: DataFrame, wanted: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Keep those of the de-duplicated `bars` whose symbol occurs in `wanted`.
+
+    Spark moves a semi join in front of the de-duplication. That is ideal for a short list, which
+    then filters the scan, but a long one would shuffle all the repeats. An inner join stays put.
+    """
+    symbols = checkpoint(wanted.select("symbol").distinct())
+    if _measured_bytes(symbols) <= max_bytes:
+        return bars.join(F.broadcast(symbols), "symbol", "left_semi")
+    return bars.join(symbols, "symbol")
+
+
+def without_keys(rows: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """An anti join on the columns of `unwanted` that stays behind a de-duplication of `rows`."""
+    marked = unwanted.withColumn("_unwanted", F.lit(True))
+    joined = rows.join(marked, unwanted.columns, "left")
+    return joined.where("_unwanted IS NULL").select(*rows.columns)
 
 
 def salted_join(

@@ -9,8 +9,8 @@ from equirank.columns import FEATURE_TABLE, FEATURES, LABEL, VOLUME_FEATURES
 from equirank.functions.numbers import finite
 from equirank.functions.times import month_start, period_name
 
-# Quantile estimates are off by at most one rank in this many.
-_QUANTILE_ACCURACY = 1000
+# A KLL sketch of this size is within 0.15% of the true rank 99 times in 100.
+_SKETCH_SIZE = 2000
 
 # Upper bound on the relative standard error of the distinct counts.
 _DISTINCT_ERROR = 0.02
@@ -50,19 +50,21 @@ def column_profile(datasets: DataFrame) -> DataFrame:
     return profiles.select("split", F.inline("columns"))
 
 
-def _quantiles(name: str, percents: Sequence[int]) -> str:
-    shares = ", ".join(f"{percent / 100}D" for percent in percents)
-    return f"percentile_approx({name}, array({shares}), {_QUANTILE_ACCURACY})"
+def _sketch(name: str) -> str:
+    return f"kll_sketch_agg_double({name}, {_SKETCH_SIZE})"
 
 
 def _quantile_columns(percents: Sequence[int]) -> list[Column]:
-    return [F.col("quantiles")[i].alias(f"p{percent:02}") for i, percent in enumerate(percents)]
+    return [
+        F.kll_sketch_get_quantile_double("sketch", F.lit(percent / 100)).alias(f"p{percent:02}")
+        for percent in percents
+    ]
 
 
 def yearly_feature_quantiles(features: DataFrame, percents: Sequence[int]) -> DataFrame:
     """Estimated quantiles of each traded-value feature in each year."""
     entries = [
-        f"'{name}' AS feature, count({name}) AS n_values, {_quantiles(name, percents)} AS quantiles"
+        f"'{name}' AS feature, count({name}) AS n_values, {_sketch(name)} AS sketch"
         for name in VOLUME_FEATURES
     ]
     return (
@@ -85,7 +87,7 @@ def _by_month_and_overall(rows: DataFrame, key: str, measures: dict[str, Column]
 
 def score_quantiles(predictions: DataFrame, percents: Sequence[int]) -> DataFrame:
     """Estimated quantiles of all finite scores that each model delivered, by month and overall."""
-    measures = {"n_scores": F.count("*"), "quantiles": F.expr(_quantiles("score", percents))}
+    measures = {"n_scores": F.count("*"), "sketch": F.expr(_sketch("score"))}
     scores = predictions.where(finite("score").isNotNull())
     return _by_month_and_overall(scores, "model_id", measures).select(
         "model_id", "period", "n_scores", *_quantile_columns(percents)

@@ -9,26 +9,46 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from equirank.operators.joins import lookup_table
+from equirank.operators.joins import by_group_size, lookup_table
+from equirank.operators.ordering import with_position
 from equirank.operators.scores import MODEL_DAY
 from equirank.session import shuffle_partitions
+from equirank.sources.workspace import checkpoint
 
 # Derived scores are rounded before ranking, so that rounding noise cannot break a tie.
 SCORE_DECIMALS = 9
 
+# Where every row needs its rank, a cross-section of up to this many is ranked within one task.
+WINDOW_ROWS = 50_000
+
 
 def best_first() -> list[Column]:
     """The one order that both legs come from. Missing scores are last, and so get shorted."""
     return [F.desc_nulls_last("score"), F.asc("symbol")]
 
 
+def with_daily_position(panel: DataFrame, window_rows: int = WINDOW_ROWS) -> DataFrame:
+    """Give every row of the models' panel its `position` from 0 among the date's `n_symbols`."""
+
+    def by_window(rows: DataFrame) -> DataFrame:
+        ranked = Window.partitionBy(*MODEL_DAY).orderBy(*best_first())
+        whole = ranked.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        position = F.row_number().over(ranked).cast("bigint") - 1
+        return rows.withColumns({"position": position, "n_symbols": F.count("*").over(whole)})
+
+    def in_pieces(rows: DataFrame) -> DataFrame:
+        return with_position(rows, MODEL_DAY, best_first(), "position", "n_symbols")
+
+    return by_group_size(checkpoint(panel), MODEL_DAY, window_rows, by_window, in_pieces)
+
+
 def pick_legs(panel: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Keep each date's first and last `k` rows, with `place`, `n_symbols` and a flag per leg.
 
     No task sees a whole cross-section. Its rows are first spread over salts, each of which keeps
     its own two ends and counts the rows in between. Only those ends are then ranked together.
     """
-    day = ["trade_date", *keys]
+    day = [*keys, "trade_date"]
     salt = F.pmod(F.xxhash64("symbol"), F.lit(shuffle_partitions(panel.sparkSession)))
     salted = panel.withColumns({"_salt": salt, "_dropped": F.lit(0)})
     ends = _keep_ends(_keep_ends(salted, [*day, "_salt"]), day)
@@ -130,7 +150,7 @@ def with_turnover(picks: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def symbol_attribution(picks: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per symbol, the days it spent in each leg and its part of that leg's summed returns."""
-    day = Window.partitionBy("trade_date", *keys)
+    day = Window.partitionBy(*keys, "trade_date")
     shares = {}
     for leg in ("long", "short"):
         earned = F.when(F.col(f"is_{leg}"), F.col("log_return"))

@@ -6,13 +6,10 @@ from pyspark.sql import functions as F
 from equirank.functions.times import month_start
 from equirank.operators.joins import by_group_size, lookup_table
 from equirank.operators.ordering import with_position
-from equirank.operators.portfolios import best_first
+from equirank.operators.portfolios import WINDOW_ROWS, with_daily_position
 from equirank.operators.scores import MODEL_DAY
 from equirank.sources.workspace import checkpoint
 
-# A cross-section of up to this many rows is ranked by a window, within one task.
-WINDOW_ROWS = 200_000
-
 _RANKED = ("score", "log_return")
 _IS_PAIR = "score IS NOT NULL AND log_return IS NOT NULL"
 
@@ -61,10 +58,9 @@ def _ranks_in_pieces(pairs: DataFrame) -> DataFrame:
     return pairs
 
 
-def quintile_returns(panel: DataFrame) -> DataFrame:
+def quintile_returns(panel: DataFrame, window_rows: int = WINDOW_ROWS) -> DataFrame:
     """Each model's mean daily return in five score groups, of which 1 has the best scores."""
-    scored = panel.where("score IS NOT NULL").drop("k")
-    placed = with_position(scored, MODEL_DAY, best_first(), "position", "n_symbols")
+    placed = with_daily_position(panel.where("score IS NOT NULL").drop("k"), window_rows)
     return (
         placed.where("n_symbols >= 5")
         .groupBy(*MODEL_DAY, F.expr("int(1 + (5 * position) DIV n_symbols) AS quintile"))

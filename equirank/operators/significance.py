@@ -9,12 +9,12 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from equirank.operators.ordering import with_position
-from equirank.operators.portfolios import best_first
+from equirank.operators.portfolios import with_daily_position
 from equirank.operators.scores import MODEL_DAY
+from equirank.session import shuffle_partitions
 
 # A date's returns are handed to NumPy in chunks of at most this many.
-CHUNK_ROWS = 100_000
+CHUNK_ROWS = 10_000
 
 # Totals closer than this count as equal.
 _TOLERANCE = 1e-9
@@ -33,7 +33,7 @@ def chance_of_random_match(
     A draw picks `k` positions in the date's cross-section, so its cost does not depend on the
     number of symbols. All chunks of a date make the same draws and each looks up its own part.
     """
-    placed = with_position(panel, MODEL_DAY, best_first(), "position", "n_symbols")
+    placed = with_daily_position(panel)
     real = (
         placed.where("position < k")
         .groupBy(*MODEL_DAY)
@@ -43,9 +43,13 @@ def chance_of_random_match(
     )
     offset = (F.col("position") - F.col("position") % chunk_rows).alias("offset")
     in_order = F.sort_array(F.collect_list(F.struct("position", "log_return")))
+    # A model's small dates go to one task, which adds them up; larger dates are spread out.
+    spread = F.when(F.col("n_symbols") > n_runs, F.struct("day", "offset"))
     random_totals = (
         placed.groupBy("model_id", F.unix_date("trade_date").alias("day"), "k", "n_symbols", offset)
         .agg(in_order["log_return"].alias("returns"))
+        .repartition(shuffle_partitions(panel.sparkSession), "model_id", spread)
+        .sortWithinPartitions("model_id")
         .mapInPandas(partial(_draw_portfolios, n_runs=n_runs, seed=seed), _DRAWS_SCHEMA)
         .groupBy("model_id", "run", "day")
         .agg((F.sum("total") / F.greatest(F.sum("n_returns"), F.lit(1))).alias("earned"))

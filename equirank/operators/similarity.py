@@ -57,7 +57,8 @@ def return_profiles(returns: DataFrame, min_returns: int) -> DataFrame:
 
     Symbols with fewer than `min_returns` returns, or with only equal ones, have no profile.
     """
-    history = F.sort_array(F.collect_list(F.struct(F.unix_date("trade_date").alias("day"), "log_return")))
+    dated = F.struct(F.unix_date("trade_date").alias("day"), "log_return")
+    history = F.sort_array(F.collect_list(dated))
     length = F.sqrt(F.var_pop("log_return") * F.count("*"))
     return (
         returns.where("log_return IS NOT NULL")

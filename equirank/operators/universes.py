@@ -10,6 +10,7 @@ from equirank.functions.text import strip
 from equirank.functions.times import month_start
 from equirank.operators.bars import distinct_bars
 from equirank.operators.datasets import split_name
+from equirank.operators.joins import keep_symbols
 from equirank.operators.ordering import with_position
 from equirank.settings import TICKER_LIMIT, Cutoffs
 
@@ -43,7 +44,7 @@ def ordered_tickers(
 
 def restrict_to_universe(bars: DataFrame, lines: DataFrame, universe: str) -> DataFrame:
     """Keep the rows whose symbol the universe lists. A ticker without rows is no error."""
-    return bars.join(universe_members(lines, [universe]), "symbol", "left_semi")
+    return keep_symbols(bars, listed_tickers(lines, [universe]))
 
 
 def price_coverage(members: DataFrame, prices: DataFrame, cutoffs: Cutoffs) -> DataFrame:

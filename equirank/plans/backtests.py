@@ -197,7 +197,7 @@ def volume_momentum_backtest(
 def feature_backtest_sweep(
     spark: SparkSession, data_dir: str, start: DateLike = BACKTEST_START, leg_size: int = LEG_SIZE
 ) -> DataFrame:
-    """Backtest each relative change as a score, on its own bar and, free of look-ahead, the next."""
+    """Backtest each relative change as a score, same day and, free of look-ahead, a bar later."""
     history = Window.partitionBy("symbol").orderBy("trade_date")
     rows = (
         features.volume_features(inputs.traded_values(spark, data_dir))

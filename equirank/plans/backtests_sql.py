@@ -106,7 +106,8 @@ WITH long AS (
            round(unnest([{each("{}", RELATIVE_CHANGES)}]), 9) AS today
     FROM ({BUILD_FEATURES})
 ), lagged AS (
-    SELECT *, lag(today) OVER (PARTITION BY feature, symbol ORDER BY trade_date) AS earlier FROM long
+    SELECT *, lag(today) OVER (PARTITION BY feature, symbol ORDER BY trade_date) AS earlier
+    FROM long
 )
 SELECT *, unnest([0, 1]) AS lag_bars, unnest([today, earlier]) AS score, 5 AS k
 FROM lagged WHERE trade_date >= DATE '2019-01-01'

@@ -84,7 +84,7 @@ WHERE len(cells) = 8 AND cells[2] <> ''
   AND regexp_full_match(cells[1], '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
   AND try_cast(cells[1] AS DATE) >= DATE '0001-01-01'
   AND list_bool_and([cell = '' OR ({number("cell")}) IS NOT NULL FOR cell IN cells[3:8]])
-QUALIFY row_number() OVER (PARTITION BY symbol, trade_date ORDER BY file_name DESC, line_no DESC) = 1
+QUALIFY rank() OVER (PARTITION BY symbol, trade_date ORDER BY file_name DESC, line_no DESC) = 1
 """
 
 UNIVERSE_PRICE_COVERAGE = f"""

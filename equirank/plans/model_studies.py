@@ -77,7 +77,9 @@ def feature_principal_components(
 ) -> DataFrame:
     """Condense the collinear features of the training set into their leading components."""
     moments = moments_of(_train_rows(spark, data_dir, universe, train_end))
-    schema = "component int, feature string, loading double, eigenvalue double, variance_share double"
+    schema = """
+        component int, feature string, loading double, eigenvalue double, variance_share double
+    """
     if moments is None or moments.n_rows < 2 or moments.covariance[:-1, :-1].trace() <= 0:
         return local_rows(spark, [], schema)
     covariance = moments.covariance[:-1, :-1] * moments.n_rows / (moments.n_rows - 1)

@@ -1,4 +1,4 @@
-"""Jobs that judge the users' models beyond their equity curves."""
+"""Jobs that assess the users' models beyond their equity curves."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,7 +61,7 @@ def prediction_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def turnover_and_costs(spark: SparkSession, data_dir: str, cost: float = 0.001) -> DataFrame:
-    """Measure how much daily re-picking trades, and the equity left after `cost` per unit traded."""
+    """Measure how much daily re-picking trades, and the equity left at a `cost` per unit."""
     days = portfolios.with_turnover(model_picks(spark, data_dir), MODEL)
     net_return = (F.col("long_short") - cost * F.col("turnover")).alias("net_return")
     net = days.select(*MODEL, "trade_date", "turnover", net_return)

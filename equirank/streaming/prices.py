@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from equirank.columns import BAR_COLUMNS, BAR_KEY, LABEL, TRAILING_SUMS
 from equirank.operators import features, quotes
+from equirank.operators.joins import lookup_table, without_keys
 from equirank.plans import inputs
 from equirank.plans.ingest import open_price_store
 from equirank.settings import HISTORY_START, TICKER_LIMIT, DateLike, as_date
@@ -37,7 +38,8 @@ def stream_refresh_prices(
     store = open_price_store(spark, data_dir, folder)
 
     def apply(downloads: DataFrame, _: int) -> None:
-        quote_rows = read_table(spark, data_dir, "quote_rows")
+        landed = lookup_table(downloads.select("download_id"))
+        quote_rows = read_table(spark, data_dir, "quote_rows").join(landed, "download_id", "semi")
         fetched = checkpoint(quotes.fetched_histories(downloads, quote_rows, tickers, first_day))
         store.replace(quotes.newer_than_stored(fetched, store.read()))
 
@@ -64,10 +66,11 @@ def stream_volume_features(
     def apply(prices: DataFrame, _: int) -> None:
         arrived = features.traded_values(prices)
         stored = table.read().select(*arrived.columns)
-        new = checkpoint(arrived.join(stored, BAR_KEY, "left_anti"))
+        new = checkpoint(without_keys(arrived, stored.select(*BAR_KEY)))
         since = new.groupBy("symbol").agg(F.min("trade_date").alias("since"))
         histories = stored.unionByName(new).join(since, "symbol")
-        table.upsert(features.with_trailing_sums(histories).where("trade_date >= since"))
+        corrected = features.with_trailing_sums(histories).where("trade_date >= since")
+        table.upsert(checkpoint(corrected))
 
     for_each_batch(stream_table(spark, data_dir, "prices", files_per_batch), folder, apply)
     return table.read().drop("adj_close")

@@ -1,7 +1,8 @@
-"""Starting a stream and waiting for it."""
+"""What the streaming jobs share."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -9,6 +10,20 @@ _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
+def thin_repeats(stream: DataFrame, keys: list[str]) -> DataFrame:
+    """Drop the repeats of a key that lie close together, without a shuffle or any state.
+
+    Unlike its batch form, streaming `dropDuplicates` combines nothing before its shuffle, so a
+    flood of retries of one row would otherwise all reach the same task.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(~batch.select(keys).to_pandas().duplicated().to_numpy())
+
+    return stream.mapInArrow(thin, stream.schema)
+
+
 def run_until_caught_up(spark: SparkSession, writer: DataStreamWriter, folder: str) -> None:
     """Process everything that has arrived, keeping progress and state in `folder`/checkpoint.
 

@@ -14,7 +14,7 @@ from equirank.sources.keyed_table import KeyedTable
 from equirank.sources.local_rows import local_rows
 from equirank.sources.tables import SCHEMAS, stream_parquet, stream_table
 from equirank.sources.workspace import checkpoint, output_folder
-from equirank.streaming.runner import for_each_batch, run_until_caught_up
+from equirank.streaming.runner import for_each_batch, run_until_caught_up, thin_repeats
 
 __all__ = ["stream_score_features", "stream_leg_returns"]
 
@@ -57,7 +57,7 @@ def stream_score_features(
     if landing_dir is None:
         landed = landed.where("split = 'test'")
     key = ["trade_date", "symbol"]
-    scored = model.score(landed).select(*key, "score").dropDuplicates(key)
+    scored = thin_repeats(model.score(landed).select(*key, "score"), key).dropDuplicates(key)
     path = f"{folder}/streamed_scores"
     run_until_caught_up(spark, scored.writeStream.format("parquet").option("path", path), folder)
     return spark.read.schema(_SCORE_SCHEMA).parquet(path)
@@ -89,7 +89,7 @@ def stream_leg_returns(
         merged = checkpoint(scores.current_predictions(predictions.unionByName(held)))
         current.upsert(merged)
         picks = portfolios.pick_legs(scores.scored_panel(merged, settings, returns), MODEL)
-        legs.upsert(portfolios.leg_returns(picks, MODEL))
+        legs.upsert(checkpoint(portfolios.leg_returns(picks, MODEL)))
 
     for_each_batch(stream_table(spark, data_dir, "predictions", files_per_batch), folder, apply)
     return legs.read()

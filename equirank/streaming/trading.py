@@ -11,7 +11,7 @@ from equirank.settings import BUY_THRESHOLD
 from equirank.sources.keyed_table import KeyedTable
 from equirank.sources.tables import stream_table
 from equirank.sources.workspace import checkpoint, output_folder
-from equirank.streaming.runner import for_each_batch
+from equirank.streaming.runner import for_each_batch, thin_repeats
 
 __all__ = [
     "stream_signal_counts",
@@ -25,6 +25,11 @@ _SIGNAL_SCHEMA = """
 """
 
 
+def _stream_checks(spark: SparkSession, data_dir: str, files_per_batch: int | None) -> DataFrame:
+    checks = stream_table(spark, data_dir, "price_checks", files_per_batch)
+    return thin_repeats(checks, ["check_id"])
+
+
 def stream_signal_counts(
     spark: SparkSession,
     data_dir: str,
@@ -34,11 +39,11 @@ def stream_signal_counts(
 ) -> DataFrame:
     """Count the buy and sell signals per symbol and hour in `signal_counts`."""
     folder = output_folder(spark, output_dir, "stream_signal_counts")
-    checks = stream_table(spark, data_dir, "price_checks", files_per_batch)
+    checks = _stream_checks(spark, data_dir, files_per_batch)
     counts = trading.hourly_signal_counts(trading.signals(checks, threshold))
     keys, day = ["symbol", "hour_start"], utc_date("hour_start")
     table = KeyedTable(spark, f"{folder}/signal_counts", counts.schema.toDDL(), keys, day)
-    for_each_batch(counts, folder, lambda updated, _: table.upsert(updated))
+    for_each_batch(counts, folder, lambda updated, _: table.upsert(checkpoint(updated)))
     return table.read()
 
 
@@ -50,11 +55,11 @@ def stream_daily_bars(
 ) -> DataFrame:
     """Roll price checks up into provisional `daily_bars`, ahead of the nightly download."""
     folder = output_folder(spark, output_dir, "stream_daily_bars")
-    checks = stream_table(spark, data_dir, "price_checks", files_per_batch)
+    checks = _stream_checks(spark, data_dir, files_per_batch)
     bars = trading.provisional_bars(trading.signals(checks))
     day = F.col("trade_date")
     table = KeyedTable(spark, f"{folder}/daily_bars", bars.schema.toDDL(), BAR_KEY, day)
-    for_each_batch(bars, folder, lambda updated, _: table.upsert(updated))
+    for_each_batch(bars, folder, lambda updated, _: table.upsert(checkpoint(updated)))
     return table.read()
 
 
@@ -88,7 +93,8 @@ def stream_signal_changes(
             .agg(F.max_by(F.struct("*"), F.struct(*trading.CHECK_ORDER)).alias("last"))
             .select("last.*")
         )
-        changes.upsert(trading.signal_changes(affected.unionByName(just_before)), withdrawn=affected)
+        found = trading.signal_changes(affected.unionByName(just_before))
+        changes.upsert(checkpoint(found), withdrawn=affected)
 
     for_each_batch(stream_table(spark, data_dir, "price_checks", files_per_batch), folder, apply)
     return changes.read()

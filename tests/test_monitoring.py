@@ -63,7 +63,11 @@ def test_distinct_counts(spark, data_dir):
 
 @pytest.mark.parametrize(
     "job",
-    [features.approx_feature_quantiles, reports.approx_score_quantiles, reports.approx_scored_symbols],
+    [
+        features.approx_feature_quantiles,
+        reports.approx_score_quantiles,
+        reports.approx_scored_symbols,
+    ],
 )
 def test_no_rows_give_no_estimates(spark, empty, job):
     assert job(spark, empty).count() == 0

@@ -6,7 +6,7 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from equirank.operators.joins import by_group_size, lookup_table, salted_join
+from equirank.operators.joins import by_group_size, keep_symbols, lookup_table, salted_join
 from equirank.operators.ordering import with_position, with_previous
 from equirank.sources.local_rows import local_rows
 from tests.support import assert_same_rows, physical_plan, tuples
@@ -63,12 +63,19 @@ def test_salted_join_spreads_a_hot_key_and_loses_nothing(spark, skewed):
     assert tasks.where("key = 'hot'").count() > 1
 
 
-@pytest.mark.parametrize(("max_cells", "is_broadcast"), [(1000, True), (10, False)])
-def test_a_lookup_table_is_broadcast_only_when_small(skewed, max_cells, is_broadcast):
-    joined = skewed.join(lookup_table(skewed.groupBy("key").count(), max_cells), "key")
+@pytest.mark.parametrize(("max_bytes", "is_broadcast"), [(10_000, True), (100, False)])
+def test_a_lookup_table_is_broadcast_only_when_small(skewed, max_bytes, is_broadcast):
+    joined = skewed.join(lookup_table(skewed.groupBy("key").count(), max_bytes), "key")
     assert ("BroadcastHashJoin" in physical_plan(joined)) == is_broadcast
 
 
+@pytest.mark.parametrize("max_bytes", [10_000, 100])
+def test_short_and_long_symbol_lists_keep_the_same_rows(spark, skewed, max_bytes):
+    bars = skewed.selectExpr("key AS symbol", "rank_by").distinct()
+    wanted = local_rows(spark, [("hot",), ("hot",), ("3",), ("absent",)], "symbol string")
+    assert_same_rows(keep_symbols(bars, wanted, max_bytes), bars.where("symbol IN ('hot', '3')"))
+
+
 def test_groups_take_the_plan_for_their_size(skewed):
     rows = skewed.where("key IS NOT NULL")
     marked = by_group_size(
@@ -78,4 +85,5 @@ def test_groups_take_the_plan_for_their_size(skewed):
         small=lambda group: group.withColumn("is_large", F.lit(False)),
         large=lambda group: group.withColumn("is_large", F.lit(True)),
     )
-    assert_same_rows(marked.select(*rows.columns, "is_large"), rows.selectExpr("*", "key = 'hot' AS is_large"))
+    expected = rows.selectExpr("*", "key = 'hot' AS is_large")
+    assert_same_rows(marked.select(*expected.columns), expected)

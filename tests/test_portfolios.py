@@ -8,10 +8,10 @@ import pytest
 
 from equirank.columns import CURVES
 from equirank.operators import equity, portfolios
-from equirank.operators.score_quality import rank_correlation
+from equirank.operators.score_quality import quintile_returns, rank_correlation
 from equirank.plans import backtests, inputs
 from equirank.plans.backtests_sql import SCORED_PANEL
-from equirank.plans.reports_sql import SCORE_RANK_CORRELATION
+from equirank.plans.reports_sql import SCORE_QUINTILE_RETURNS, SCORE_RANK_CORRELATION
 from equirank.sources.local_rows import local_rows
 from tests import brute_force
 from tests.support import assert_same_rows, frame, run_sql, session_settings, sql_frame, tuples
@@ -30,7 +30,8 @@ def panel_of(spark, k: int, *days: list[tuple]):
 
 def legs_of(panel) -> tuple[str, str]:
     picks = portfolios.pick_legs(panel).orderBy("place").collect()
-    return tuple("".join(row.symbol for row in picks if row[leg]) for leg in ("is_long", "is_short"))
+    longs = "".join(row.symbol for row in picks if row.is_long)
+    return longs, "".join(row.symbol for row in picks if row.is_short)
 
 
 def metrics_of(curves) -> dict[str, tuple]:
@@ -89,9 +90,14 @@ def test_a_missing_last_level_leaves_no_final_equity(spark):
     assert set(metrics_of(curves).values()) == {(None, None, None)}
 
 
-def test_large_cross_sections_are_ranked_like_small_ones(spark, odd, as_if_large):
-    mixed = rank_correlation(inputs.model_panel(spark, odd), window_rows=5)
-    assert_same_rows(mixed, run_sql(odd, SCORE_RANK_CORRELATION))
+@pytest.mark.parametrize(
+    ("measure", "statement"),
+    [(rank_correlation, SCORE_RANK_CORRELATION), (quintile_returns, SCORE_QUINTILE_RETURNS)],
+    ids=["correlation", "quintiles"],
+)
+def test_large_dates_are_ranked_like_small_ones(spark, odd, as_if_large, measure, statement):
+    mixed = measure(inputs.model_panel(spark, odd), window_rows=9)
+    assert_same_rows(mixed, run_sql(odd, statement))
 
 
 def test_buffered_holdings_match_a_plain_loop(spark, data_dir):
@@ -105,7 +111,8 @@ def test_buffered_holdings_match_a_plain_loop(spark, data_dir):
             kept = [symbol for symbol in held if symbol in ranked[: 2 * k]]
             held = (kept + [symbol for symbol in ranked if symbol not in kept])[:k]
             longs = day[day["symbol"].isin(held)]["log_return"].mean()
-            rows.append((model_id, trade_date, ",".join(sorted(held)), len(held) - len(kept), longs))
+            n_added = len(held) - len(kept)
+            rows.append((model_id, trade_date, ",".join(sorted(held)), n_added, longs))
     expected = pd.DataFrame(rows, columns=result.columns[:-1])
     expected["long_only"] = np.exp(expected.groupby("model_id")["longs"].cumsum())
     ordered = result.sort_values(["model_id", "trade_date"], ignore_index=True)

@@ -16,7 +16,9 @@ from equirank.sources.local_rows import local_rows
 from tests import brute_force
 from tests.support import assert_same_rows, csv_lines, frame, session_settings, sql_frame
 
-PANEL_SCHEMA = "model_id bigint, trade_date date, symbol string, score double, log_return double, k int"
+PANEL_SCHEMA = """
+    model_id bigint, trade_date date, symbol string, score double, log_return double, k int
+"""
 
 EXPECTED_RUNS = f"""
 SELECT model_id, unnest(range(1, coalesce(backtest_config.n_simulations, 5) + 1)) AS simulation,
@@ -51,8 +53,8 @@ def test_legs_are_fair_draws_of_the_right_size(data_dir, runs):
 
 
 def test_curves_follow_from_the_listed_legs(data_dir, runs):
-    panels = sql_frame(data_dir, SCORED_PANEL).set_index(["trade_date", "symbol"]).groupby("model_id")
-    returns = {model_id: rows["log_return"].to_dict() for model_id, rows in panels}
+    panel = sql_frame(data_dir, SCORED_PANEL).set_index(["trade_date", "symbol"])
+    returns = {model_id: own.to_dict() for model_id, own in panel.groupby("model_id")["log_return"]}
     for (model_id, _), days in runs.groupby(["model_id", "simulation"]):
         expected = brute_force.curves_from_legs(days, returns[model_id])
         np.testing.assert_allclose(days[CURVES], expected, rtol=1e-9)
@@ -62,7 +64,8 @@ def test_metrics_are_means_over_the_same_draws(spark, data_dir, runs):
     by_run = runs.groupby(["model_id", "simulation"])[CURVES]
     final = by_run.last(skipna=False)
     spread = by_run.std() * (by_run.max() > by_run.min())
-    metrics = {"Final-Equity": final, "Volatility": spread, "Sharpe": (final - 1) / spread[spread > 0]}
+    sharpe = (final - 1) / spread[spread > 0]
+    metrics = {"Final-Equity": final, "Volatility": spread, "Sharpe": sharpe}
     result = frame(backtests.random_baseline_metrics(spark, data_dir)).sort_values("model_id")
     for metric, per_run in metrics.items():
         rows = result[result["metric"] == metric]
@@ -75,7 +78,7 @@ def test_a_seed_repeats_the_draws_whatever_the_partitioning(spark, sample, tmp_p
     with session_settings(spark, {"spark.sql.shuffle.partitions": 7}):
         assert_same_rows(backtests.random_baseline(spark, sample, tmp_path, seed=3), first)
     header = "model_id,simulation,trade_date,long_only,long_the_short,long_short"
-    assert len([line for line in csv_lines(tmp_path / "simul_equity") if line != header]) == len(first)
+    assert sum(line != header for line in csv_lines(tmp_path / "simul_equity")) == len(first)
     assert csv_lines(tmp_path / "simul_metrics")[0].startswith("model_id,metric,n_runs,")
     other = backtests.random_baseline(spark, sample, seed=4).toArrow()
     assert sorted(other["long_symbols"].to_pylist()) != sorted(first["long_symbols"].to_pylist())

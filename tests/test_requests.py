@@ -98,7 +98,8 @@ def forest_scores(model: dict, inputs: np.ndarray) -> np.ndarray:
 
 def test_served_scores_come_from_each_requests_own_model(data_dir, served):
     folder, report = served
-    models = {row["model_id"]: row for row in pq.read_table(folder / "requested_models").to_pylist()}
+    stored = pq.read_table(folder / "requested_models").to_pylist()
+    models = {model["model_id"]: model for model in stored}
     scores = pq.read_table(folder / "scores").to_pandas().sort_values(["trade_date", "symbol"])
     scores = dict(list(scores.groupby("model_id")["score"]))
     assert {model["algorithm"] for model in models.values()} == {"linear", "trees"}
@@ -117,7 +118,7 @@ def test_served_scores_come_from_each_requests_own_model(data_dir, served):
             continue
         np.testing.assert_allclose(scores.pop(request.model_id), expected, atol=1e-9)
         assert (outcome["n_train"], outcome["n_scored"]) == (len(train), len(test))
-        assert outcome["test_rmse"] == pytest.approx(np.sqrt(((test[LABEL] - expected) ** 2).mean()))
+        assert outcome["test_rmse"] ** 2 == pytest.approx(((test[LABEL] - expected) ** 2).mean())
     assert not scores
 
 

@@ -97,7 +97,7 @@ def test_an_older_download_rewrites_nothing(spark, odd, tmp_path):
 
 
 def test_streamed_scores_equal_batch_scores(spark, odd, tmp_path):
-    expected = training.score_test_period(spark, odd, tmp_path).select("trade_date", "symbol", "score")
+    expected = training.score_test_period(spark, odd, tmp_path).drop("row_index", "log_return")
     assert_same_rows(scores.stream_score_features(spark, odd), expected)
 
     rows = run_sql(odd, f"FROM ({PREPARE_DATASETS}) WHERE split = 'test' ORDER BY hash(symbol)")
