@@ -53,6 +53,11 @@ class Moments:
         """The population covariance of the features, and in the last row and column the label."""
         return self.products[1:, 1:] / self.products[0, 0] - np.outer(self.means, self.means)
 
+    @property
+    def varying(self) -> np.ndarray:
+        """For each feature, whether its variance is more than the rounding noise of the sums."""
+        return self.covariance.diagonal()[:-1] > 1e-14
+
     def intercept(self, weights: np.ndarray) -> float:
         """The intercept with which these weights have no mean error."""
         return float(self.means[-1] - self.means[:-1] @ weights)

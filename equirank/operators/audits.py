@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from equirank.columns import BAR_KEY, MEASURES
 from equirank.functions.numbers import finite_columns
 from equirank.operators.bars import distinct_bars
-from equirank.operators.joins import lookup_table
+from equirank.operators.joins import lookup_table, salted_join
 from equirank.sources.workspace import checkpoint
 
 
@@ -46,8 +46,9 @@ def prediction_coverage(
     predictions: DataFrame, requests: DataFrame, members: DataFrame, prices: DataFrame
 ) -> DataFrame:
     """Per model: repeated, rescored and stray predictions, and universe bars left unscored."""
-    earliest = predictions.agg(F.min("trade_date")).first()[0]
-    bars = distinct_bars(prices.where(F.col("trade_date") >= F.lit(earliest)), [])
+    earliest = predictions.agg(F.min("trade_date")).scalar()
+    bars = checkpoint(distinct_bars(prices.where(F.col("trade_date") >= earliest), []))
+    members = checkpoint(members)
     requests = requests.select("model_id", "universe", F.lit(True).alias("has_request"))
     delivered = checkpoint(_delivery_counts(predictions, requests, members, bars))
     span = ["universe", "first_date", "last_date"]
@@ -100,7 +101,8 @@ def _delivery_counts(
 
 def _universe_bar_counts(spans: DataFrame, members: DataFrame, bars: DataFrame) -> DataFrame:
     """Count a universe's bars in each span of dates. Listing the days avoids a range join."""
-    daily = bars.join(members, "symbol").groupBy("universe", "trade_date").count()
+    listed_bars = salted_join(members, bars, ["symbol"], ["universe"])
+    daily = listed_bars.groupBy("universe", "trade_date").count()
     return (
         spans.withColumn("trade_date", F.explode(F.sequence("first_date", "last_date")))
         .join(daily, ["universe", "trade_date"])

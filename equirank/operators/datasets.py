@@ -20,6 +20,7 @@ from equirank.sources.workspace import checkpoint
 
 # A universe of up to this many symbols is scaled by a window, one date's rows to a task.
 WINDOW_SYMBOLS = 10_000
+_PART_ROWS = 25_000
 
 # A range this small, relative to its values, is rounding noise around a constant.
 _FLAT_RANGE = 1e-12
@@ -45,11 +46,6 @@ def scale_by_date(rows: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     return _scale(rows.join(lookup_table(ranges), keys), rows.columns)
 
 
-def _scale_small_universes(rows: DataFrame) -> DataFrame:
-    ranges = _range_columns("OVER (PARTITION BY trade_date, universe)")
-    return _scale(rows.selectExpr("*", *ranges), rows.columns)
-
-
 def _range_columns(window: str = "") -> list[str]:
     """Each feature's minimum and maximum, as aggregates or over a window."""
     ends = ["min", "max"]
@@ -112,13 +108,21 @@ def universe_features(
     filled = checkpoint(filled if before is None else filled.where(F.col("trade_date") < before))
     names = [*[name for name in members.columns if name != "symbol"], *FEATURE_TABLE]
 
-    def unscaled(listings: DataFrame) -> DataFrame:
-        return salted_join(listings, filled, ["symbol"], ["universe"]).selectExpr(*names)
+    def with_features(listings: DataFrame) -> DataFrame:
+        return salted_join(listings, filled, ["symbol"], ["universe"])
 
-    return by_group_size(
-        index,
-        ["universe"],
-        window_symbols,
-        small=lambda listings: _scale_small_universes(unscaled(listings)),
-        large=lambda listings: scale_by_date(unscaled(listings), ["universe"]),
-    )
+    def scale_small(listings: DataFrame) -> DataFrame:
+        # Whole dates go to as few tasks as the universe needs, which keeps its files and sums few.
+        n_parts = F.ceil(F.sum("n_bars").over(Window.partitionBy("universe")) / _PART_ROWS)
+        parts = (
+            with_features(listings.withColumn("_n_parts", n_parts))
+            .selectExpr(*names, "pmod(xxhash64(trade_date), _n_parts) AS _part")
+            .repartition("universe", "_part")
+        )
+        ranges = _range_columns("OVER (PARTITION BY trade_date, universe, _part)")
+        return _scale(parts.selectExpr("*", *ranges), names)
+
+    def scale_large(listings: DataFrame) -> DataFrame:
+        return scale_by_date(with_features(listings).selectExpr(*names), ["universe"])
+
+    return by_group_size(index, ["universe"], window_symbols, scale_small, scale_large)

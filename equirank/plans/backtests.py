@@ -16,6 +16,7 @@ from equirank.plans.datasets import DatasetFolder
 from equirank.settings import (
     BACKTEST_START,
     LEG_SIZE,
+    RANDOM_RUNS,
     SEED,
     VALIDATION_END,
     DateLike,
@@ -31,6 +32,7 @@ from equirank.sources.workspace import checkpoint, output_folder
 __all__ = [
     "align_score_files",
     "backtest_score_files",
+    "score_file_metrics",
     "scored_panel",
     "portfolio_picks",
     "leg_returns",
@@ -105,12 +107,15 @@ def backtest_score_files(
     leg_size: int = LEG_SIZE,
     score_files: str | None = None,
     datasets_dir: str | None = None,
+    n_runs: int = 0,
+    seed: int = SEED,
 ) -> DataFrame:
     """Backtest keyless score files against the market data they were made for.
 
     The scores come from `score_lines` or the files under `score_files`. The market data is read
     from `datasets_dir`, or else exported first. Since position is the only key, differing counts
-    are logged and recorded in `alignment.json` beside the curves and metrics.
+    are logged and recorded in `alignment.json` beside the curves and metrics. With `n_runs`, that
+    many random portfolios are written too, as a benchmark.
     """
     start, leg_size = as_date(start, "start"), at_least(leg_size, 1, "leg_size")
     folder = output_folder(spark, output_dir, "backtest_score_files")
@@ -129,9 +134,33 @@ def backtest_score_files(
         _log.warning("%(n_scores)d scores for %(n_market_rows)d market rows", counts)
 
     panel = backtest_period(market.join(numbered, "row_index", "left"), start, leg_size)
+    if n_runs > 0:
+        runs = panel.withColumn("n_runs", F.lit(n_runs))
+        write_random_results(random_backtest(runs, [], seed), folder)
     return write_real_results(backtest(panel), folder)
 
 
+def score_file_metrics(
+    spark: SparkSession,
+    data_dir: str,
+    start: DateLike = BACKTEST_START,
+    leg_size: int = LEG_SIZE,
+    n_runs: int = RANDOM_RUNS,
+    seed: int = SEED,
+) -> DataFrame:
+    """Set the metrics of the score files' backtest beside the means of random portfolios.
+
+    `picks` is `real` on three rows and `random` on three.
+    """
+    start, leg_size = as_date(start, "start"), at_least(leg_size, 1, "leg_size")
+    aligned = align_score_files(spark, data_dir).drop("row_index", "status")
+    panel = checkpoint(backtest_period(aligned, start, leg_size))
+    runs = panel.withColumn("n_runs", F.lit(at_least(n_runs, 1, "n_runs")))
+    real = equity.curve_metrics(backtest(panel)).selectExpr("'real' AS picks", "*", "1L AS n_runs")
+    random = equity.average_metrics(random_backtest(runs, [], seed))
+    return random.selectExpr("'random' AS picks", "*").unionByName(real)
+
+
 def scored_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce the deliveries to each model's current scores, with the returns they earned."""
     return inputs.model_panel(spark, data_dir)

@@ -58,6 +58,7 @@ SELECT *, coalesce(log_return, avg(log_return) OVER (PARTITION BY symbol)) AS fi
 FROM (SELECT symbol, trade_date, {_LOG_RETURN} AS log_return FROM ({DISTINCT_BARS}))
 """
 
+SYMBOL_INDEX = symbol_index_of(DISTINCT_BARS)
 BUILD_FEATURES = features_of(DISTINCT_BARS)
 EXPORT_FEATURE_FILES = filled_features_of(DISTINCT_BARS)
 UPDATE_FEATURE_FILES = filled_features_of(REFRESH_PRICES)

@@ -4,17 +4,26 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # Jobs checkpoint freely, and streams do so in every batch.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One workflow generates several hundred classes, many of them more than once.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 
 def build_session(cores: int | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session on the cluster that spark-submit names, or on `cores` local threads."""
-    builder = (
-        SparkSession.builder.appName("equirank")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.session.timeZone", "UTC")
-    )
+    builder = SparkSession.builder.appName("equirank").config(map=_SETTINGS)
     if cores is not None:
-        builder = builder.master(f"local[{cores}]").config("spark.sql.shuffle.partitions", cores)
+        builder = (
+            builder.master(f"local[{cores}]")
+            .config("spark.sql.shuffle.partitions", cores)
+            .config("spark.sql.sources.parallelPartitionDiscovery.parallelism", cores)
+        )
     return builder.config(map=dict(conf or {})).getOrCreate()
 
 

@@ -32,9 +32,8 @@ def write_csv(rows: DataFrame, folder: str, header: bool = True) -> None:
 
 def in_file_order(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Arrange rows so that the files written from them, taken by name, run in `order`."""
-    too_many = shuffle_partitions(rows.sparkSession) > _MAX_ORDERED_FILES
-    limit = [_MAX_ORDERED_FILES] if too_many else []
-    return rows.repartitionByRange(*limit, *order).sortWithinPartitions(*order)
+    n_files = min(shuffle_partitions(rows.sparkSession), _MAX_ORDERED_FILES)
+    return rows.repartitionByRange(n_files, *order).sortWithinPartitions(*order)
 
 
 def read_csv(spark: SparkSession, folder: str, schema: str, header: bool = True) -> DataFrame:

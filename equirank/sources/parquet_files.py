@@ -8,6 +8,10 @@ from pyspark.sql import DataFrame
 def write_parquet(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
     """Replace all earlier output in `folder`, whatever the session's overwrite mode is."""
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    # Computed doubles hardly repeat, and trying to build dictionaries doubles the time to write.
+    for name, kind in rows.dtypes:
+        if kind == "double":
+            writer = writer.option(f"parquet.enable.dictionary#{name}", False)
     writer.partitionBy(*partition_by).parquet(folder)
 
 

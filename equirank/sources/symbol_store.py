@@ -2,25 +2,15 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from equirank.functions.folder_names import symbol_key
 from equirank.session import shuffle_partitions
 from equirank.sources import files
 from equirank.sources.csv_files import csv_writer, read_csv
 
 
-def folder_key(text: Column) -> Column:
-    """A folder name for a text value that is safe on any file system and in any locale.
-
-    Plain upper-case tickers stand for themselves. Anything else is simplified and given a hash,
-    so `BRK/B`, `brk.b` and `BRK.B` stay apart. The exact text is kept inside the files.
-    """
-    plain = text.rlike(r"\A[A-Z0-9]{1,24}([.-][A-Z0-9]{1,8})?\z")
-    simplified = F.regexp_replace(F.left(text, F.lit(24)), "[^A-Za-z0-9]", "_")
-    return F.when(plain, text).otherwise(F.concat_ws("~", simplified, F.md5(text)))
-
-
 @dataclass(frozen=True)
 class SymbolStore:
     """A table partitioned by symbol, as Parquet or as headed CSV."""
@@ -37,18 +27,18 @@ class SymbolStore:
             self.replace(rows)
             files.write_text(self.spark, marker, "")
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame, by_symbol_already: bool = False) -> None:
         """Exchange the history of each symbol in `rows` and leave all other files untouched.
 
         A history is staged as one file and moved into place when the job commits, so a stop
-        leaves no symbol half written and repeating the call finishes the work.
+        leaves no symbol half written and repeating the call finishes the work. Rows that are
+        partitioned `by_symbol_already` are spared a shuffle.
         """
-        keyed = (
-            rows.repartition(shuffle_partitions(self.spark), "symbol")
-            .withColumn("symbol_key", folder_key(F.col("symbol")))
-            .sortWithinPartitions("symbol_key", "trade_date")
-        )
-        writer = csv_writer(keyed) if self.as_csv else keyed.write.format("parquet")
+        if not by_symbol_already:
+            rows = rows.repartition(shuffle_partitions(self.spark), "symbol")
+        keyed = rows.withColumn("symbol_key", symbol_key(F.col("symbol")))
+        ordered = keyed.sortWithinPartitions("symbol_key", "trade_date")
+        writer = csv_writer(ordered) if self.as_csv else ordered.write.format("parquet")
         writer.options(partitionOverwriteMode="dynamic", maxRecordsPerFile=0)
         writer.mode("overwrite").partitionBy("symbol_key").save(self.folder)
 
@@ -60,5 +50,5 @@ class SymbolStore:
         else:
             rows = self.spark.read.schema(schema).parquet(self.folder)
         if symbols is not None:
-            rows = rows.where(F.col("symbol_key").isin([folder_key(F.lit(s)) for s in symbols]))
+            rows = rows.where(F.col("symbol_key").isin([symbol_key(F.lit(s)) for s in symbols]))
         return rows.drop("symbol_key")

@@ -3,29 +3,47 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from equirank.sources.csv_files import csv_writer, in_file_order
+
+# Line numbers in a list that has several part files start this far apart.
+_PART_STRIDE = 2**44
+
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """`file_name`, `line_no` and `line_text` of each line under a folder, file or pattern.
 
-    Large files are read in parallel blocks. A line's number is its place in its block plus twice
-    the block's byte offset, so numbers rise through a file but have gaps between blocks.
+    The name is the file's full path. Large files are read in parallel blocks, and a line's number
+    is its place in its block plus twice the block's byte offset, so numbers rise but have gaps.
     """
-    return _numbered_lines(spark, path).select("file_name", "line_no", "line_text")
-
-
-def read_universe_files(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of ticker lists, where each file `<name>.csv` holds the universe of that name."""
-    universe = F.regexp_replace("file_name", r"\.csv\z", "").alias("universe")
-    return read_lines(spark, path).select(universe, "line_no", "line_text")
-
-
-def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     lines = spark.read.text(str(path), lineSep="\n", recursiveFileLookup=True).selectExpr(
-        "_metadata.file_path",
-        "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
+        "url_decode(replace(_metadata.file_path, '+', '%2B')) AS file_name",
         "_metadata.file_block_start AS block_start",
         "monotonically_increasing_id() AS read_order",
         "value AS line_text",
     )
-    in_block = Window.partitionBy("file_path", "block_start").orderBy("read_order")
-    return lines.withColumn("line_no", 2 * F.col("block_start") + F.row_number().over(in_block))
+    in_block = Window.partitionBy("file_name", "block_start").orderBy("read_order")
+    line_no = 2 * F.col("block_start") + F.row_number().over(in_block)
+    return lines.select("file_name", line_no.alias("line_no"), "line_text")
+
+
+def read_universe_files(spark: SparkSession, path: str) -> DataFrame:
+    """Ticker lists as rows of `universe_lines`.
+
+    A list is a file `<universe>.csv`, or a folder as `write_universe_files` leaves it.
+    """
+    part_file = r"/universe=([^/]+)/part-(\d+)[^/]*\z"
+    own_name = F.regexp_extract("file_name", r"([^/]+?)(\.csv)?\z", 1)
+    part = F.regexp_extract("file_name", part_file, 2).try_cast("bigint")
+    folder_name = F.regexp_extract("file_name", part_file, 1)
+    return read_lines(spark, path).select(
+        F.when(part.isNull(), own_name).otherwise(folder_name).alias("universe"),
+        (F.zeroifnull(part) * _PART_STRIDE + F.col("line_no")).alias("line_no"),
+        "line_text",
+    )
+
+
+def write_universe_files(tickers: DataFrame, folder: str) -> None:
+    """Write each `universe` as a headerless list with one `symbol` a line, in order of `place`."""
+    lists = in_file_order(tickers, ["universe", "place"]).select("universe", "symbol")
+    writer = csv_writer(lists, header=False).option("escapeQuotes", False)
+    writer.partitionBy("universe").save(folder)

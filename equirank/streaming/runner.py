@@ -33,10 +33,11 @@ def run_until_caught_up(spark: SparkSession, writer: DataStreamWriter, folder: s
     chosen = spark.conf.get(_STATE_STORE, None)
     spark.conf.set(_STATE_STORE, chosen or _ROCKSDB)
     try:
-        writer.start().awaitTermination()
+        query = writer.start()
     finally:
         if chosen is None:
             spark.conf.unset(_STATE_STORE)
+    query.awaitTermination()
 
 
 def for_each_batch(stream: DataFrame, folder: str, apply: Callable[[DataFrame, int], None]) -> None:

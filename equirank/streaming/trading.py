@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from equirank.columns import BAR_KEY
 from equirank.functions.times import utc_date
 from equirank.operators import trading
+from equirank.operators.joins import lookup_table
 from equirank.plans.trading import apply_records, open_ledger
 from equirank.settings import BUY_THRESHOLD
 from equirank.sources.keyed_table import KeyedTable
@@ -84,15 +85,7 @@ def stream_signal_changes(
     def apply(checks: DataFrame, _: int) -> None:
         arrived = checkpoint(trading.signals(checks, threshold).where("trade_signal IS NOT NULL"))
         signals.upsert(arrived)
-        since = arrived.groupBy("symbol").agg(F.min("checked_at").alias("since"))
-        known = signals.read().join(checkpoint(since), "symbol")
-        affected = known.where("checked_at >= since")
-        just_before = (
-            known.where("checked_at < since")
-            .groupBy("symbol")
-            .agg(F.max_by(F.struct("*"), F.struct(*trading.CHECK_ORDER)).alias("last"))
-            .select("last.*")
-        )
+        affected, just_before = _checks_to_revisit(signals, arrived)
         found = trading.signal_changes(affected.unionByName(just_before))
         changes.upsert(checkpoint(found), withdrawn=affected)
 
@@ -100,6 +93,31 @@ def stream_signal_changes(
     return changes.read()
 
 
+def _checks_to_revisit(signals: KeyedTable, arrived: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each arriving symbol's checks from its earliest new one on, and the one check before them.
+
+    That check is looked for from the day before the batch on. Older days are read only for the
+    symbols that have none there.
+    """
+
+    def latest(checks: DataFrame) -> DataFrame:
+        last = F.max_by(F.struct("*"), F.struct(*trading.CHECK_ORDER))
+        return checks.groupBy("symbol").agg(last.alias("last")).select("last.*")
+
+    first_day = min(signals.periods_of(arrived), default="")
+    old_days = [day for day in signals.periods() if day < first_day][:-1]
+    since = lookup_table(arrived.groupBy("symbol").agg(F.min("checked_at").alias("since")))
+    recent = signals.read(signals.periods()[len(old_days) :]).join(since, "symbol")
+    just_before = latest(recent.where("checked_at < since"))
+    if old_days:
+        just_before = checkpoint(just_before)
+        dormant = lookup_table(since.join(just_before, "symbol", "left_anti"))
+        if not dormant.isEmpty():
+            long_before = latest(signals.read(old_days).join(dormant, "symbol"))
+            just_before = just_before.unionByName(long_before)
+    return recent.where("checked_at >= since"), just_before
+
+
 def stream_trade_ledger(
     spark: SparkSession,
     data_dir: str,

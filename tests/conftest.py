@@ -13,7 +13,12 @@ def pytest_addoption(parser):
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session(4, {"spark.driver.memory": "4g", "spark.log.level": "ERROR"})
+    settings = {
+        "spark.log.level": "ERROR",
+        "spark.driver.memory": "4g",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+    }
+    session = build_session(4, settings)
     yield session
     session.stop()
 

@@ -105,6 +105,11 @@ def data_files(folder: Path) -> dict[str, int]:
     return {str(path.relative_to(folder)): path.stat().st_mtime_ns for path in paths}
 
 
+def stop(*_arguments, **_options) -> None:
+    """Stands in for a step at which a job is to fail."""
+    raise RuntimeError("stopped by the test")
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: dict[str, object]) -> Iterator[None]:
     """Change SQL settings for the length of a block."""

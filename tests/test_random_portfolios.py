@@ -11,7 +11,13 @@ import pytest
 from equirank.columns import CURVES
 from equirank.operators.significance import chance_of_random_match
 from equirank.plans import backtests, reports
-from equirank.plans.backtests_sql import LEG_RETURNS, SCORED_PANEL
+from equirank.plans.backtests_sql import (
+    ALIGN_SCORE_FILES,
+    LEG_RETURNS,
+    SCORED_PANEL,
+    curves_of,
+    metrics_of,
+)
 from equirank.sources.local_rows import local_rows
 from tests import brute_force
 from tests.support import assert_same_rows, csv_lines, frame, session_settings, sql_frame
@@ -84,6 +90,18 @@ def test_a_seed_repeats_the_draws_whatever_the_partitioning(spark, sample, tmp_p
     assert sorted(other["long_symbols"].to_pylist()) != sorted(first["long_symbols"].to_pylist())
 
 
+@pytest.mark.parametrize(("leg_size", "holds_everything"), [(5, False), (100, True)])
+def test_score_file_metrics_compare_real_and_random_picks(spark, odd, leg_size, holds_everything):
+    result = frame(backtests.score_file_metrics(spark, odd, leg_size=leg_size))
+    result = result.set_index(["picks", "metric"]).sort_index()
+    panel = f"SELECT *, 1 AS run, {leg_size} AS k FROM ({ALIGN_SCORE_FILES}) WHERE symbol NOT NULL"
+    expected = sql_frame(odd, metrics_of(curves_of(panel, ["run"]), ["run"])).sort_values("metric")
+    np.testing.assert_allclose(result.loc["real"][CURVES], expected[CURVES], atol=1e-9)
+    assert result["n_runs"].to_list() == [5, 5, 5, 1, 1, 1]
+    same = np.allclose(result.loc["random"][CURVES], expected[CURVES], equal_nan=True)
+    assert same == holds_everything
+
+
 def test_p_values_agree_with_plain_shuffling(spark, data_dir):
     result = frame(reports.model_vs_random(spark, data_dir)).set_index("model_id").sort_index()
     longs = sql_frame(data_dir, LEG_RETURNS).groupby("model_id")["longs"]

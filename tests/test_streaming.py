@@ -1,5 +1,6 @@
 """The streams end up with the batch result, whatever the order, batching and restarts."""
 
+from datetime import timedelta
 from pathlib import Path
 
 import numpy as np
@@ -14,7 +15,8 @@ from equirank.sources.keyed_table import KeyedTable
 from equirank.sources.symbol_store import SymbolStore
 from equirank.streaming import prices, prices_sql, scores, trading
 from equirank.streaming import trading_sql as check_streams_sql
-from tests.support import assert_same_rows, data_files, run_sql
+from tests.odd_tables import NOON
+from tests.support import arrow_table, assert_same_rows, data_files, run_sql, tuples
 
 # Each job, the table that it streams, and the statement of its final result.
 STREAMS = {
@@ -96,6 +98,20 @@ def test_an_older_download_rewrites_nothing(spark, odd, tmp_path):
     assert dict(supplied.collect()) == {"007": 1, "NEW": 1, "BRK/B": 2, "ÅR": 2}
 
 
+def test_changes_reach_back_past_quiet_days_and_can_be_withdrawn(spark, odd, tmp_path):
+    feed, output = Feed(odd, tmp_path / "data", "price_checks"), tmp_path / "output"
+
+    def changes_after(*checks: tuple[int, str, int, float]) -> list[tuple]:
+        rows = [(n, symbol, NOON + timedelta(day), price, NOON) for n, symbol, day, price in checks]
+        feed.deliver(arrow_table("price_checks", rows))
+        changes = trading.stream_signal_changes(spark, feed.data_dir, output)
+        return tuples(changes.select("check_id", "previous_check_id"), "check_id")
+
+    assert changes_after((1, "A", 0, 40), (2, "B", 1, 40), (3, "B", 2, 60)) == [(3, 2)]
+    assert changes_after((4, "A", 9, 60), (5, "B", 9, 40)) == [(3, 2), (4, 1), (5, 3)]
+    assert changes_after((6, "A", 8, 70), (7, "B", 7, 10)) == [(3, 2), (6, 1), (7, 3)]
+
+
 def test_streamed_scores_equal_batch_scores(spark, odd, tmp_path):
     expected = training.score_test_period(spark, odd, tmp_path).drop("row_index", "log_return")
     assert_same_rows(scores.stream_score_features(spark, odd), expected)
