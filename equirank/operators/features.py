@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from equirank.columns import BAR_KEY, FEATURE_TABLE, HORIZON_PAIRS, LABEL, VOLUME_FEATURES
 from equirank.operators.bars import distinct_bars, log_return
 from equirank.operators.ordering import with_position
-from equirank.session import shuffle_partitions
+from equirank.session import heavy_partitions
 
 _HISTORY = "PARTITION BY symbol ORDER BY trade_date"
 
@@ -43,8 +43,7 @@ def with_trailing_sums(values: DataFrame) -> DataFrame:
         F.expr(f"sum(cv) OVER ({_HISTORY} ROWS {horizon - 1} PRECEDING) AS cv_{horizon}")
         for horizon in _SLIDING_HORIZONS
     ]
-    # The rows grow tenfold after this shuffle, so its partitions must not be merged by size.
-    by_symbol = values.repartition(shuffle_partitions(values.sparkSession), "symbol")
+    by_symbol = values.repartition(heavy_partitions(values), "symbol")
     rows = by_symbol.select("*", log_return().alias(LABEL), *sliding)
     for layer in _COMPOSED_HORIZONS:
         rows = _with_composed_sums(rows, layer)
@@ -102,7 +101,8 @@ def feature_table(values: DataFrame, index: DataFrame | None = None) -> DataFram
     """The label, the keys and all features. Symbols are indexed among themselves by default."""
     if index is None:
         index = symbol_index(bar_counts(values))
-    return volume_features(values).join(index, "symbol").selectExpr(*FEATURE_TABLE)
+    # The features are already partitioned and sorted by symbol, so merging moves only the index.
+    return volume_features(values).join(index.hint("merge"), "symbol").selectExpr(*FEATURE_TABLE)
 
 
 def fill_with_symbol_means(

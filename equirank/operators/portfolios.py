@@ -5,6 +5,7 @@ size `k`. `keys` are the columns that tell runs apart: none, a model, a model an
 """
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from equirank.operators.joins import by_group_size, lookup_table
 from equirank.operators.ordering import with_position
 from equirank.operators.scores import MODEL_DAY
-from equirank.session import shuffle_partitions
+from equirank.session import heavy_partitions, shuffle_partitions
 from equirank.sources.workspace import checkpoint
 
 # Derived scores are rounded before ranking, so that rounding noise cannot break a tie.
@@ -42,6 +43,19 @@ def with_daily_position(panel: DataFrame, window_rows: int = WINDOW_ROWS) -> Dat
     return by_group_size(checkpoint(panel), MODEL_DAY, window_rows, by_window, in_pieces)
 
 
+def spread_days(panel: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Do the first shuffle of `pick_legs` early, before each row is copied for several runs."""
+    salted = _with_salt(panel)
+    return salted.repartition(heavy_partitions(panel), *keys, "trade_date", "_salt")
+
+
+def _with_salt(panel: DataFrame) -> DataFrame:
+    if "_salt" in panel.columns:
+        return panel
+    n_salts = F.lit(shuffle_partitions(panel.sparkSession))
+    return panel.withColumn("_salt", F.pmod(F.xxhash64("symbol"), n_salts))
+
+
 def pick_legs(panel: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Keep each date's first and last `k` rows, with `place`, `n_symbols` and a flag per leg.
 
@@ -49,14 +63,12 @@ def pick_legs(panel: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     its own two ends and counts the rows in between. Only those ends are then ranked together.
     """
     day = [*keys, "trade_date"]
-    salt = F.pmod(F.xxhash64("symbol"), F.lit(shuffle_partitions(panel.sparkSession)))
-    salted = panel.withColumns({"_salt": salt, "_dropped": F.lit(0)})
+    salted = _with_salt(panel).withColumn("_dropped", F.lit(0))
     ends = _keep_ends(_keep_ends(salted, [*day, "_salt"]), day)
     place = F.expr("IF(_rank <= k, _rank, _rank + _dropped_before)")
     n_symbols = F.expr("_count + _dropped_before")
-    return _with_leg_flags(
-        ends.select(*panel.columns, place.alias("place"), n_symbols.alias("n_symbols"))
-    )
+    placed = ends.select(*panel.columns, place.alias("place"), n_symbols.alias("n_symbols"))
+    return _with_leg_flags(placed.drop("_salt"))
 
 
 def _keep_ends(rows: DataFrame, group: Sequence[str]) -> DataFrame:
@@ -95,13 +107,30 @@ def random_runs(panel: DataFrame, keys: Sequence[str], seed: int) -> DataFrame:
 
     The score is a hash of the row's keys, so it survives retries and any change of partitioning.
     """
-    runs = panel.where("n_runs >= 1").withColumn(
+    runs = spread_days(panel.where("n_runs >= 1"), keys).withColumn(
         "simulation", F.explode(F.sequence(F.lit(1), "n_runs"))
     )
     draw = F.xxhash64(F.lit(seed), *keys, "simulation", "trade_date", "symbol")
     return runs.withColumn("score", draw).drop("n_runs")
 
 
+def lagged_score_runs(rows: DataFrame, names: Sequence[str], start: date) -> DataFrame:
+    """A panel with one `run` for each named column as the score, from `start` on.
+
+    Runs count from 0 through the names, and then through them again with the previous bar's value.
+    """
+    history = Window.partitionBy("symbol").orderBy("trade_date")
+    today = F.array(*names)
+    scores = F.concat(today, F.coalesce(F.lag(today).over(history), F.array()))
+    recent = rows.withColumn("scores", scores).where(F.col("trade_date") >= start)
+    return (
+        spread_days(recent.select("trade_date", "symbol", "log_return", "scores"))
+        .withColumn("run", F.explode(F.lit(list(range(2 * len(names))))))
+        .withColumn("score", F.round(F.get("scores", "run"), SCORE_DECIMALS))
+        .drop("scores")
+    )
+
+
 def leg_returns(
     picks: DataFrame, keys: Sequence[str] = (), extra: Sequence[Column] = ()
 ) -> DataFrame:

@@ -4,7 +4,7 @@ import logging
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from equirank.columns import CURVES, RELATIVE_CHANGES
@@ -227,21 +227,16 @@ def feature_backtest_sweep(
     spark: SparkSession, data_dir: str, start: DateLike = BACKTEST_START, leg_size: int = LEG_SIZE
 ) -> DataFrame:
     """Backtest each relative change as a score, same day and, free of look-ahead, a bar later."""
-    history = Window.partitionBy("symbol").orderBy("trade_date")
-    rows = (
-        features.volume_features(inputs.traded_values(spark, data_dir))
-        .select("trade_date", "symbol", "log_return", F.array(*RELATIVE_CHANGES).alias("changes"))
-        .withColumn("by_lag", F.array("changes", F.lag("changes").over(history)))
-    )
-    panel = (
-        backtest_period(rows, as_date(start, "start"), at_least(leg_size, 1, "leg_size"))
-        .select("*", F.posexplode("by_lag").alias("lag_bars", "scores"))
-        .select("*", F.posexplode(F.lit(RELATIVE_CHANGES)).alias("slot", "feature"))
-        .withColumn("score", F.round(F.get("scores", "slot"), SCORE_DECIMALS))
-        .drop("changes", "by_lag", "scores", "slot")
+    k = F.lit(at_least(leg_size, 1, "leg_size"))
+    rows = features.volume_features(inputs.traded_values(spark, data_dir))
+    panel = portfolios.lagged_score_runs(rows, RELATIVE_CHANGES, as_date(start, "start"))
+    run, n_features = F.col("run"), len(RELATIVE_CHANGES)
+    return equity.curve_metrics(backtest(panel.withColumn("k", k), ["run"]), ["run"]).select(
+        F.lit(RELATIVE_CHANGES)[run % n_features].alias("feature"),
+        (run >= n_features).cast("int").alias("lag_bars"),
+        "metric",
+        *CURVES,
     )
-    keys = ["feature", "lag_bars"]
-    return equity.curve_metrics(backtest(panel, keys), keys)
 
 
 def leg_size_sweep(

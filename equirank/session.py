@@ -1,8 +1,8 @@
-"""The Spark session used by the command line. Every job also accepts a session built elsewhere."""
+"""Starting a session, and sizing shuffles for it. Jobs also accept a session built elsewhere."""
 
 from collections.abc import Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _SETTINGS = {
     "spark.ui.enabled": "false",
@@ -14,6 +14,8 @@ _SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+_HEAVY_TASK_BYTES = 1_000_000
+
 
 def build_session(cores: int | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session on the cluster that spark-submit names, or on `cores` local threads."""
@@ -30,3 +32,16 @@ def build_session(cores: int | None = None, conf: Mapping[str, str] | None = Non
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that a shuffle feeds, which is how far a hot group is worth spreading."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def heavy_partitions(rows: DataFrame) -> int:
+    """The number of tasks for work that is far heavier than the size of `rows` suggests.
+
+    Adaptive execution would merge such tasks by their input alone. This gives every core one,
+    and more as the estimated size grows, up to the session's number of shuffle partitions.
+    """
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    waves = 1 + estimate // (cores * _HEAVY_TASK_BYTES)
+    return min(cores * waves, shuffle_partitions(spark))

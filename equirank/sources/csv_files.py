@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StringType, StructType
 
-from equirank.session import shuffle_partitions
+from equirank.session import heavy_partitions
 
 _DIALECT = {
     "escape": '"',
@@ -32,7 +32,7 @@ def write_csv(rows: DataFrame, folder: str, header: bool = True) -> None:
 
 def in_file_order(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Arrange rows so that the files written from them, taken by name, run in `order`."""
-    n_files = min(shuffle_partitions(rows.sparkSession), _MAX_ORDERED_FILES)
+    n_files = min(heavy_partitions(rows), _MAX_ORDERED_FILES)
     return rows.repartitionByRange(n_files, *order).sortWithinPartitions(*order)
 
 

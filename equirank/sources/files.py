@@ -23,11 +23,14 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The visible entries of a folder, or none if there is no such folder."""
     system, location = _locate(spark, folder)
-    return [status.getPath().getName() for status in system.listStatus(location)]
+    statuses = system.listStatus(location) if system.exists(location) else []
+    names = [status.getPath().getName() for status in statuses]
+    return [name for name in names if not name.startswith(("_", "."))]
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
+def write_text(spark: SparkSession, path: str, text: str, overwrite: bool = True) -> None:
     """Write a small file under another name and then rename it, so nobody sees half of it."""
     hadoop = spark._jvm.org.apache.hadoop.fs
     system, location = _locate(spark, path)
@@ -38,14 +41,14 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     finally:
         stream.close()
     options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
-    options[0] = hadoop.Options.Rename.OVERWRITE
+    options[0] = hadoop.Options.Rename.OVERWRITE if overwrite else hadoop.Options.Rename.NONE
     hadoop.FileContext.getFileContext(system.getUri(), system.getConf()).rename(
         draft, location, options
     )
 
 
-def write_json(spark: SparkSession, path: str, value: Any) -> None:
-    write_text(spark, path, json.dumps(value, indent=2) + "\n")
+def write_json(spark: SparkSession, path: str, value: Any, overwrite: bool = True) -> None:
+    write_text(spark, path, json.dumps(value, indent=2) + "\n", overwrite)
 
 
 def read_json(spark: SparkSession, path: str) -> Any:

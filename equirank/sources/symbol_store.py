@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from equirank.functions.folder_names import symbol_key
-from equirank.session import shuffle_partitions
+from equirank.session import heavy_partitions
 from equirank.sources import files
 from equirank.sources.csv_files import csv_writer, read_csv
 
@@ -35,7 +35,7 @@ class SymbolStore:
         partitioned `by_symbol_already` are spared a shuffle.
         """
         if not by_symbol_already:
-            rows = rows.repartition(shuffle_partitions(self.spark), "symbol")
+            rows = rows.repartition(heavy_partitions(rows), "symbol")
         keyed = rows.withColumn("symbol_key", symbol_key(F.col("symbol")))
         ordered = keyed.sortWithinPartitions("symbol_key", "trade_date")
         writer = csv_writer(ordered) if self.as_csv else ordered.write.format("parquet")

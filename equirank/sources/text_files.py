@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from equirank.sources.csv_files import csv_writer, in_file_order
+from equirank.sources.csv_files import in_file_order
 
 # Line numbers in a list that has several part files start this far apart.
 _PART_STRIDE = 2**44
@@ -43,7 +43,10 @@ def read_universe_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_universe_files(tickers: DataFrame, folder: str) -> None:
-    """Write each `universe` as a headerless list with one `symbol` a line, in order of `place`."""
+    """Write each `universe` as a headerless CSV list, one `symbol` a line in order of `place`.
+
+    Ticker lists know no quoting, and the CSV writer would add some, so this writes plain lines.
+    """
     lists = in_file_order(tickers, ["universe", "place"]).select("universe", "symbol")
-    writer = csv_writer(lists, header=False).option("escapeQuotes", False)
-    writer.partitionBy("universe").save(folder)
+    writer = lists.write.options(partitionOverwriteMode="static", maxRecordsPerFile=0)
+    writer.mode("overwrite").partitionBy("universe").text(folder)

@@ -4,13 +4,17 @@ from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from equirank import cli
 from equirank.plans import backtests, ingest
+from equirank.sources import files
+from equirank.sources.keyed_table import KeyedTable
+from equirank.sources.local_rows import local_rows
 from equirank.sources.text_files import read_lines
 from equirank.sources.workspace import CHECKPOINT_SETTING, output_folder, shared_folder
-from tests.odd_tables import odd_tables
-from tests.support import assert_same_rows, session_settings, tuples
+from tests.odd_tables import LISTED, odd_tables
+from tests.support import assert_same_rows, session_settings, tuples, write_tables
 
 
 def test_lines_keep_their_order_when_a_file_is_read_in_blocks(spark, tmp_path):
@@ -30,8 +34,10 @@ def test_ticker_lists_are_read_from_files(spark, tmp_path):
     assert tuples(tickers, "pos") == expected
 
 
-def test_monthly_lists_read_back_as_universes(spark, sample, tmp_path):
-    kept = ingest.liquid_universe_by_month(spark, sample, tmp_path, one_in=1)
+def test_monthly_lists_read_back_as_universes(spark, tmp_path):
+    prices = [bar for bar in odd_tables()["prices"] if bar[0] in [*LISTED, 'quo"te']]
+    data_dir = write_tables(tmp_path / "data", prices=prices)
+    kept = ingest.liquid_universe_by_month(spark, data_dir, tmp_path, one_in=1)
     tickers = ingest.read_universes(spark, "unread", list_files=tmp_path / "lists")
     name = "'liquid_' || date_format(month_start, 'yyyy-MM') AS universe"
     assert_same_rows(tickers.drop("ingested"), kept.selectExpr(name, "place - 1 AS pos", "symbol"))
@@ -54,6 +60,25 @@ def test_score_files_backtest_like_their_table(spark, odd, tmp_path):
     assert_same_rows(from_files, backtests.backtest_score_files(spark, odd))
 
 
+def test_an_update_rewrites_only_the_periods_it_touches(spark, tmp_path):
+    schema = "id int, year int, note string"
+    table = KeyedTable(spark, tmp_path, schema, ["id"], F.col("year"))
+    table.upsert(local_rows(spark, [(1, 2017, "a"), (2, 2018, "b"), (3, 2019, "c")], schema))
+    before, untouched = table.read(), table.read(["2017"]).inputFiles()
+    table.upsert(local_rows(spark, [(2, 2019, "moved")], schema), withdrawn=before.where("id = 2"))
+    assert tuples(table.read(), "id") == [(1, 2017, "a"), (2, 2019, "moved"), (3, 2019, "c")]
+    assert (table.periods(), table.read(["2017"]).inputFiles()) == (["2017", "2019"], untouched)
+    assert tuples(before, "id")[1] == (2, 2018, "b")
+
+
+def test_a_version_file_is_never_replaced(spark, tmp_path):
+    files.write_json(spark, tmp_path / "1.json", "first", overwrite=False)
+    with pytest.raises(Exception, match="already exists"):
+        files.write_json(spark, tmp_path / "1.json", "second", overwrite=False)
+    assert files.read_json(spark, tmp_path / "1.json") == "first"
+    assert files.list_names(spark, tmp_path) == ["1.json"]
+
+
 def test_default_outputs_go_to_the_configured_shared_folder(spark):
     folders = {output_folder(spark, None, "job") for _ in range(2)}
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
