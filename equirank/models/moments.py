@@ -73,15 +73,18 @@ def labelled(rows: DataFrame) -> DataFrame:
     return rows.where(F.col(LABEL).isNotNull())
 
 
-def product_sums(rows: DataFrame, keys: list[str], cumulative: bool = False) -> DataFrame:
+def product_sums(
+    rows: DataFrame, keys: list[str], cumulative: bool = False, weight: str = "1D"
+) -> DataFrame:
     """One row per group of `keys` with its `sums`. Nulls count as 0, in the label too.
 
-    With `cumulative`, a group also takes in the groups that precede it in the last key.
+    With `cumulative`, a group also takes in the groups that precede it in the last key. `weight`
+    is the SQL for how much each row counts.
     """
     values = ", ".join(f"coalesce({name}, 0D)" for name in [*FEATURES, LABEL])
     schema = f"{rows.select(*keys).schema.toDDL()}, sums array<double>"
     cells = (
-        rows.selectExpr(*keys, f"array(1D, {values}) AS vector")
+        rows.selectExpr(*keys, f"array(1D, {values}) AS vector", f"sqrt({weight}) AS scale")
         .mapInArrow(partial(_sum_products, keys=keys), schema)
         .select(*keys, F.posexplode("sums").alias("cell", "total"))
         .groupBy(*keys, "cell")
@@ -102,7 +105,8 @@ def _sum_products(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterato
         return groups.append_column("sums", pa.array([held.pop(key) for key in list(held)]))
 
     for batch in batches:
-        matrix = batch["vector"].flatten().to_numpy().reshape(-1, _WIDTH)
+        vectors = batch["vector"].flatten().to_numpy().reshape(-1, _WIDTH)
+        matrix = vectors * batch["scale"].to_numpy()[:, None]
         numbered = pa.table(batch.select(keys)).append_column("row", [np.arange(len(batch))])
         groups = numbered.group_by(keys, use_threads=False).aggregate([("row", "list")])
         for key, rows in zip(groups.select(keys).to_pylist(), groups["row_list"]):

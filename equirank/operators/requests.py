@@ -64,8 +64,13 @@ def with_model_names(checked: DataFrame) -> DataFrame:
     return numbered.select(*checked.columns, name.alias("model_name"))
 
 
-def training_orders(checked: DataFrame, algorithms: list[str]) -> DataFrame:
-    """Each request's typed training settings, and a `refusal` if it cannot be trained."""
+def training_orders(
+    checked: DataFrame, algorithms: list[str], predictor_types: list[str] | None = None
+) -> DataFrame:
+    """Each request's typed training settings, and a `refusal` if it cannot be trained.
+
+    Only the named algorithms are accepted, and if any are named, only those predictor types.
+    """
     # Wrapping the object in brackets makes the parser reject text that follows it.
     objects = F.from_json(
         F.concat(F.lit("["), "hyperparameters", F.lit("]")),
@@ -79,9 +84,12 @@ def training_orders(checked: DataFrame, algorithms: list[str]) -> DataFrame:
 
     depth, trees = number("max_depth", DEFAULT_DEPTH), number("num_trees", DEFAULT_TREES)
     is_forest = F.col("algorithm") == "trees"
+    predictor = F.coalesce("chosen.predictor_type", F.lit("regressor"))
+    known_predictor = predictor.isin(predictor_types) if predictor_types else F.lit(True)
     refusal = (
         F.when(F.col("problems") != "", F.col("problems"))
         .when(~F.coalesce("algorithm", F.lit("")).isin(algorithms), "other_algorithm")
+        .when(~known_predictor, "other_predictor_type")
         .when(is_forest & ((depth > MAX_DEPTH) | (trees > MAX_TREES)), "forest_too_large")
     )
     return checked.withColumn("chosen", F.when(F.size(objects) == 1, F.get(objects, 0))).select(
@@ -90,7 +98,7 @@ def training_orders(checked: DataFrame, algorithms: list[str]) -> DataFrame:
         "algorithm",
         "train_period",
         "validation_period",
-        F.coalesce("chosen.predictor_type", F.lit("regressor")).alias("predictor_type"),
+        (predictor == "binary_classifier").alias("is_classifier"),
         number("l2", DEFAULT_PENALTY).alias("penalty"),
         F.ceil(depth).try_cast("int").alias("max_depth"),
         F.ceil(trees).try_cast("int").alias("num_trees"),

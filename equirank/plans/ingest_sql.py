@@ -87,6 +87,8 @@ WHERE len(cells) = 8 AND cells[2] <> ''
 QUALIFY rank() OVER (PARTITION BY symbol, trade_date ORDER BY file_name DESC, line_no DESC) = 1
 """
 
+EXPORT_PRICE_FILES = DISTINCT_BARS
+
 UNIVERSE_PRICE_COVERAGE = f"""
 SELECT universe, symbol,
        count(*) FILTER (split = 'train') AS n_train,

@@ -39,9 +39,9 @@ def in_file_order(rows: DataFrame, order: Sequence[str]) -> DataFrame:
 def read_csv(spark: SparkSession, folder: str, schema: str, header: bool = True) -> DataFrame:
     """Read what `write_csv` wrote. A wrong header or a malformed line fails the job."""
     declared = StructType.fromDDL(schema)
-    has_text = any(isinstance(field.dataType, StringType) for field in declared)
+    texts = [field.name for field in declared if isinstance(field.dataType, StringType)]
     rows = spark.read.options(**_DIALECT).csv(
-        folder, declared, header=header, multiLine=has_text, mode="FAILFAST", enforceSchema=False
+        folder, declared, header=header, multiLine=bool(texts), mode="FAILFAST", enforceSchema=False
     )
     # CSV cannot tell empty text from null, and a symbol is never null.
-    return rows.fillna("", ["symbol"]) if "symbol" in declared.names else rows
+    return rows.fillna("", [name for name in texts if name.lower() == "symbol"])

@@ -4,6 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from equirank.functions.folder_names import symbol_key
 from equirank.session import heavy_partitions
@@ -13,12 +14,12 @@ from equirank.sources.csv_files import csv_writer, read_csv
 
 @dataclass(frozen=True)
 class SymbolStore:
-    """A table partitioned by symbol, as Parquet or as headed CSV."""
+    """A table partitioned by symbol: Parquet, or CSV if `csv_header` names its columns."""
 
     spark: SparkSession
     folder: str
     schema: str
-    as_csv: bool = False
+    csv_header: list[str] | None = None
 
     def seed(self, rows: DataFrame) -> None:
         """Write the first content of the store, unless an earlier run has finished doing so."""
@@ -36,19 +37,27 @@ class SymbolStore:
         """
         if not by_symbol_already:
             rows = rows.repartition(heavy_partitions(rows), "symbol")
-        keyed = rows.withColumn("symbol_key", symbol_key(F.col("symbol")))
-        ordered = keyed.sortWithinPartitions("symbol_key", "trade_date")
-        writer = csv_writer(ordered) if self.as_csv else ordered.write.format("parquet")
-        writer.options(partitionOverwriteMode="dynamic", maxRecordsPerFile=0)
+        ordered = (
+            rows.selectExpr(*StructType.fromDDL(self.schema).names)
+            .withColumn("symbol_key", symbol_key(F.col("symbol")))
+            .sortWithinPartitions("symbol_key", "trade_date")
+        )
+        if self.csv_header:
+            writer = csv_writer(ordered.toDF(*self.csv_header, "symbol_key"))
+        else:
+            writer = ordered.write.format("parquet")
+        writer = writer.options(partitionOverwriteMode="dynamic", maxRecordsPerFile=0)
         writer.mode("overwrite").partitionBy("symbol_key").save(self.folder)
 
     def read(self, symbols: list[str] | None = None) -> DataFrame:
         """All rows, or those of the named symbols, for which no other symbol's file is opened."""
-        schema = f"{self.schema}, symbol_key string"
-        if self.as_csv:
-            rows = read_csv(self.spark, self.folder, schema)
+        declared = StructType.fromDDL(f"{self.schema}, symbol_key string")
+        if self.csv_header:
+            fields = zip([*self.csv_header, "symbol_key"], declared)
+            headed = ", ".join(f"{name} {field.dataType.simpleString()}" for name, field in fields)
+            rows = read_csv(self.spark, self.folder, headed).toDF(*declared.names)
         else:
-            rows = self.spark.read.schema(schema).parquet(self.folder)
+            rows = self.spark.read.schema(declared).parquet(self.folder)
         if symbols is not None:
             rows = rows.where(F.col("symbol_key").isin([symbol_key(F.lit(s)) for s in symbols]))
         return rows.drop("symbol_key")

@@ -167,7 +167,9 @@ def _model_runs() -> list[tuple]:
         {"image": "host/trees:1", "universe": "single"},
         {"image": "host/", "universe": "ALL_LISTED"},
         {"image": "host/Linear:1"},
-        {"hyperparameters": '{"predictor_type": "binary_classifier"}'},
+        {"hyperparameters": '{"predictor_type": "binary_classifier", "l2": "0.01"}'},
+        {"hyperparameters": '{"predictor_type": "binary_classifier"}', "image": "trees"},
+        {"hyperparameters": '{"predictor_type": "multiclass_classifier"}'},
     ]
     return [
         (model_id, f"user-{model_id % 2}", *(usual | own).values(), NOON - timedelta(model_id // 3))

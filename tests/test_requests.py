@@ -26,7 +26,8 @@ from tests.support import (
 
 VALID_REQUESTS = f"""
 SELECT model_id, universe, algorithm, train_period, validation_period,
-       if(json_valid(hyperparameters), hyperparameters, '{{}}') ->> '$.l2' AS l2,
+       if(json_valid(hyperparameters), hyperparameters, '{{}}') AS chosen,
+       chosen ->> '$.predictor_type' AS predictor_type, chosen ->> '$.l2' AS l2,
        if(({number("l2")}) > 0, {number("l2")}, 0.001) AS penalty
 FROM model_runs JOIN ({VALIDATE_RUN_REQUESTS}) USING (model_id) WHERE valid
 """
@@ -96,6 +97,23 @@ def forest_scores(model: dict, inputs: np.ndarray) -> np.ndarray:
     return np.mean(votes, axis=0)
 
 
+def as_directions(rows):
+    return rows.assign(log_return=np.heaviside(rows[LABEL], 0))
+
+
+def expected_scores(request, model: dict, train, test) -> np.ndarray:
+    if request.algorithm == "trees":
+        assert model["intercept"] == pytest.approx(train[LABEL].mean())
+        return forest_scores(model, brute_force.matrix(test)[:, 1:])
+    if request.predictor_type != "binary_classifier":
+        return brute_force.matrix(test) @ brute_force.ridge(train, request.penalty)
+    terms, inputs = np.array([model["intercept"], *model["weights"]]), brute_force.matrix(train)
+    chance = 1 / (1 + np.exp(-inputs @ terms))
+    pull = inputs.T @ (train[LABEL] - chance) / (chance * (1 - chance)).sum()
+    np.testing.assert_allclose(pull, request.penalty * np.array([0, *terms[1:]]), atol=1e-6)
+    return 1 / (1 + np.exp(-brute_force.matrix(test) @ terms))
+
+
 def test_served_scores_come_from_each_requests_own_model(data_dir, served):
     folder, report = served
     stored = pq.read_table(folder / "requested_models").to_pylist()
@@ -109,13 +127,12 @@ def test_served_scores_come_from_each_requests_own_model(data_dir, served):
         if train.empty or outcome["status"] in ("forest_too_large", "other_predictor_type"):
             assert request.model_id not in models
             continue
-        if request.algorithm == "linear":
-            expected = brute_force.matrix(test) @ brute_force.ridge(train, request.penalty)
-        elif request.algorithm == "trees":
-            expected = forest_scores(models[request.model_id], brute_force.matrix(test)[:, 1:])
-        else:
+        if request.algorithm not in ("linear", "trees"):
             assert outcome["status"] == "other_algorithm"
             continue
+        if request.predictor_type == "binary_classifier":
+            train, test = as_directions(train), as_directions(test)
+        expected = expected_scores(request, models[request.model_id], train, test)
         np.testing.assert_allclose(scores.pop(request.model_id), expected, atol=1e-9)
         assert (outcome["n_train"], outcome["n_scored"]) == (len(train), len(test))
         assert outcome["test_rmse"] ** 2 == pytest.approx(((test[LABEL] - expected) ** 2).mean())

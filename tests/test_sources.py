@@ -7,13 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from equirank import cli
+from equirank.operators import quotes
 from equirank.plans import backtests, ingest
 from equirank.sources import files
 from equirank.sources.keyed_table import KeyedTable
 from equirank.sources.local_rows import local_rows
 from equirank.sources.text_files import read_lines
 from equirank.sources.workspace import CHECKPOINT_SETTING, output_folder, shared_folder
-from tests.odd_tables import LISTED, odd_tables
+from tests.odd_tables import LISTED, NOON, odd_tables
 from tests.support import assert_same_rows, session_settings, tuples, write_tables
 
 
@@ -52,6 +53,22 @@ def test_prices_are_loaded_from_files(spark, tmp_path):
     assert loaded == [("007", 1, 6), ("NA", None, 7)]
 
 
+def test_exported_prices_load_again_exactly(spark, sample, tmp_path):
+    exported = ingest.export_price_files(spark, sample, tmp_path)
+    loaded = ingest.load_price_files(spark, "unread", tmp_path, csv_files=tmp_path / "price_files")
+    assert_same_rows(loaded, exported, tolerance=0)
+    assert pq.read_table(tmp_path / "quarantine").num_rows == 0
+
+
+def test_a_table_with_a_column_per_field_and_ticker_becomes_bars(spark):
+    schema = "Date string, `Adj Close__BRK.B` double, `Volume__BRK.B` bigint, Close__A__1 double"
+    wide = local_rows(spark, [("2019-01-02", 1.5, 7, None), ("2019-01-03", None, 8, 2.5)], schema)
+    bars = quotes.unpivot_quotes(*quotes.as_download(wide, 1, "list", NOON))
+    values = bars.select("symbol", "adj_close", "close_price", "volume")
+    expected = [("A__1", None, 2.5, None), ("BRK.B", 1.5, None, 7), ("BRK.B", None, None, 8)]
+    assert tuples(values, "volume") == expected
+
+
 def test_score_files_backtest_like_their_table(spark, odd, tmp_path):
     for name, _, text in odd_tables()["score_lines"]:
         with open(tmp_path / name, "a", newline="") as file:
