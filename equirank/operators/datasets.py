@@ -20,6 +20,8 @@ from equirank.sources.workspace import checkpoint
 
 # A universe of up to this many symbols is scaled by a window, one date's rows to a task.
 WINDOW_SYMBOLS = 10_000
+
+# Such a universe's dates are shuffled in parts of about this many rows.
 _PART_ROWS = 25_000
 
 # A range this small, relative to its values, is rounding noise around a constant.
@@ -43,7 +45,7 @@ def scale_by_date(rows: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """
     keys = [*within, "trade_date"]
     ranges = rows.groupBy(*keys).agg(*[F.expr(column) for column in _range_columns()])
-    return _scale(rows.join(lookup_table(ranges), keys), rows.columns)
+    return _scale(rows.join(lookup_table(_with_spans(ranges, keys)), keys), rows.columns)
 
 
 def _range_columns(window: str = "") -> list[str]:
@@ -52,13 +54,19 @@ def _range_columns(window: str = "") -> list[str]:
     return [f"{end}({name}) {window} AS _{end}_{name}" for name in FEATURES for end in ends]
 
 
-def _scale(with_ranges: DataFrame, names: Sequence[str]) -> DataFrame:
-    def scaled(name: str) -> str:
-        low, high = f"_min_{name}", f"_max_{name}"
-        varies = f"{high} - {low} > {_FLAT_RANGE}D * abs({high})"
-        return f"IF({varies}, try_divide({name} - {low}, {high} - {low}), NULL) AS {name}"
+def _with_spans(ranges: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The named columns, and each feature's minimum and span, which is null for a flat range."""
+    columns = list(names)
+    for name in FEATURES:
+        span = f"_max_{name} - _min_{name}"
+        varies = f"{span} > {_FLAT_RANGE}D * abs(_max_{name})"
+        columns += [f"_min_{name}", f"IF({varies}, {span}, NULL) AS _span_{name}"]
+    return ranges.selectExpr(*columns)
+
 
-    return with_ranges.selectExpr(*[scaled(name) if name in FEATURES else name for name in names])
+def _scale(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    scaled = "try_divide({0} - _min_{0}, _span_{0}) AS {0}"
+    return rows.selectExpr(*[scaled.format(name) if name in FEATURES else name for name in names])
 
 
 def scaled_datasets(filled: DataFrame, cutoffs: Cutoffs) -> DataFrame:
@@ -120,7 +128,7 @@ def universe_features(
             .repartition("universe", "_part")
         )
         ranges = _range_columns("OVER (PARTITION BY trade_date, universe, _part)")
-        return _scale(parts.selectExpr("*", *ranges), names)
+        return _scale(_with_spans(parts.selectExpr("*", *ranges), names), names)
 
     def scale_large(listings: DataFrame) -> DataFrame:
         return scale_by_date(with_features(listings).selectExpr(*names), ["universe"])

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from equirank.operators import peers
 from equirank.operators.bars import daily_returns
+from equirank.operators.nearest_peers import nearest_peers
+from equirank.operators.peer_groups import linked_groups
 from equirank.operators.similarity import return_profiles
 from equirank.settings import VALIDATION_END, DateLike, as_date, at_least
 from equirank.sources.tables import read_table
@@ -27,7 +28,7 @@ def approx_return_peers(
 ) -> DataFrame:
     """Find the symbols that move most like each symbol, as hedges or substitutes for a pick."""
     at_least(n_peers, 1, "n_peers")
-    return peers.nearest_peers(_profiles(spark, data_dir, start), n_peers)
+    return nearest_peers(_profiles(spark, data_dir, start), n_peers)
 
 
 def peer_groups(
@@ -37,4 +38,4 @@ def peer_groups(
     min_similarity: float = 0.7,
 ) -> DataFrame:
     """Group symbols linked by strongly similar returns, to tell when a leg is really one bet."""
-    return peers.peer_groups(_profiles(spark, data_dir, start), min_similarity)
+    return linked_groups(_profiles(spark, data_dir, start), min_similarity)
