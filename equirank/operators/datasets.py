@@ -80,6 +80,7 @@ def leak_free_datasets(values: DataFrame, cutoffs: Cutoffs) -> DataFrame:
     The label is the next bar's return and decides the split. Fill means and the symbol index
     rest on the training period alone.
     """
+    values = checkpoint(values)
     index = symbol_index(bar_counts(values, before=cutoffs.train_end))
     history = Window.partitionBy("symbol").orderBy("trade_date")
     labelled = feature_table(values, index).withColumns(
@@ -110,7 +111,7 @@ def universe_features(
     rows, once they have counted towards the fill means and the index.
     """
     members = checkpoint(members)
-    listed = keep_symbols(values, members)
+    listed = checkpoint(keep_symbols(values, members))
     index = checkpoint(symbol_index(members.join(bar_counts(listed), "symbol"), ["universe"]))
     filled = fill_with_symbol_means(volume_features(listed))
     filled = checkpoint(filled if before is None else filled.where(F.col("trade_date") < before))

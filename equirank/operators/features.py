@@ -14,6 +14,7 @@ from equirank.columns import BAR_KEY, FEATURE_TABLE, HORIZON_PAIRS, LABEL, VOLUM
 from equirank.operators.bars import distinct_bars, log_return
 from equirank.operators.ordering import with_position
 from equirank.session import heavy_partitions
+from equirank.sources.workspace import checkpoint
 
 _HISTORY = "PARTITION BY symbol ORDER BY trade_date"
 
@@ -100,6 +101,7 @@ def symbol_index(counts: DataFrame, within: Sequence[str] = ()) -> DataFrame:
 def feature_table(values: DataFrame, index: DataFrame | None = None) -> DataFrame:
     """The label, the keys and all features. Symbols are indexed among themselves by default."""
     if index is None:
+        values = checkpoint(values)
         index = symbol_index(bar_counts(values))
     # The features are already partitioned and sorted by symbol, so merging moves only the index.
     return volume_features(values).join(index.hint("merge"), "symbol").selectExpr(*FEATURE_TABLE)

@@ -67,6 +67,8 @@ def _universe_lines() -> list[tuple]:
 def _prices(draw: random.Random) -> list[tuple]:
     sectors = [{day: draw.gauss(0, 0.02) for day in WEEKDAYS} for _ in range(3)]
     rows = [("ONE", TEST_DAYS[3], 5.0, 5.0, 5.0, 5.0, 5.0, 10.0)]
+    # A huge bar comes first, so that no change is a tiny difference between two huge sums.
+    rows += [("LONG", date(2015, 5, 29), 20.0, 22.0, 22.0, 22.0, 22.0, 1e17)]
     rows += [("FLAT", day, 9.0, 9.0, 9.0, 9.0, 9.0, 0.1) for day in TEST_DAYS]
     for number, symbol in enumerate([*LISTED, *UNLISTED, "IDLE", "DARK"]):
         price = 20.0 + number
@@ -77,8 +79,8 @@ def _prices(draw: random.Random) -> list[tuple]:
             surge = draw.gauss(0, 0.5)
             price *= math.exp(sectors[number % 3][day] + draw.gauss(0, 0.012) + surge / 100)
             volume = float(round(1000 * math.exp(surge)))
-            if symbol == "LONG":
-                volume = 1e17 if position == 2 else 0.0 if 300 < position < 340 else volume
+            if symbol == "LONG" and 300 < position < 340:
+                volume = 0.0
             volume = {"IDLE": 0.0, "DARK": None}.get(symbol, volume)
             adjusted = draw.choice([0.0, -price]) if draw.random() < 0.02 else price
             high, low = (price, price + 1) if draw.random() < 0.02 else (price + 1, price)
