@@ -7,7 +7,8 @@ from equirank.operators import portfolios, scores
 from equirank.operators.scores import MODEL_DAY, PREDICTION_KEY
 from equirank.plans import inputs, training
 from equirank.plans.backtests import MODEL
-from equirank.plans.datasets import PANEL_SCHEMA, DatasetFolder
+from equirank.plans.datasets import DatasetFolder
+from equirank.plans.features import FEATURE_SCHEMA
 from equirank.settings import UNIVERSE, Cutoffs
 from equirank.sources import files
 from equirank.sources.keyed_table import KeyedTable
@@ -41,21 +42,18 @@ def stream_score_features(
     folder = output_folder(spark, output_dir, "stream_score_features")
     datasets = DatasetFolder(spark, f"{folder}/datasets")
     model = training.registered_model(spark, folder, model_id)
-    needs_rows = landing_dir is None and not files.is_complete(spark, datasets.panel_path)
+    needs_rows = landing_dir is None and not files.is_complete(spark, datasets.scoring_rows_path)
     if model is None or needs_rows:
         model, rows = training.model_and_test_rows(
             spark, data_dir, folder, model_id, UNIVERSE, Cutoffs()
         )
         if needs_rows:
-            datasets.write_panel(rows)
+            datasets.write_scoring_rows(rows)
     if model is None:
         return local_rows(spark, [], _SCORE_SCHEMA)
 
-    landed = stream_parquet(
-        spark, landing_dir or datasets.panel_path, PANEL_SCHEMA, files_per_batch
-    )
-    if landing_dir is None:
-        landed = landed.where("split = 'test'")
+    source = landing_dir or datasets.scoring_rows_path
+    landed = stream_parquet(spark, source, FEATURE_SCHEMA, files_per_batch)
     key = ["trade_date", "symbol"]
     scored = thin_repeats(model.score(landed).select(*key, "score"), key).dropDuplicates(key)
     path = f"{folder}/streamed_scores"
