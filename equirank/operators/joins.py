@@ -66,10 +66,8 @@ def salted_join(
     each key's matches are counted first. The left rows of a hot key are then spread by a hash of
     `spread_by`, and its right rows are repeated once per salt.
     """
-    salts = F.least(
-        F.ceil(F.col("_left") / matches_per_task * F.col("_right")),
-        F.lit(shuffle_partitions(left.sparkSession)),
-    )
+    n_tasks = shuffle_partitions(left.sparkSession)
+    salts = F.least(F.ceil(F.col("_left") / matches_per_task * F.col("_right")), F.lit(n_tasks))
     hot = lookup_table(
         left.groupBy(*keys)
         .agg(F.count("*").alias("_left"))
@@ -77,6 +75,8 @@ def salted_join(
         .select(*keys, salts.alias("_salts"))
         .where("_salts > 1")
     )
+    if hot.isEmpty():
+        return left.join(right, keys)
     n_salts = F.coalesce("_salts", F.lit(1))
     spread = left.join(hot, keys, "left").select(
         *left.columns, F.pmod(F.xxhash64(*spread_by), n_salts).alias("_salt")
@@ -84,7 +84,12 @@ def salted_join(
     repeated = right.join(hot, keys, "left").select(
         *right.columns, F.explode(F.sequence(F.lit(0), n_salts - 1)).alias("_salt")
     )
-    return spread.join(repeated, [*keys, "_salt"]).drop("_salt")
+    # Without these shuffles, a broadcast or merged partitions could bring the salts back together.
+    salted = [*keys, "_salt"]
+    matches = spread.repartition(n_tasks, *salted).join(
+        repeated.repartition(n_tasks, *salted), salted
+    )
+    return matches.drop("_salt")
 
 
 def by_group_size(

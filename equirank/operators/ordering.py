@@ -54,6 +54,9 @@ def with_position(
             F.sum("_count").over(whole_group).alias("_size"),
         )
     )
+    if not keys:
+        # A single group has one piece per partition, so this stays small for any number of rows.
+        shifts = F.broadcast(shifts)
     added = [(F.col("_row") + F.col("_shift")).alias(position)]
     if size is not None:
         added.append(F.col("_size").alias(size))

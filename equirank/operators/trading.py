@@ -22,6 +22,7 @@ def signals(checks: DataFrame, threshold: float = BUY_THRESHOLD) -> DataFrame:
     """
     price = F.col("stock_price")
     signal = F.when(price <= threshold, "buy").when(price > threshold, "sell")
+    # The id settles the symbol, but with text among the keys Spark can merge repeats by hashing.
     return (
         checks.withColumn("stock_price", finite(price))
         .dropDuplicates(["check_id", "symbol"])

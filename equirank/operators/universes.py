@@ -18,7 +18,8 @@ from equirank.settings import TICKER_LIMIT, Cutoffs
 def listed_tickers(lines: DataFrame, universes: Sequence[str] | None = None) -> DataFrame:
     """One row per non-empty cell of the ticker files, for all universes or the named ones."""
     if universes is not None:
-        lines = lines.where(F.col("universe").isin(list(universes)))
+        names = [universes] if isinstance(universes, str) else list(universes)
+        lines = lines.where(F.col("universe").isin(names))
     cells = F.posexplode(F.split("line_text", ",")).alias("cell_no", "cell")
     return (
         lines.select("universe", "line_no", cells)

@@ -37,7 +37,7 @@ def stream_score_features(
     """Score prepared rows as they land, in place of a hosted prediction service.
 
     Rows land as Parquet in `landing_dir`, by default the prepared test rows, and each is scored
-    once into `streamed_scores`. The default model is trained if `model_id` is not registered.
+    once into `streamed_scores`. The default model is trained first if it is not registered yet.
     """
     folder = output_folder(spark, output_dir, "stream_score_features")
     datasets = DatasetFolder(spark, f"{folder}/datasets")

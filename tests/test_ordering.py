@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from equirank.operators.joins import by_group_size, keep_symbols, lookup_table, salted_join
 from equirank.operators.ordering import with_position, with_previous
 from equirank.sources.local_rows import local_rows
-from tests.support import assert_same_rows, physical_plan, tuples
+from tests.support import assert_same_rows, physical_plan, session_settings, tuples
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -55,12 +55,14 @@ def test_text_is_numbered_in_code_point_order(spark, names):
     assert numbered == [(name, position) for position, name in enumerate(sorted(names))]
 
 
-def test_salted_join_spreads_a_hot_key_and_loses_nothing(spark, skewed):
+@pytest.mark.parametrize("broadcast_limit", [-1, 10**7])
+def test_salted_join_spreads_a_hot_key_and_loses_nothing(spark, skewed, broadcast_limit):
     others = spark.range(60).selectExpr("IF(id < 20, 'hot', string(id)) AS key", "id AS other")
-    joined = salted_join(skewed, others, ["key"], ["id"], matches_per_task=500)
-    assert_same_rows(joined, skewed.join(others, "key"))
-    tasks = joined.select("key", F.spark_partition_id()).distinct()
-    assert tasks.where("key = 'hot'").count() > 1
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        joined = salted_join(skewed.coalesce(1), others.coalesce(1), ["key"], ["id"], 500)
+        assert_same_rows(joined, skewed.join(others, "key"))
+        tasks = joined.select("key", F.spark_partition_id()).distinct()
+        assert tasks.where("key = 'hot'").count() > 1
 
 
 @pytest.mark.parametrize(("max_bytes", "is_broadcast"), [(10_000, True), (100, False)])

@@ -15,8 +15,8 @@ from equirank.sources.keyed_table import KeyedTable
 from equirank.sources.symbol_store import SymbolStore
 from equirank.streaming import prices, prices_sql, scores, trading
 from equirank.streaming import trading_sql as check_streams_sql
-from tests.odd_tables import NOON
-from tests.support import arrow_table, assert_same_rows, data_files, run_sql, tuples
+from tests.odd_tables import NOON, odd_tables
+from tests.support import arrow_table, assert_same_rows, data_files, run_sql, tuples, write_tables
 
 # Each job, the table that it streams, and the statement of its final result.
 STREAMS = {
@@ -125,5 +125,12 @@ def test_streamed_scores_equal_batch_scores(spark, odd, tmp_path):
     assert_same_rows(streamed, expected)
 
 
+def test_a_model_without_test_rows_gives_no_streamed_scores(spark, tmp_path):
+    tables = odd_tables()
+    early = [bar for bar in tables["prices"] if bar[1].year < 2019]
+    data_dir = write_tables(tmp_path, **tables | {"prices": early})
+    assert scores.stream_score_features(spark, data_dir).count() == 0
+
+
 def test_no_model_gives_no_streamed_scores(spark, empty):
     assert scores.stream_score_features(spark, empty).count() == 0
