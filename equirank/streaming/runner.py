@@ -1,5 +1,6 @@
 """What the streaming jobs share."""
 
+import threading
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -8,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STARTING = threading.Lock()
 
 
 def thin_repeats(stream: DataFrame, keys: list[str]) -> DataFrame:
@@ -30,13 +32,15 @@ def run_until_caught_up(spark: SparkSession, writer: DataStreamWriter, folder: s
     State has no expiry, so it is kept off the heap in RocksDB unless the session says otherwise.
     """
     writer = writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True)
-    chosen = spark.conf.get(_STATE_STORE, None)
-    spark.conf.set(_STATE_STORE, chosen or _ROCKSDB)
-    try:
-        query = writer.start()
-    finally:
-        if chosen is None:
-            spark.conf.unset(_STATE_STORE)
+    # A query copies the session's settings when it starts, so they can be put back right after.
+    with _STARTING:
+        chosen = spark.conf.get(_STATE_STORE, None)
+        spark.conf.set(_STATE_STORE, chosen or _ROCKSDB)
+        try:
+            query = writer.start()
+        finally:
+            if chosen is None:
+                spark.conf.unset(_STATE_STORE)
     query.awaitTermination()
 
 

@@ -18,6 +18,12 @@ from pyspark.sql.types import StructType
 
 from equirank.sources.tables import SCHEMAS
 
+# Settings that give small inputs the plans of large ones: several partitions, and shuffle joins.
+AS_IF_LARGE = {
+    "spark.sql.adaptive.coalescePartitions.enabled": False,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+}
+
 
 def sample_dir(scale: str) -> str:
     """The folder of the sample tables at one scale, such as sf0.01."""
