@@ -5,12 +5,11 @@ size `k`. `keys` are the columns that tell runs apart: none, a model, a model an
 """
 
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from equirank.operators.joins import by_group_size, lookup_table
+from equirank.operators.joins import by_group_size
 from equirank.operators.ordering import with_position
 from equirank.operators.scores import MODEL_DAY
 from equirank.session import heavy_partitions, shuffle_partitions
@@ -102,35 +101,6 @@ def pick_leg_sizes(panel: DataFrame, keys: Sequence[str], sizes: Sequence[int])
     return _with_leg_flags(resized).where("is_long OR is_short").withColumn("leg_size", F.col("k"))
 
 
-def random_runs(panel: DataFrame, keys: Sequence[str], seed: int) -> DataFrame:
-    """Repeat each row `n_runs` times, numbered by `simulation`, with a random score.
-
-    The score is a hash of the row's keys, so it survives retries and any change of partitioning.
-    """
-    runs = spread_days(panel.where("n_runs >= 1"), keys).withColumn(
-        "simulation", F.explode(F.sequence(F.lit(1), "n_runs"))
-    )
-    draw = F.xxhash64(F.lit(seed), *keys, "simulation", "trade_date", "symbol")
-    return runs.withColumn("score", draw).drop("n_runs")
-
-
-def lagged_score_runs(rows: DataFrame, names: Sequence[str], start: date) -> DataFrame:
-    """A panel with one `run` for each named column as the score, from `start` on.
-
-    Runs count from 0 through the names, and then through them again with the previous bar's value.
-    """
-    history = Window.partitionBy("symbol").orderBy("trade_date")
-    today = F.array(*names)
-    scores = F.concat(today, F.coalesce(F.lag(today).over(history), F.array()))
-    recent = rows.withColumn("scores", scores).where(F.col("trade_date") >= start)
-    return (
-        spread_days(recent.select("trade_date", "symbol", "log_return", "scores"))
-        .withColumn("run", F.explode(F.lit(list(range(2 * len(names))))))
-        .withColumn("score", F.round(F.get("scores", "run"), SCORE_DECIMALS))
-        .drop("scores")
-    )
-
-
 def leg_returns(
     picks: DataFrame, keys: Sequence[str] = (), extra: Sequence[Column] = ()
 ) -> DataFrame:
@@ -158,61 +128,3 @@ def leg_symbols() -> list[Column]:
         ).alias(f"{leg}_symbols")
         for leg in ("long", "short")
     ]
-
-
-def with_turnover(picks: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The leg returns with `turnover`: the summed change of all weights since the last date."""
-    side = F.col("is_long").cast("int") - F.col("is_short").cast("int")
-    holding = F.when(side != 0, F.struct("symbol", side / F.least("k", "n_symbols")))
-    days = leg_returns(picks, keys, [F.map_from_entries(F.collect_list(holding)).alias("weights")])
-    before = F.lag("weights").over(Window.partitionBy(*keys).orderBy("trade_date"))
-    changes = F.map_zip_with(
-        "weights",
-        F.coalesce("before", F.create_map().cast("map<string, double>")),
-        lambda _, new, old: F.abs(F.zeroifnull(new) - F.zeroifnull(old)),
-    )
-    turnover = F.aggregate(F.map_values(changes), F.lit(0.0), lambda total, step: total + step)
-    return (
-        days.withColumn("before", before).withColumn("turnover", turnover).drop("weights", "before")
-    )
-
-
-def symbol_attribution(picks: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per symbol, the days it spent in each leg and its part of that leg's summed returns."""
-    day = Window.partitionBy(*keys, "trade_date")
-    shares = {}
-    for leg in ("long", "short"):
-        earned = F.when(F.col(f"is_{leg}"), F.col("log_return"))
-        shares[f"{leg}_contribution"] = F.try_divide(earned, F.count(earned).over(day))
-    return (
-        picks.withColumns(shares)
-        .groupBy(*keys, "symbol")
-        .agg(
-            F.count_if("is_long").alias("n_long"),
-            F.count_if("is_short").alias("n_short"),
-            *[F.sum(F.zeroifnull(name)).alias(name) for name in shares],
-        )
-    )
-
-
-def score_ranges(panel: DataFrame) -> DataFrame:
-    """The `low` and `high` score of every model and date on which the scores differ."""
-    return lookup_table(
-        panel.groupBy("universe", *MODEL_DAY)
-        .agg(F.min("score").alias("low"), F.max("score").alias("high"))
-        .where("high > low")
-    )
-
-
-def consensus_panel(panel: DataFrame, ranges: DataFrame) -> DataFrame:
-    """Per universe, date and symbol, the mean over its models of the min-max scaled score."""
-    scaled = F.expr("try_divide(score - low, high - low)")
-    return (
-        panel.where("score IS NOT NULL")
-        .join(ranges.drop("universe"), MODEL_DAY)
-        .groupBy("universe", "trade_date", "symbol")
-        .agg(
-            F.round(F.avg(scaled), SCORE_DECIMALS).alias("score"),
-            F.first("log_return").alias("log_return"),
-        )
-    )

@@ -2,13 +2,18 @@
 
 import logging
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from equirank.columns import CURVES, RELATIVE_CHANGES
-from equirank.operators import equity, features, portfolios, scores
+from equirank.operators import ensembles, equity, features, portfolios, scores
+from equirank.operators.backtesting import (
+    backtest,
+    backtest_period,
+    lagged_score_runs,
+    random_backtest,
+)
 from equirank.operators.buffering import buffered_holdings
 from equirank.operators.portfolios import SCORE_DECIMALS
 from equirank.plans import inputs
@@ -52,21 +57,6 @@ MODEL = ["model_id"]
 _log = logging.getLogger(__name__)
 
 
-def backtest(panel: DataFrame, keys: Sequence[str] = (), keep: Sequence[str] = ()) -> DataFrame:
-    """Hold each date's top and bottom `k` and compound the returns into the three curves.
-
-    `keep` names columns of the daily legs to return too, such as `longs` or `long_symbols`.
-    """
-    extra = portfolios.leg_symbols() if "long_symbols" in keep or "short_symbols" in keep else []
-    legs = portfolios.leg_returns(portfolios.pick_legs(panel, keys), keys, extra)
-    return equity.equity_curves(legs, keys, keep)
-
-
-def backtest_period(scored: DataFrame, start: date, leg_size: int) -> DataFrame:
-    """The rows from `start` on, as a panel whose legs hold `leg_size` symbols."""
-    return scored.where(F.col("trade_date") >= start).withColumn("k", F.lit(leg_size))
-
-
 def write_real_results(curves: DataFrame, folder: str, keys: Sequence[str] = ()) -> DataFrame:
     """Write `real_equity` and `real_metrics` as headed CSV, and return the computed curves."""
     curves = checkpoint(curves)
@@ -83,13 +73,6 @@ def write_random_results(curves: DataFrame, folder: str, keys: Sequence[str] = (
     return curves
 
 
-def random_backtest(
-    panel: DataFrame, keys: Sequence[str], seed: int, keep: Sequence[str] = ()
-) -> DataFrame:
-    """The curves of `n_runs` portfolios picked at random from the panel's own symbols."""
-    return backtest(portfolios.random_runs(panel, keys, seed), [*keys, "simulation"], keep)
-
-
 def align_score_files(
     spark: SparkSession, data_dir: str, validation_end: DateLike = VALIDATION_END
 ) -> DataFrame:
@@ -229,7 +212,7 @@ def feature_backtest_sweep(
     """Backtest each relative change as a score, same day and, free of look-ahead, a bar later."""
     k = F.lit(at_least(leg_size, 1, "leg_size"))
     rows = features.volume_features(inputs.traded_values(spark, data_dir))
-    panel = portfolios.lagged_score_runs(rows, RELATIVE_CHANGES, as_date(start, "start"))
+    panel = lagged_score_runs(rows, RELATIVE_CHANGES, as_date(start, "start"))
     run, n_features = F.col("run"), len(RELATIVE_CHANGES)
     return equity.curve_metrics(backtest(panel.withColumn("k", k), ["run"]), ["run"]).select(
         F.lit(RELATIVE_CHANGES)[run % n_features].alias("feature"),
@@ -255,10 +238,10 @@ def ensemble_backtest(spark: SparkSession, data_dir: str, leg_size: int = LEG_SI
     k = F.lit(at_least(leg_size, 1, "leg_size"))
     panel = inputs.model_panel(spark, data_dir, carry=["universe"])
     panel = checkpoint(panel.where("universe IS NOT NULL").drop("k"))
-    ranges = portfolios.score_ranges(panel)
+    ranges = ensembles.score_ranges(panel)
     day = ["universe", "trade_date"]
     return (
-        backtest(portfolios.consensus_panel(panel, ranges).withColumn("k", k), ["universe"])
+        backtest(ensembles.consensus_panel(panel, ranges).withColumn("k", k), ["universe"])
         .join(ranges.groupBy(*day).agg(F.count("*").alias("n_models")), day)
         .select(*day, "n_models", *CURVES)
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from equirank.operators import audits, equity, monitoring, portfolios, score_quality
+from equirank.operators import audits, equity, holdings, monitoring, score_quality
 from equirank.operators.ordering import with_position
 from equirank.operators.significance import chance_of_random_match
 from equirank.operators.universes import universe_members
@@ -62,7 +62,7 @@ def prediction_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def turnover_and_costs(spark: SparkSession, data_dir: str, cost: float = 0.001) -> DataFrame:
     """Measure how much daily re-picking trades, and the equity left at a `cost` per unit."""
-    days = portfolios.with_turnover(model_picks(spark, data_dir), MODEL)
+    days = holdings.with_turnover(model_picks(spark, data_dir), MODEL)
     net_return = (F.col("long_short") - cost * F.col("turnover")).alias("net_return")
     net = days.select(*MODEL, "trade_date", "turnover", net_return)
     return net.withColumn("net_equity", equity.compound("net_return", MODEL))
@@ -82,7 +82,7 @@ def periodic_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def symbol_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Break each model's long and short results down by the symbols that earned them."""
-    return portfolios.symbol_attribution(model_picks(spark, data_dir), MODEL)
+    return holdings.symbol_attribution(model_picks(spark, data_dir), MODEL)
 
 
 def model_vs_random(

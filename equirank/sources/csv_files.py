@@ -36,12 +36,13 @@ def in_file_order(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     return rows.repartitionByRange(n_files, *order).sortWithinPartitions(*order)
 
 
-def read_csv(spark: SparkSession, folder: str, schema: str, header: bool = True) -> DataFrame:
-    """Read what `write_csv` wrote. A wrong header or a malformed line fails the job."""
+def read_csv(
+    spark: SparkSession, folders: str | list[str], schema: str, header: bool = True
+) -> DataFrame:
+    """Read all CSV under the folders. A wrong header or a malformed line fails the job."""
     declared = StructType.fromDDL(schema)
     texts = [field.name for field in declared if isinstance(field.dataType, StringType)]
-    rows = spark.read.options(**_DIALECT).csv(
-        folder, declared, header=header, multiLine=bool(texts), mode="FAILFAST", enforceSchema=False
-    )
+    reader = spark.read.options(mode="FAILFAST", enforceSchema=False, **_DIALECT).schema(declared)
+    rows = reader.csv(folders, header=header, multiLine=bool(texts), recursiveFileLookup=True)
     # CSV cannot tell empty text from null, and a symbol is never null.
     return rows.fillna("", [name for name in texts if name.lower() == "symbol"])

@@ -10,6 +10,7 @@ from equirank.functions.folder_names import symbol_key
 from equirank.session import heavy_partitions
 from equirank.sources import files
 from equirank.sources.csv_files import csv_writer, read_csv
+from equirank.sources.local_rows import local_rows
 
 
 @dataclass(frozen=True)
@@ -50,14 +51,19 @@ class SymbolStore:
         writer.mode("overwrite").partitionBy("symbol_key").save(self.folder)
 
     def read(self, symbols: list[str] | None = None) -> DataFrame:
-        """All rows, or those of the named symbols, for which no other symbol's file is opened."""
-        declared = StructType.fromDDL(f"{self.schema}, symbol_key string")
-        if self.csv_header:
-            fields = zip([*self.csv_header, "symbol_key"], declared)
-            headed = ", ".join(f"{name} {field.dataType.simpleString()}" for name, field in fields)
-            rows = read_csv(self.spark, self.folder, headed).toDF(*declared.names)
-        else:
-            rows = self.spark.read.schema(declared).parquet(self.folder)
-        if symbols is not None:
-            rows = rows.where(F.col("symbol_key").isin([symbol_key(F.lit(s)) for s in symbols]))
-        return rows.drop("symbol_key")
+        """All rows, or those of the named symbols, for which no other folder is even listed."""
+        paths = [self.folder] if symbols is None else self._folders_of(symbols)
+        if not paths:
+            return local_rows(self.spark, [], self.schema)
+        declared = StructType.fromDDL(self.schema)
+        if not self.csv_header:
+            return self.spark.read.schema(declared).parquet(*paths, recursiveFileLookup=True)
+        fields = zip(self.csv_header, declared)
+        headed = ", ".join(f"{name} {field.dataType.simpleString()}" for name, field in fields)
+        return read_csv(self.spark, paths, headed).toDF(*declared.names)
+
+    def _folders_of(self, symbols: list[str]) -> list[str]:
+        named = local_rows(self.spark, [(symbol,) for symbol in set(symbols)], "symbol string")
+        keys = named.select(symbol_key(F.col("symbol"))).collect()
+        paths = [f"{self.folder}/symbol_key={key}" for (key,) in keys]
+        return [path for path in paths if files.exists(self.spark, path)]

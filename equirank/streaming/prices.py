@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from equirank.columns import BAR_COLUMNS, BAR_KEY, LABEL, TRAILING_SUMS
 from equirank.operators import features, quotes
-from equirank.operators.joins import lookup_table, without_keys
+from equirank.operators.joins import lookup_table
 from equirank.plans import inputs
 from equirank.plans.ingest import open_price_store
 from equirank.settings import HISTORY_START, TICKER_LIMIT, DateLike, as_date
@@ -18,6 +18,9 @@ from equirank.streaming.runner import for_each_batch
 
 __all__ = ["stream_refresh_prices", "stream_volume_features"]
 
+# A batch with up to this many symbols opens their folders directly; a larger one scans the store.
+_SYMBOLS_LOOKED_UP = 1000
+
 
 def stream_refresh_prices(
     spark: SparkSession,
@@ -41,7 +44,10 @@ def stream_refresh_prices(
         landed = lookup_table(downloads.select("download_id"))
         quote_rows = read_table(spark, data_dir, "quote_rows").join(landed, "download_id", "semi")
         fetched = checkpoint(quotes.fetched_histories(downloads, quote_rows, tickers, first_day))
-        store.replace(quotes.newer_than_stored(fetched, store.read()))
+        supplied = fetched.select("symbol").distinct()
+        few = supplied.count() <= _SYMBOLS_LOOKED_UP
+        stored = store.read([symbol for (symbol,) in supplied.collect()] if few else None)
+        store.replace(quotes.newer_than_stored(fetched, stored))
 
     for_each_batch(stream_table(spark, data_dir, "quote_downloads", files_per_batch), folder, apply)
     return store.read().select(*BAR_COLUMNS, "download_id")
@@ -64,11 +70,11 @@ def stream_volume_features(
     table = KeyedTable(spark, f"{folder}/volume_features", schema, BAR_KEY, F.year("trade_date"))
 
     def apply(prices: DataFrame, _: int) -> None:
-        arrived = features.traded_values(prices)
-        stored = table.read().select(*arrived.columns)
-        new = checkpoint(without_keys(arrived, stored.select(*BAR_KEY)))
-        since = new.groupBy("symbol").agg(F.min("trade_date").alias("since"))
-        histories = stored.unionByName(new).join(since, "symbol")
+        new = checkpoint(features.traded_values(prices))
+        if table.exists():
+            new = checkpoint(new.join(table.read(table.periods_of(new)), BAR_KEY, "left_anti"))
+        since = lookup_table(new.groupBy("symbol").agg(F.min("trade_date").alias("since")))
+        histories = table.read().select(*new.columns).unionByName(new).join(since, "symbol")
         corrected = features.with_trailing_sums(histories).where("trade_date >= since")
         table.upsert(checkpoint(corrected))
 

@@ -8,6 +8,7 @@ import pytest
 
 from equirank.columns import CURVES
 from equirank.operators import equity, portfolios
+from equirank.operators.backtesting import backtest
 from equirank.operators.score_quality import quintile_returns, rank_correlation
 from equirank.plans import backtests, inputs
 from equirank.plans.backtests_sql import SCORED_PANEL
@@ -39,7 +40,7 @@ def metrics_of(curves) -> dict[str, tuple]:
 
 
 def test_worked_example(spark):
-    curves = backtests.backtest(
+    curves = backtest(
         panel_of(
             spark,
             1,
@@ -79,14 +80,14 @@ def test_places_count_the_rows_that_salts_dropped(spark):
 
 
 def test_compounding_resumes_after_a_date_without_returns(spark):
-    curves = backtests.backtest(panel_of(spark, 1, [(1, 0.02)], [(1, None)], [(1, 0.02)]))
+    curves = backtest(panel_of(spark, 1, [(1, 0.02)], [(1, None)], [(1, 0.02)]))
     levels = [row.long_only for row in curves.orderBy("trade_date").collect()]
     assert levels == pytest.approx([1.020201, None, 1.040811])
     assert [values[2] for values in metrics_of(curves).values()] == [1, 0, None]
 
 
 def test_a_missing_last_level_leaves_no_final_equity(spark):
-    curves = backtests.backtest(panel_of(spark, 1, [(1, 0.02)], [(1, None)]))
+    curves = backtest(panel_of(spark, 1, [(1, 0.02)], [(1, None)]))
     assert set(metrics_of(curves).values()) == {(None, None, None)}
 
 
