@@ -71,6 +71,12 @@ def test_a_restart_keeps_finished_models_and_trains_the_rest(spark, odd, tmp_pat
     some = write_tables(tmp_path / "some", **tables | {"model_runs": tables["model_runs"][:3]})
     assert requests.train_requested_models(spark, some, tmp_path).count() == 3 * 40
     finished = data_files(tmp_path / "requested_models")
+    # What a killed job leaves behind: the output of a finished task that was never published.
+    abandoned = tmp_path / "requested_models" / "_temporary" / "0" / "task_1_0001_m_000000"
+    models = pq.read_table(tmp_path / "requested_models")
+    abandoned.mkdir(parents=True)
+    pq.write_table(models, abandoned / "part-abandoned.parquet")
+
     resumed = requests.train_requested_models(spark, odd, tmp_path).toArrow()
     assert finished.items() < data_files(tmp_path / "requested_models").items()
     assert_same_rows(requests.train_requested_models(spark, odd), resumed)
