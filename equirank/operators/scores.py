@@ -11,7 +11,7 @@ from equirank.functions.text import strip, to_number
 from equirank.operators.ordering import with_position
 
 MODEL_DAY = ["model_id", "trade_date"]
-PREDICTION_KEY = ["symbol", *MODEL_DAY]
+PREDICTION_KEY = [*MODEL_DAY, "symbol"]
 
 
 def with_row_index(rows: DataFrame) -> DataFrame:
@@ -54,7 +54,7 @@ def current_predictions(predictions: DataFrame) -> DataFrame:
     return (
         predictions.groupBy(*PREDICTION_KEY)
         .agg(current.alias("current"))
-        .select(*MODEL_DAY, "symbol", "current.score", "current.scored_at")
+        .select(*PREDICTION_KEY, "current.score", "current.scored_at")
     )
 
 
