@@ -1,6 +1,7 @@
 """The streaming jobs. Each works off the files that have arrived, then returns its output table.
 
-Call a job again with the same `output_dir` and it resumes from its checkpoint there. No row is
-ever too late and none counts twice, so no job uses a watermark, and the result does not depend
-on the order or batching of arrivals.
+With `poll_seconds` a job keeps looking for new files until its query is stopped, and
+`files_per_batch` limits the size of a micro-batch. Called again with the same `output_dir`, a job
+resumes from its checkpoint there. No row is ever too late and none counts twice, so no job uses a
+watermark, and the result does not depend on the order or batching of arrivals.
 """

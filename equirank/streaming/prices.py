@@ -27,6 +27,7 @@ def stream_refresh_prices(
     data_dir: str,
     output_dir: str | None = None,
     files_per_batch: int | None = None,
+    poll_seconds: int | None = None,
     universes: Sequence[str] | None = None,
     ticker_limit: int = TICKER_LIMIT,
     start: DateLike = HISTORY_START,
@@ -49,7 +50,8 @@ def stream_refresh_prices(
         stored = store.read([symbol for (symbol,) in supplied.collect()] if few else None)
         store.replace(quotes.newer_than_stored(fetched, stored))
 
-    for_each_batch(stream_table(spark, data_dir, "quote_downloads", files_per_batch), folder, apply)
+    arrivals = stream_table(spark, data_dir, "quote_downloads", files_per_batch)
+    for_each_batch(arrivals, apply, folder, poll_seconds)
     return store.read().select(*BAR_COLUMNS, "download_id")
 
 
@@ -58,6 +60,7 @@ def stream_volume_features(
     data_dir: str,
     output_dir: str | None = None,
     files_per_batch: int | None = None,
+    poll_seconds: int | None = None,
 ) -> DataFrame:
     """Maintain each bar's log return and trailing sums in `volume_features` as bars arrive.
 
@@ -78,5 +81,6 @@ def stream_volume_features(
         corrected = features.with_trailing_sums(histories).where("trade_date >= since")
         table.upsert(checkpoint(corrected))
 
-    for_each_batch(stream_table(spark, data_dir, "prices", files_per_batch), folder, apply)
+    arrivals = stream_table(spark, data_dir, "prices", files_per_batch)
+    for_each_batch(arrivals, apply, folder, poll_seconds)
     return table.read().drop("adj_close")

@@ -26,12 +26,19 @@ def thin_repeats(stream: DataFrame, keys: list[str]) -> DataFrame:
     return stream.mapInArrow(thin, stream.schema)
 
 
-def run_until_caught_up(spark: SparkSession, writer: DataStreamWriter, folder: str) -> None:
-    """Process everything that has arrived, keeping progress and state in `folder`/checkpoint.
+def run_stream(
+    spark: SparkSession, writer: DataStreamWriter, folder: str, poll_seconds: int | None
+) -> None:
+    """Process what has arrived and, with `poll_seconds`, whatever arrives until it is stopped.
 
-    State has no expiry, so it is kept off the heap in RocksDB unless the session says otherwise.
+    Progress and state are kept in `folder`/checkpoint. State has no expiry, so it lives off the
+    heap in RocksDB unless the session says otherwise.
     """
-    writer = writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True)
+    writer = writer.option("checkpointLocation", f"{folder}/checkpoint")
+    if poll_seconds is None:
+        writer = writer.trigger(availableNow=True)
+    else:
+        writer = writer.trigger(processingTime=f"{poll_seconds} seconds")
     # A query copies the session's settings when it starts, so they can be put back right after.
     with _STARTING:
         chosen = spark.conf.get(_STATE_STORE, None)
@@ -44,7 +51,12 @@ def run_until_caught_up(spark: SparkSession, writer: DataStreamWriter, folder: s
     query.awaitTermination()
 
 
-def for_each_batch(stream: DataFrame, folder: str, apply: Callable[[DataFrame, int], None]) -> None:
+def for_each_batch(
+    stream: DataFrame,
+    apply: Callable[[DataFrame, int], None],
+    folder: str,
+    poll_seconds: int | None,
+) -> None:
     """Hand each micro-batch's new or updated rows to `apply`, which must tolerate a replay."""
     writer = stream.writeStream.outputMode("update").foreachBatch(apply)
-    run_until_caught_up(stream.sparkSession, writer, folder)
+    run_stream(stream.sparkSession, writer, folder, poll_seconds)

@@ -15,7 +15,7 @@ from equirank.sources.keyed_table import KeyedTable
 from equirank.sources.local_rows import local_rows
 from equirank.sources.tables import SCHEMAS, stream_parquet, stream_table
 from equirank.sources.workspace import checkpoint, output_folder
-from equirank.streaming.runner import for_each_batch, run_until_caught_up, thin_repeats
+from equirank.streaming.runner import for_each_batch, run_stream, thin_repeats
 
 __all__ = ["stream_score_features", "stream_leg_returns"]
 
@@ -31,6 +31,7 @@ def stream_score_features(
     data_dir: str,
     output_dir: str | None = None,
     files_per_batch: int | None = None,
+    poll_seconds: int | None = None,
     model_id: str = training.RETURN_MODEL,
     landing_dir: str | None = None,
 ) -> DataFrame:
@@ -57,7 +58,8 @@ def stream_score_features(
     key = ["trade_date", "symbol"]
     scored = thin_repeats(model.score(landed).select(*key, "score"), key).dropDuplicates(key)
     path = f"{folder}/streamed_scores"
-    run_until_caught_up(spark, scored.writeStream.format("parquet").option("path", path), folder)
+    writer = scored.writeStream.format("parquet").option("path", path)
+    run_stream(spark, writer, folder, poll_seconds)
     return spark.read.schema(_SCORE_SCHEMA).parquet(path)
 
 
@@ -66,6 +68,7 @@ def stream_leg_returns(
     data_dir: str,
     output_dir: str | None = None,
     files_per_batch: int | None = None,
+    poll_seconds: int | None = None,
 ) -> DataFrame:
     """Keep each model's daily leg returns in `leg_returns` current as predictions arrive.
 
@@ -89,5 +92,6 @@ def stream_leg_returns(
         picks = portfolios.pick_legs(scores.scored_panel(merged, settings, returns), MODEL)
         legs.upsert(checkpoint(portfolios.leg_returns(picks, MODEL)))
 
-    for_each_batch(stream_table(spark, data_dir, "predictions", files_per_batch), folder, apply)
+    arrivals = stream_table(spark, data_dir, "predictions", files_per_batch)
+    for_each_batch(arrivals, apply, folder, poll_seconds)
     return legs.read()

@@ -36,6 +36,7 @@ def stream_signal_counts(
     data_dir: str,
     output_dir: str | None = None,
     files_per_batch: int | None = None,
+    poll_seconds: int | None = None,
     threshold: float = BUY_THRESHOLD,
 ) -> DataFrame:
     """Count the buy and sell signals per symbol and hour in `signal_counts`."""
@@ -44,7 +45,7 @@ def stream_signal_counts(
     counts = trading.hourly_signal_counts(trading.signals(checks, threshold))
     keys, day = ["symbol", "hour_start"], utc_date("hour_start")
     table = KeyedTable(spark, f"{folder}/signal_counts", counts.schema.toDDL(), keys, day)
-    for_each_batch(counts, folder, lambda updated, _: table.upsert(checkpoint(updated)))
+    for_each_batch(counts, lambda rows, _: table.upsert(checkpoint(rows)), folder, poll_seconds)
     return table.read()
 
 
@@ -53,6 +54,7 @@ def stream_daily_bars(
     data_dir: str,
     output_dir: str | None = None,
     files_per_batch: int | None = None,
+    poll_seconds: int | None = None,
 ) -> DataFrame:
     """Roll price checks up into provisional `daily_bars`, ahead of the nightly download."""
     folder = output_folder(spark, output_dir, "stream_daily_bars")
@@ -60,7 +62,7 @@ def stream_daily_bars(
     bars = trading.provisional_bars(trading.signals(checks))
     day = F.col("trade_date")
     table = KeyedTable(spark, f"{folder}/daily_bars", bars.schema.toDDL(), BAR_KEY, day)
-    for_each_batch(bars, folder, lambda updated, _: table.upsert(checkpoint(updated)))
+    for_each_batch(bars, lambda rows, _: table.upsert(checkpoint(rows)), folder, poll_seconds)
     return table.read()
 
 
@@ -69,6 +71,7 @@ def stream_signal_changes(
     data_dir: str,
     output_dir: str | None = None,
     files_per_batch: int | None = None,
+    poll_seconds: int | None = None,
     threshold: float = BUY_THRESHOLD,
 ) -> DataFrame:
     """Keep in `signal_changes` each moment at which a symbol turns from buy to sell or back.
@@ -89,7 +92,8 @@ def stream_signal_changes(
         found = trading.signal_changes(affected.unionByName(just_before))
         changes.upsert(checkpoint(found), withdrawn=affected)
 
-    for_each_batch(stream_table(spark, data_dir, "price_checks", files_per_batch), folder, apply)
+    arrivals = stream_table(spark, data_dir, "price_checks", files_per_batch)
+    for_each_batch(arrivals, apply, folder, poll_seconds)
     return changes.read()
 
 
@@ -123,6 +127,7 @@ def stream_trade_ledger(
     data_dir: str,
     output_dir: str | None = None,
     files_per_batch: int | None = None,
+    poll_seconds: int | None = None,
 ) -> DataFrame:
     """Record trades in `ledger` as they arrive, one row per trade whatever is retried.
 
@@ -134,5 +139,6 @@ def stream_trade_ledger(
     def apply(records: DataFrame, batch_id: int) -> None:
         apply_records(ledger, records, f"{folder}/quarantine/batch={batch_id}")
 
-    for_each_batch(stream_table(spark, data_dir, "trade_records", files_per_batch), folder, apply)
+    arrivals = stream_table(spark, data_dir, "trade_records", files_per_batch)
+    for_each_batch(arrivals, apply, folder, poll_seconds)
     return ledger.read()

@@ -1,5 +1,7 @@
 """The streams end up with the batch result, whatever the order, batching and restarts."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 from pathlib import Path
 
@@ -43,7 +45,9 @@ class Feed:
                 (folder / path.name).write_bytes(path.read_bytes())
 
     def deliver(self, rows: pa.Table) -> None:
-        pq.write_table(rows, self.landing / f"{len(list(self.landing.iterdir()))}.parquet")
+        draft = self.landing / "_draft"
+        pq.write_table(rows, draft)
+        draft.rename(self.landing / f"{len(list(self.landing.iterdir()))}.parquet")
 
     def shuffled_parts(self, n_parts: int) -> list[pa.Table]:
         order = np.random.default_rng(2).permutation(len(self.rows))
@@ -86,6 +90,22 @@ def test_shuffled_batches_a_stop_and_a_redelivery(spark, odd, tmp_path, monkeypa
         assert sorted(rejected) == list(range(90, len(feed.rows)))
 
 
+def test_a_polling_stream_takes_new_files_until_it_is_stopped(spark, odd, tmp_path):
+    feed = Feed(odd, tmp_path / "data", "price_checks")
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(trading.stream_daily_bars, spark, feed.data_dir, poll_seconds=1)
+        while not spark.streams.active and not running.done():
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            for part in feed.shuffled_parts(2):
+                feed.deliver(part)
+                query.processAllAvailable()
+        finally:
+            query.stop()
+    assert_same_rows(running.result(), run_sql(odd, check_streams_sql.DAILY_BARS))
+
+
 def test_an_older_download_rewrites_nothing(spark, odd, tmp_path):
     feed, output = Feed(odd, tmp_path / "data", "quote_downloads"), tmp_path / "output"
     feed.deliver(feed.rows.slice(0, 1))
