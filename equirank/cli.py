@@ -46,6 +46,7 @@ JOBS = {name: getattr(module, name) for module in _JOB_MODULES for name in modul
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the named job, and preview its result or store it as Parquet."""
     options = vars(_parser().parse_args(arguments))
     job, result_dir = JOBS[options.pop("job")], options.pop("result_dir")
     result = job(build_session(options.pop("cores")), **options)

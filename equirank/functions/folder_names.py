@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 
 def symbol_key(symbol: Column) -> Column:
+    """The folder name of a symbol, whose plain spelling is upper case."""
     return _folder_name(symbol, plain=r"\A[A-Z0-9]{1,24}([.-][A-Z0-9]{1,8})?\z")
 
 
 def universe_key(universe: Column) -> Column:
+    """The folder name of a universe, whose plain spelling is lower case."""
     return _folder_name(universe, plain=r"\A[a-z0-9_-]{1,64}\z")
 
 

@@ -41,6 +41,7 @@ class Moments:
 
     @property
     def n_rows(self) -> int:
+        """The number of rows, if they were summed without weights."""
         return int(self.products[0, 0])
 
     @property

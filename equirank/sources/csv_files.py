@@ -27,6 +27,7 @@ def csv_writer(rows: DataFrame, header: bool = True) -> DataFrameWriter:
 
 
 def write_csv(rows: DataFrame, folder: str, header: bool = True) -> None:
+    """Replace all earlier output in `folder` by these rows."""
     csv_writer(rows, header).save(folder)
 
 

@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from equirank.columns import BAR_COLUMNS, BAR_KEY, LABEL, TRAILING_SUMS
+from equirank.columns import BAR_COLUMNS, BAR_KEY, HORIZONS, LABEL, TRAILING_SUMS
 from equirank.operators import features, quotes
 from equirank.operators.joins import lookup_table
 from equirank.plans import inputs
@@ -21,6 +21,9 @@ __all__ = ["stream_refresh_prices", "stream_volume_features"]
 # A batch with up to this many symbols opens their folders directly; a larger one scans the store.
 _SYMBOLS_LOOKED_UP = 1000
 
+# This many years hold the longest horizon of a symbol that trades on most days.
+_RECENT_YEARS = 4
+
 
 def stream_refresh_prices(
     spark: SparkSession,
@@ -69,18 +72,42 @@ def stream_volume_features(
     """
     folder = output_folder(spark, output_dir, "stream_volume_features")
     numbers = ", ".join(f"{name} double" for name in ["adj_close", LABEL, "cv", *TRAILING_SUMS])
-    schema = f"symbol string, trade_date date, {numbers}"
+    schema = f"symbol string, trade_date date, bar_no int, {numbers}"
     table = KeyedTable(spark, f"{folder}/volume_features", schema, BAR_KEY, F.year("trade_date"))
+    symbol = Window.partitionBy("symbol")
+    bars_unread = F.coalesce(F.min("bar_no").over(symbol), F.lit(1)) - 1
+    bar_no = bars_unread + F.row_number().over(symbol.orderBy("trade_date"))
 
     def apply(prices: DataFrame, _: int) -> None:
         new = checkpoint(features.traded_values(prices))
         if table.exists():
             new = checkpoint(new.join(table.read(table.periods_of(new)), BAR_KEY, "left_anti"))
         since = lookup_table(new.groupBy("symbol").agg(F.min("trade_date").alias("since")))
-        histories = table.read().select(*new.columns).unionByName(new).join(since, "symbol")
-        corrected = features.with_trailing_sums(histories).where("trade_date >= since")
-        table.upsert(checkpoint(corrected))
+        stored = _bars_in_reach(table, since).select(*new.columns, "bar_no")
+        bars = stored.unionByName(new, allowMissingColumns=True).join(since, "symbol")
+        summed = features.with_trailing_sums(bars).withColumn("bar_no", bar_no)
+        table.upsert(checkpoint(summed.where("trade_date >= since")))
 
     arrivals = stream_table(spark, data_dir, "prices", files_per_batch)
     for_each_batch(arrivals, apply, folder, poll_seconds)
-    return table.read().drop("adj_close")
+    return table.read().drop("bar_no", "adj_close")
+
+
+def _bars_in_reach(table: KeyedTable, since: DataFrame) -> DataFrame:
+    """Stored bars that include all that the sums of each symbol's bars `since` a date can span.
+
+    The last few years are enough for a symbol that has a full horizon or its first bar there.
+    Older years are read only for the other symbols.
+    """
+    years = table.periods()
+    first_year = since.agg(F.min(F.year("since"))).first()[0] if years else None
+    old_years = [year for year in years if int(year) < (first_year or 0) - _RECENT_YEARS]
+    recent = table.read(set(years) - set(old_years))
+    if not old_years:
+        return recent
+    enough = F.expr(f"count_if(trade_date < since) >= {max(HORIZONS)} OR min(bar_no) = 1")
+    covered = recent.join(since, "symbol").groupBy("symbol").agg(enough.alias("enough"))
+    sparse = lookup_table(since.join(covered.where("enough"), "symbol", "left_anti"))
+    if sparse.isEmpty():
+        return recent
+    return recent.unionByName(table.read(old_years).join(sparse, "symbol", "left_semi"))

@@ -1,6 +1,7 @@
 """The streams end up with the batch result, whatever the order, batching and restarts."""
 
 import time
+from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 from pathlib import Path
@@ -118,6 +119,34 @@ def test_an_older_download_rewrites_nothing(spark, odd, tmp_path):
     assert dict(supplied.collect()) == {"007": 1, "NEW": 1, "BRK/B": 2, "ÅR": 2}
 
 
+def test_sums_reach_into_old_years_only_where_they_must(spark, odd, tmp_path, monkeypatch):
+    feed, output = Feed(odd, tmp_path / "data", "prices"), tmp_path / "output"
+    read, years_read = KeyedTable.read, set()
+
+    def recording_read(table, periods=None):
+        years_read.update(periods or [])
+        return read(table, periods)
+
+    def deliver(**days_ago: Iterable[int]) -> None:
+        bars = [
+            (symbol, NOON.date() - timedelta(days), *[1.0 + days % 17] * 6)
+            for symbol, offsets in days_ago.items()
+            for days in offsets
+        ]
+        feed.deliver(arrow_table("prices", bars))
+        years_read.clear()
+        result = prices.stream_volume_features(spark, feed.data_dir, output)
+        assert_same_rows(result, run_sql(feed.data_dir, prices_sql.VOLUME_FEATURES))
+
+    monkeypatch.setattr(KeyedTable, "read", recording_read)
+    deliver(DAILY=range(3, 2500), YOUNG=range(3, 9), RARE=range(3, 2500, 40), GONE=[2400, 2300])
+    deliver(DAILY=[2], YOUNG=[2, 30])
+    assert min(years_read) == "2015"
+    deliver(RARE=[2], GONE=[2], NEW=[2])
+    deliver(RARE=[1], GONE=[1], NEW=[1])
+    assert min(years_read) == "2012"
+
+
 def test_changes_reach_back_past_quiet_days_and_can_be_withdrawn(spark, odd, tmp_path):
     feed, output = Feed(odd, tmp_path / "data", "price_checks"), tmp_path / "output"
 
