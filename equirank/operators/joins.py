@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from equirank.session import shuffle_partitions
 from equirank.sources.workspace import checkpoint
 
-# This holds three centuries of daily ranges for the 39 features, or 800,000 symbols.
+# This holds three centuries of trading days' ranges for the 39 features, or 800,000 symbols.
 BROADCAST_BYTES = 64_000_000
 MATCHES_PER_TASK = 5_000_000
 
@@ -31,7 +31,7 @@ def lookup_table(summary: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFr
     A larger one is joined by shuffle, where adaptive execution splits the hot keys.
     """
     stored = checkpoint(summary)
-    return F.broadcast(stored) if _measured_bytes(stored) <= max_bytes else stored
+    return F.broadcast(stored) if _measured_bytes(stored) <= max_bytes else stored.hint("merge")
 
 
 def keep_symbols(bars: DataFrame, wanted: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
@@ -43,7 +43,7 @@ def keep_symbols(bars: DataFrame, wanted: DataFrame, max_bytes: int = BROADCAST_
     symbols = checkpoint(wanted.select("symbol").distinct())
     if _measured_bytes(symbols) <= max_bytes:
         return bars.join(F.broadcast(symbols), "symbol", "left_semi")
-    return bars.join(symbols, "symbol")
+    return bars.join(symbols.hint("merge"), "symbol")
 
 
 def without_keys(rows: DataFrame, unwanted: DataFrame) -> DataFrame:

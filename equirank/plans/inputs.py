@@ -6,15 +6,30 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from equirank.columns import SPLITS
+from equirank.columns import BAR_COLUMNS, SPLITS
 from equirank.operators import datasets, features, scores, universes
 from equirank.operators.bars import realised_returns
 from equirank.operators.requests import backtest_settings
 from equirank.settings import Cutoffs, at_least
-from equirank.sources.tables import read_table
+from equirank.sources.symbol_store import SymbolStore
+from equirank.sources.tables import BAR_SCHEMA, read_table
 from equirank.sources.workspace import checkpoint
 
 
+def price_store(spark: SparkSession, folder: str) -> SymbolStore:
+    """The store that refreshes maintain under `folder`. Each bar names its download, if any."""
+    schema = f"{BAR_SCHEMA}, fetched_at timestamp, download_id bigint"
+    return SymbolStore(spark, f"{folder}/prices", schema)
+
+
+def current_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The `prices` table, or the store that follows it once the data folder has been refreshed."""
+    store = price_store(spark, data_dir)
+    if store.is_seeded():
+        return store.read().select(*BAR_COLUMNS)
+    return read_table(spark, data_dir, "prices")
+
+
 def ingested_tickers(
     spark: SparkSession, data_dir: str, names: Sequence[str] | None, ticker_limit: int
 ) -> DataFrame:
@@ -26,7 +41,7 @@ def ingested_tickers(
 
 def traded_values(spark: SparkSession, data_dir: str, universe: str | None = None) -> DataFrame:
     """The bars that features are made from, for one universe or for all stored symbols."""
-    values = features.traded_values(read_table(spark, data_dir, "prices"))
+    values = features.traded_values(current_prices(spark, data_dir))
     if universe is None:
         return values
     lines = read_table(spark, data_dir, "universe_lines")
@@ -54,14 +69,14 @@ def prepared_rows(
 
 def market_rows(spark: SparkSession, data_dir: str, start: date) -> DataFrame:
     """The indexed returns of all stored symbols from `start` on."""
-    return scores.market_data(realised_returns(read_table(spark, data_dir, "prices"), F.lit(start)))
+    return scores.market_data(realised_returns(current_prices(spark, data_dir), F.lit(start)))
 
 
 def backtest_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The requests' backtest settings, and all returns from the earliest start on."""
     settings = backtest_settings(read_table(spark, data_dir, "model_runs"))
     earliest = settings.agg(F.min("start")).scalar()
-    return settings, realised_returns(read_table(spark, data_dir, "prices"), earliest)
+    return settings, realised_returns(current_prices(spark, data_dir), earliest)
 
 
 def model_panel(spark: SparkSession, data_dir: str, carry: Sequence[str] = ()) -> DataFrame:

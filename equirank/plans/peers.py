@@ -7,8 +7,8 @@ from equirank.operators.bars import daily_returns
 from equirank.operators.nearest_peers import nearest_peers
 from equirank.operators.peer_groups import linked_groups
 from equirank.operators.similarity import return_profiles
+from equirank.plans import inputs
 from equirank.settings import VALIDATION_END, DateLike, as_date, at_least
-from equirank.sources.tables import read_table
 from equirank.sources.workspace import checkpoint
 
 __all__ = ["approx_return_peers", "peer_groups"]
@@ -18,7 +18,7 @@ MIN_RETURNS = 22
 
 
 def _profiles(spark: SparkSession, data_dir: str, start: DateLike) -> DataFrame:
-    returns = daily_returns(read_table(spark, data_dir, "prices"))
+    returns = daily_returns(inputs.current_prices(spark, data_dir))
     recent = returns.where(F.col("trade_date") >= as_date(start, "start"))
     return checkpoint(return_profiles(recent, MIN_RETURNS))
 

@@ -102,7 +102,7 @@ def prediction_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, "predictions"),
         read_table(spark, data_dir, "model_runs"),
         universe_members(read_table(spark, data_dir, "universe_lines")),
-        read_table(spark, data_dir, "prices"),
+        inputs.current_prices(spark, data_dir),
     )
 
 

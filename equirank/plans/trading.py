@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from equirank.columns import TRADE_COLUMNS
 from equirank.functions.times import utc_date
 from equirank.operators import trading
+from equirank.plans import inputs
 from equirank.settings import BUY_THRESHOLD
 from equirank.sources.keyed_table import KeyedTable
 from equirank.sources.parquet_files import write_parquet
@@ -73,7 +74,7 @@ def _merged_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ledger_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the ledger into each symbol's running position and cash, valued at the last close."""
-    prices = read_table(spark, data_dir, "prices")
+    prices = inputs.current_prices(spark, data_dir)
     return trading.daily_positions(_merged_ledger(spark, data_dir), prices)
 
 

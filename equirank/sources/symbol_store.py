@@ -22,12 +22,14 @@ class SymbolStore:
     schema: str
     csv_header: list[str] | None = None
 
+    def is_seeded(self) -> bool:
+        """Whether a call of `seed` has run to its end."""
+        return files.exists(self.spark, f"{self.folder}/_SEEDED")
+
     def seed(self, rows: DataFrame) -> None:
-        """Write the first content of the store, unless an earlier run has finished doing so."""
-        marker = f"{self.folder}/_SEEDED"
-        if not files.exists(self.spark, marker):
-            self.replace(rows)
-            files.write_text(self.spark, marker, "")
+        """Write the first content of the store."""
+        self.replace(rows)
+        files.write_text(self.spark, f"{self.folder}/_SEEDED", "")
 
     def replace(self, rows: DataFrame, by_symbol_already: bool = False) -> None:
         """Exchange the history of each symbol in `rows` and leave all other files untouched.

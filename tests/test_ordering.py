@@ -66,9 +66,11 @@ def test_salted_join_spreads_a_hot_key_and_loses_nothing(spark, skewed, broadcas
 
 
 @pytest.mark.parametrize(("max_bytes", "is_broadcast"), [(10_000, True), (100, False)])
-def test_a_lookup_table_is_broadcast_only_when_small(skewed, max_bytes, is_broadcast):
+def test_a_lookup_table_is_broadcast_only_when_small(spark, skewed, max_bytes, is_broadcast):
     joined = skewed.join(lookup_table(skewed.groupBy("key").count(), max_bytes), "key")
-    assert ("BroadcastHashJoin" in physical_plan(joined)) == is_broadcast
+    contrary = {"spark.sql.autoBroadcastJoinThreshold": -1 if is_broadcast else 10**9}
+    with session_settings(spark, contrary):
+        assert ("BroadcastHashJoin" in physical_plan(joined)) == is_broadcast
 
 
 @pytest.mark.parametrize("max_bytes", [10_000, 100])
