@@ -16,8 +16,6 @@ def spark():
     settings = {
         "spark.log.level": "ERROR",
         "spark.driver.memory": "4g",
-        # On tiny tables the JVM's optimising compiler costs more time than it saves.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     session = build_session(4, settings)
