@@ -10,10 +10,17 @@ from pyspark.sql import functions as F
 
 from equirank.llm.bpe import encode_texts
 from equirank.llm.bpe_vocabulary import Vocabulary, load_vocabulary
+from equirank.llm.chat import rotate_perspectives
 from equirank.llm.decontamination import find_benchmark_passages
 from equirank.llm.language import fit_language_model, identify_languages
+from equirank.llm.licenses import scan_licenses
 from equirank.llm.near_duplicates import near_duplicate_classes
+from equirank.llm.pii import find_personal_data, fit_tagger_on_corpus
+from equirank.llm.sharding import assign_shards
+from equirank.llm.top_k import quantized, top_inner_products
+from equirank.llm.warc import read_archive, write_archive
 from equirank.sources.tables import table_path
+from equirank.sources.workspace import checkpoint, output_folder
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
@@ -33,6 +40,17 @@ def _list_digest(values: Column) -> Column:
     return F.sha2(F.array_join(values.cast("array<string>"), ","), 256)
 
 
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the licences that every document states, and how far they limit its reuse."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return scan_licenses(docs).select(
+        "doc_id",
+        F.array_join("licenses", ",").alias("licenses"),
+        "usage",
+        F.array_join("sentence_ids", ",").alias("sentence_ids"),
+    )
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn languages from two thirds of the documents, and predict them for all.
 
@@ -45,11 +63,48 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return identify_languages(docs, model).select("doc_id", "held_out", "lang_pred", "score")
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the personal data in every document, as spans written kind:start:end.
+
+    The counts and the digest cover the pattern matches; `spans` also has what the tagger adds.
+    """
+
+    def written(spans: str) -> Column:
+        return F.expr(f"transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end))")
+
+    counts = [
+        F.expr(f"bigint(size(filter(pattern_spans, s -> s.kind = '{kind}'))) AS n_{kind}")
+        for kind in ("email", "ip", "card", "phone")
+    ]
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return find_personal_data(docs, fit_tagger_on_corpus(docs)).select(
+        "doc_id",
+        *counts,
+        _list_digest(written("pattern_spans")).alias("base_sha256"),
+        F.array_join(written("spans"), ",").alias("spans"),
+    )
+
+
+def chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Render every conversation from the seat of each of its speakers, with loss masks."""
+    return rotate_perspectives(read_corpus_table(spark, data_dir, "conversations"))
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document the `class_id` that it shares with its exact and near copies."""
     return near_duplicate_classes(read_corpus_table(spark, data_dir, "documents"))
 
 
+def archive_round_trip(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Write all pages as a WARC archive, and list the records that reading it back gives."""
+    folder = output_folder(spark, output_dir, "archive_round_trip")
+    write_archive(read_corpus_table(spark, data_dir, "pages"), folder)
+    records = read_archive(spark, folder, with_payloads=False)
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
 def token_round_trip(
     spark: SparkSession, data_dir: str, tokenizer_file: str | None = None
 ) -> DataFrame:
@@ -74,3 +129,32 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         _list_digest(F.col("item_ids")).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def nearest_embeddings(
+    spark: SparkSession, data_dir: str, k: int = 20, query_step: int = 20, scale: int = 64
+) -> DataFrame:
+    """Search all embeddings for the `k` best matches of those whose id `query_step` divides.
+
+    Components become floor(`scale` * x), so that scores are exact integers.
+    """
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    vectors = embeddings.select("vec_id", quantized("embedding", scale).alias("vector"))
+    return top_inner_products(vectors.where(F.col("vec_id") % query_step == 0), vectors, k)
+
+
+def document_shards(spark: SparkSession, data_dir: str, n_shards: int = 8) -> DataFrame:
+    """Place every document in shards of equal row counts, clustered by language, source and size.
+
+    `law` names what is balanced. `grown_shard` is null, because another shard moves every cut.
+    """
+    catalogue = read_corpus_table(spark, data_dir, "documents").selectExpr(
+        "doc_id",
+        "lang",
+        "source",
+        "octet_length(nvl(text, '')) + 1L AS size",
+        "crc32(nvl(text, '')) AS text_crc32",
+    )
+    sharded = assign_shards(checkpoint(catalogue), ["lang", "source", "size"], n_shards)
+    placement = ["'rows' AS law", "shard", "slot", "int(NULL) AS grown_shard", "curve_index"]
+    return sharded.selectExpr("doc_id", "size", "text_crc32", *placement)

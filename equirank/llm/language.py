@@ -10,7 +10,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from equirank.llm.columns import map_texts, text_slices, valid_text, with_fields
@@ -129,6 +129,18 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
     no language. Ties go to the language that sorts first. Every row is kept, repeated or not,
     and input columns with the added names are replaced.
     """
+    return with_fields(docs, _prediction(docs, model, text))
+
+
+def keep_identified(
+    docs: DataFrame, model: LanguageModel, text: str = "text", min_score: float = 0.65
+) -> DataFrame:
+    """Keep, unchanged, the rows to which `identify_languages` gives a language and `min_score`."""
+    score = _prediction(docs, model, text)["score"]
+    return docs.where((score > 0) & (score >= min_score))
+
+
+def _prediction(docs: DataFrame, model: LanguageModel, text: str) -> Column:
     matrix = docs.sparkSession.sparkContext.broadcast(model.log_probabilities)
     hashing, log_priors = model.hashing, model.log_priors
     names = np.array([*model.languages, UNDETERMINED], object)
@@ -153,8 +165,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
 
         return predict
 
-    predicted = map_texts([valid_text(text)], make_kernel, "lang_pred string, score double")
-    return with_fields(docs, predicted)
+    return map_texts([valid_text(text)], make_kernel, "lang_pred string, score double")
 
 
 def _letter_table() -> np.ndarray:
