@@ -50,7 +50,7 @@ class RandomField:
         by_kind = map(np.array, graph.edges)
         within = [numbers[ends[:, reached[ends].all(axis=0)]] for ends in by_kind]
         labels = np.zeros(len(reached), np.int64)
-        labels[reached] = self._propagate(scores[:, reached], within)[0].argmax(axis=0)
+        labels[reached] = self.propagate(scores[:, reached], within)[0].argmax(axis=0)
         return labels
 
     def _columns(self, graph: Graph) -> np.ndarray:
@@ -62,7 +62,7 @@ class RandomField:
         scores[(graph.fixed != FREE) & (graph.fixed != labels)] = _RULED_OUT
         return scores
 
-    def _propagate(self, scores: np.ndarray, edges: Sequence[Edges]) -> tuple[np.ndarray, ...]:
+    def propagate(self, scores: np.ndarray, edges: Sequence[Edges]) -> tuple[np.ndarray, ...]:
         """The marginals, and how often each pair of labels is expected on each kind of edge.
 
         All messages are renewed together for a fixed number of rounds, so that the result for one
@@ -121,7 +121,7 @@ def fit_random_field(
 
     mean = square = np.zeros(len(parameters))
     for step in range(1, n_steps + 1):
-        marginals, expected = field._propagate(field._scores(graph, columns), graph.edges)
+        marginals, expected = field.propagate(field._scores(graph, columns), graph.edges)
         by_label = [np.bincount(features, miss[nodes], len(keys) + 1) for miss in truth - marginals]
         gradient = np.concatenate([*by_label, (observed - expected).ravel()]) - penalty * parameters
         mean, square = 0.8 * mean + 0.2 * gradient, 0.9 * square + 0.1 * gradient**2
