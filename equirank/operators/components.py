@@ -5,6 +5,7 @@ minimum per node and a join, so a hub's neighbours are never gathered in one pla
 of n nodes takes about log n steps.
 """
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +23,16 @@ def component_roots(links: DataFrame) -> DataFrame:
     return edges
 
 
+def lowest_connected(n_nodes: int, ends: np.ndarray) -> np.ndarray:
+    """Within one task: each node's lowest connected node, for edges given as two lines of ends."""
+    lowest = np.arange(n_nodes)
+    while (lowest[ends[0]] != lowest[ends[1]]).any():
+        np.minimum.at(lowest, lowest[ends].max(axis=0), lowest[ends].min(axis=0))
+        while (lowest != lowest[lowest]).any():
+            lowest = lowest[lowest]
+    return lowest
+
+
 def _only_stars(edges: DataFrame) -> bool:
     """Whether every node points to a single root, which itself points nowhere."""
     ends = edges.selectExpr("stack(2, node, 1, root, 0) AS (node, outgoing)")
