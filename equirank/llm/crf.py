@@ -15,13 +15,23 @@ FREE = -1
 
 Edges = tuple[np.ndarray, np.ndarray]
 
-_ROUNDS = 8
-_LEAST_EVIDENCE = 0.25
+_ROUNDS = 10
+
+# Messages move only this share of the way to their new value, which stops loops from oscillating.
+_STEP = 0.7
+
+# The log odds by which the background leads where no feature is known, as in an unfamiliar context.
+_HEAD_START = 6.0
+
+# A node is evidence if its own features make a label other than the background this likely.
+_LEAST_EVIDENCE = 0.75
+
 _RULED_OUT = -1e4
 
 
 @dataclass(frozen=True)
 class Graph:
+    examples: np.ndarray  # the example, such as a text, that each node belongs to
     features: np.ndarray  # a line of feature keys per template
     fixed: np.ndarray  # each node's given label, or FREE
     edges: Sequence[Edges]  # the left and right nodes of each kind of edge
@@ -36,28 +46,24 @@ class RandomField:
     def likeliest_labels(self, graph: Graph) -> np.ndarray:
         """Each node's label of highest marginal probability, where label 0 is the background.
 
-        Labels spread only from evidence: a node keeps label 0 unless messages can reach it from
-        one that leans away from 0 by itself. Else a dense loop could talk itself into a label.
+        Labels spread only from evidence: a labelled node must be tied, through labelled nodes, to
+        one that its own features would label. Else a dense loop could talk itself into a label.
         """
         scores = self._scores(graph, self._columns(graph))
-        reached = _softmax(scores)[0] < 1 - _LEAST_EVIDENCE
-        lefts, rights = np.hstack(graph.edges)
-        for _ in range(_ROUNDS):
-            touched = reached[lefts] | reached[rights]
-            reached[lefts[touched]] = reached[rights[touched]] = True
-
+        evident = _softmax(scores)[0] < 1 - _LEAST_EVIDENCE
+        reached = _within_reach(evident, graph.edges)
         numbers = np.cumsum(reached) - 1
-        by_kind = map(np.array, graph.edges)
-        within = [numbers[ends[:, reached[ends].all(axis=0)]] for ends in by_kind]
+        renumbered = [numbers[ends] for ends in _edges_among(reached, graph.edges)]
         labels = np.zeros(len(reached), np.int64)
-        labels[reached] = self.propagate(scores[:, reached], within)[0].argmax(axis=0)
-        return labels
+        labels[reached] = self.propagate(scores[:, reached], renumbered)[0].argmax(axis=0)
+        return labels * _within_reach(evident, _edges_among(labels > 0, graph.edges))
 
     def _columns(self, graph: Graph) -> np.ndarray:
         return self.feature_keys.get_indexer(graph.features.ravel()).reshape(graph.features.shape)
 
     def _scores(self, graph: Graph, columns: np.ndarray) -> np.ndarray:
         scores = sum(self.weights.take(line, axis=1) for line in columns)
+        scores[0] += _HEAD_START
         labels = np.arange(len(scores))[:, None]
         scores[(graph.fixed != FREE) & (graph.fixed != labels)] = _RULED_OUT
         return scores
@@ -75,7 +81,8 @@ class RandomField:
         targets, beliefs = np.concatenate(ends), scores
         for _ in range(_ROUNDS):
             apart = [_softmax(beliefs.take(at, 1) - heard) for at, heard in zip(ends, messages)]
-            messages = [np.log(factor @ apart[n ^ 1]) for n, factor in enumerate(factors)]
+            for n, factor in enumerate(factors):
+                messages[n] += _STEP * (np.log(factor @ apart[n ^ 1]) - messages[n])
             beliefs = scores.copy()
             for of_label, heard in zip(beliefs, np.hstack(messages)):
                 np.add.at(of_label, targets, heard)
@@ -87,6 +94,18 @@ class RandomField:
         return _softmax(beliefs), np.array(expected)
 
 
+def _edges_among(nodes: np.ndarray, edges: Sequence[Edges]) -> list[np.ndarray]:
+    return [ends[:, nodes[ends].all(axis=0)] for ends in map(np.array, edges)]
+
+
+def _within_reach(sources: np.ndarray, edges: Sequence[Edges]) -> np.ndarray:
+    """The nodes that a message from one of the sources can get to."""
+    reached, ends = sources.copy(), np.hstack(edges)
+    for _ in range(_ROUNDS):
+        reached[ends[:, reached[ends].any(axis=0)]] = True
+    return reached
+
+
 def _softmax(scores: np.ndarray) -> np.ndarray:
     odds = np.exp((scores - scores.max(axis=0)).clip(min=-40))
     return odds / odds.sum(axis=0)
@@ -96,16 +115,18 @@ def fit_random_field(
     graph: Graph,
     labels: np.ndarray,
     n_labels: int,
-    n_steps: int = 60,
-    penalty: float = 0.1,
-    min_count: int = 3,
+    n_steps: int = 50,
+    penalty: float = 0.3,
+    min_examples: int = 4,
 ) -> RandomField:
     """Maximise the likelihood of `labels`, less a squared `penalty`, by Adam steps from zero.
 
-    Features that occur fewer than `min_count` times get no weight.
+    Features of fewer than `min_examples` examples get no weight, or they would be learned by heart.
     """
-    keys, counts = np.unique(graph.features, return_counts=True)
-    keys = pd.Index(keys[counts >= min_count])
+    sightings = pd.DataFrame({"key": graph.features.ravel()})
+    sightings["example"] = np.tile(graph.examples, len(graph.features))
+    keys, counts = np.unique(sightings.drop_duplicates()["key"], return_counts=True)
+    keys = pd.Index(keys[counts >= min_examples])
     n_weights = n_labels * (len(keys) + 1)
     parameters = np.zeros(n_weights + len(graph.edges) * n_labels**2, np.float32)
     field = RandomField(

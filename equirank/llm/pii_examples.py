@@ -20,7 +20,7 @@ _PERSON_CUES = [
     "Mrs. {first} {last}",
     "Dear {first},",
     "Dear {first} {last},",
-    "Dear Mr. {last},",
+    *(f"Dear {title} {{last}}," for title in ("Mr.", "Mrs.", "Ms.", "Dr.")),
     "my name is {first} {last}",
     "My name is {first}.",
     "Name: {first} {last}",
@@ -54,11 +54,12 @@ Piece = tuple[str, str | None]
 
 def with_planted_mentions(text: str, rng: random.Random) -> tuple[str, list[Span]]:
     """A text with made-up entities and decoys put between its words, and the entities' spans."""
-    phrases = [phrase for real in (True, False, False) for phrase in _story(rng, real)]
+    phrases = [phrase for real in (True, False) * 2 for phrase in _story(rng, real)]
     phrases += [[(_harmless_token(rng), None)] for _ in range(4)]
-    words = text.split(" ")
+    # Swapping some words for unknown ones teaches that an unfamiliar neighbour is no evidence.
+    words = [_word(rng) if rng.random() < 0.3 else word for word in text.split(" ")]
     words += [_word(rng) for _ in range(3 * len(phrases) - len(words))]
-    restyle = rng.choices([str, str.upper, str.title], [30, 1, 1])[0]
+    restyle = rng.choices([str, str.upper, str.title], [20, 1, 1])[0]
     passages: list[list[Piece]] = [[(restyle(word), None)] for word in words]
     for place, phrase in zip(rng.sample(range(len(words)), len(phrases)), phrases):
         passages[place] = [*phrase, (" ", None), *passages[place]]

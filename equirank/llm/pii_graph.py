@@ -81,6 +81,7 @@ class Mentions:
             for text, spans in zip(texts, self.matches)
         ]
         self.graph = Graph(
+            examples=self.nodes.rows,
             features=_features(tokens, chosen, forms, codes, kinds),
             fixed=np.where(matched[chosen] > 0, matched[chosen], FREE),
             edges=[
@@ -145,9 +146,7 @@ def _features(
     ]
     # Every feature is joined with the node's own shape, so "Dr" says nothing about a number.
     salts = mix(shapes[nodes] * np.uint64(32) + np.arange(len(templates), dtype=np.uint64)[:, None])
-    keys = np.array([values.astype(np.uint64) for values in templates]) + salts
-    # One key that all nodes share lets a token of an unfamiliar shape default to "not personal".
-    return np.vstack([keys, np.zeros(len(nodes), np.uint64)])
+    return np.array([values.astype(np.uint64) for values in templates]) + salts
 
 
 def _chain_edges(nodes: _Tokens, token_numbers: np.ndarray, codes: np.ndarray) -> Edges:
