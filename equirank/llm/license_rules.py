@@ -4,7 +4,7 @@ Patterns are Java regular expressions, and `$1` in an identifier stands for a ca
 Sentence patterns see normalised text: lower case, with single spaces in place of punctuation.
 """
 
-# Word stems that mark a sentence as legal. Every known sentence has one, and others are ignored.
+# Word stems and phrases that mark a sentence as legal. All other sentences are ignored.
 LEGAL_STEMS = [
     *("licen", "copyright", "rights reserved", "warrant", "liabl", "permission", "redistribut"),
     *("public domain", "creative commons", "advertising materials", "released under"),
@@ -34,7 +34,7 @@ EQUIVALENT_PHRASES = [
     (r"\bno ?deriv(?:ative)?s\b", "nd"),
     (r" as published by the free software foundation(?: either)?", ""),
     (r"(?: license)?(?: version| v|(?<=gpl)v) ?(?=\d)| license (?=\d)", " "),
-    (r"(?<=\d)(?: of the license)? or(?: at your option)?(?: any)? later(?: version)?", " or later"),
+    (r"(?: of the license)? or(?: at your option)?(?: any)? later(?: version)?", " or later"),
     (r"(?<=\d)\+", " or later"),
 ]
 

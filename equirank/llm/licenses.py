@@ -46,7 +46,10 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def _is_legal(text: Column) -> Column:
-    return _let(F.lower(text), lambda low: reduce(or_, map(low.contains, known.LEGAL_STEMS)))
+    """Whether a legal stem occurs. Plain searches spare nearly all text the slower pattern."""
+    needles = sorted({stem.split()[-1] for stem in known.LEGAL_STEMS})
+    pattern = r"\b(?:" + "|".join(known.LEGAL_STEMS).replace(" ", r"\W++") + ")"
+    return _let(F.lower(text), lambda t: reduce(or_, map(t.contains, needles)) & t.rlike(pattern))
 
 
 def _sentence_ids(text: Column) -> Column:
