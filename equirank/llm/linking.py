@@ -7,6 +7,7 @@ anchor within their block are connected and never compared again, so a flood of
 costs linear work. Only the others, the strays, then meet every block. No match is missed.
 """
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from itertools import batched, groupby
 
@@ -16,9 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from equirank.llm.columns import python_rows
-from equirank.operators.components import component_roots
+from equirank.llm.storage import stored
+from equirank.operators.components import component_roots, lowest_connected
 from equirank.session import shuffle_partitions
-from equirank.sources.workspace import checkpoint
 
 # Takes a row of a tile and some other rows, and returns those of them that match it.
 Matcher = Callable[[int, np.ndarray], np.ndarray]
@@ -27,6 +28,7 @@ Matcher = Callable[[int, np.ndarray], np.ndarray]
 MatcherFactory = Callable[[], Callable[..., Matcher]]
 
 _TILE = ["group", "block", "stray_block"]
+_LINKS_PER_TASK = 1_000_000
 
 
 def connect_matches(
@@ -36,12 +38,11 @@ def connect_matches(
 
     `members` has the integers `group`, `node`, `centrality` and `cost`, and the `payload` columns;
     it is read several times. A node may be in many groups. The costs in a block add up to about
-    `block_cost`. Returns each `node` with the smallest node of its component as `root`; roots and
-    unmatched nodes get no row.
+    `block_cost`. Returns each matched `node` with the smallest node of its component as `root`.
     """
     n_blocks = F.ceil(F.sum("cost") / block_cost)
     anchor = F.max(F.struct("centrality", "node"))["node"]
-    groups = checkpoint(
+    groups = stored(
         members.groupBy("group").agg(anchor.alias("anchor"), n_blocks.alias("n_blocks"))
     )
     placed = members.join(groups, "group")
@@ -50,14 +51,34 @@ def connect_matches(
     tiles = placed.withColumn("block", F.explode(blocks)).selectExpr(
         "*", "0 AS stray_block", "node AS label", "true AS asks", "true AS answers"
     )
-    links = checkpoint(_spanning_links(tiles, payload, factory))
+    links = stored(_spanning_links(tiles, payload, factory))
 
     if not groups.where("n_blocks > 1").isEmpty():
         labelled = placed.where("n_blocks > 1").join(links, ["group", "node"], "left")
-        labelled = checkpoint(labelled.withColumn("label", F.coalesce("root", "node")))
-        links = links.union(_spanning_links(_stray_tiles(labelled, n_blocks), payload, factory))
-    ends = links.selectExpr("greatest(node, root) AS node", "least(node, root) AS root")
-    return component_roots(ends)
+        labelled = stored(labelled.withColumn("label", F.coalesce("root", "node")))
+        stray_links = _spanning_links(_stray_tiles(labelled, n_blocks), payload, factory)
+        links = links.union(stored(stray_links))
+    return components(links.select("node", "root"))
+
+
+def components(links: DataFrame, links_per_task: int = _LINKS_PER_TASK) -> DataFrame:
+    """Each `node` at either end of a link, with the smallest node connected to it as `root`.
+
+    Every task first contracts a bounded share of the links to stars. Shuffles are needed only for
+    the components that run through several shares.
+    """
+    n_shares = max(1, math.ceil(links.count() / links_per_task))
+    stars = stored(links.repartition(n_shares).mapInArrow(_contract, "node long, root long"))
+    if n_shares == 1:
+        return stars
+    roots = stored(component_roots(stars.where("root < node")))
+    return roots.union(roots.selectExpr("root AS node", "root").distinct())
+
+
+def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    links = np.hstack([np.empty((2, 0), np.int64), *(np.array(b.columns) for b in batches)])
+    nodes, ends = np.unique(links, return_inverse=True)
+    yield pa.record_batch({"node": nodes, "root": nodes[lowest_connected(len(nodes), ends)]})
 
 
 def _own(n_blocks: str) -> Column:
@@ -72,7 +93,7 @@ def _stray_tiles(labelled: DataFrame, n_blocks: Column) -> DataFrame:
     """Set each block of a group's strays against each block of all its members."""
     is_stray = F.col("label") != F.col("anchor")
     counts = labelled.where(is_stray).groupBy("group").agg(n_blocks.alias("n_stray_blocks"))
-    members = labelled.join(checkpoint(counts), "group")
+    members = labelled.join(stored(counts), "group")
     asking = members.where(is_stray).select(
         "*",
         F.explode(_every("n_blocks")).alias("block"),

@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 from equirank.llm.columns import map_texts, valid_text
 from equirank.llm.linking import Matcher, connect_matches
 from equirank.llm.probminhash import ExactComparer, Shingles
+from equirank.llm.storage import stored
 from equirank.llm.text_arrays import Characters
 from equirank.operators.joins import lookup_table
-from equirank.sources.workspace import checkpoint
 
 
 @dataclass(frozen=True)
@@ -38,7 +38,7 @@ class NearDuplicateSettings:
     shingle_words: int = 5
     n_bands: int = 40
     band_registers: int = 6
-    block_rows: int = 1024
+    block_rows: int = 256
     block_bytes: int = 2_000_000
 
     def __post_init__(self) -> None:
@@ -72,15 +72,15 @@ def near_duplicate_classes(
     share an id count as one document and each get a row. Other columns are ignored.
     """
     texts = docs.select(F.col(doc_id).cast("long").alias("node"), valid_text(text).alias("text"))
-    sketches = checkpoint(_sketches(texts, settings))
-    distinct = checkpoint(
+    sketches = stored(_sketches(texts, settings))
+    distinct = stored(
         sketches.dropna().groupBy("fingerprint", "signature").agg(F.min("node").alias("node"))
     )
-    candidates = checkpoint(_in_shared_buckets(distinct, settings))
+    candidates = stored(_in_shared_buckets(distinct, settings))
     roots = _verified_roots(texts, _families(candidates, settings), settings)
 
     # Both sides of the last join are stored, so adaptive execution can split a flood of copies.
-    classes = checkpoint(
+    classes = stored(
         distinct.join(roots, "node", "left").selectExpr("fingerprint", "nvl(root, node) AS root")
     )
     takes_part = F.col("node").isNotNull() & F.col("fingerprint").isNotNull()
@@ -100,7 +100,7 @@ def drop_near_duplicates(
     See `near_duplicate_classes`. Of rows with the same id and text, one stays. Rows with a null
     id all stay.
     """
-    exceptions = checkpoint(
+    exceptions = stored(
         near_duplicate_classes(docs, doc_id, text, settings)
         .groupBy("doc_id")
         .agg(F.expr("bool_or(doc_id = class_id) AS stays"), F.count("*").alias("n_rows"))
@@ -108,9 +108,9 @@ def drop_near_duplicates(
     )
     listed = lookup_table(exceptions.select("doc_id"))
     kept = docs.join(listed, docs[doc_id] == listed["doc_id"], "left_anti")
-    repeated = lookup_table(exceptions.where("stays").select("doc_id"))
-    if repeated.isEmpty():
+    if exceptions.where("stays").isEmpty():
         return kept
+    repeated = lookup_table(exceptions.where("stays").select("doc_id"))
     copies = docs.join(repeated, docs[doc_id] == repeated["doc_id"], "left_semi")
     return kept.union(copies.dropDuplicates([doc_id, text]))
 
@@ -140,7 +140,7 @@ def _in_shared_buckets(distinct: DataFrame, settings: NearDuplicateSettings) ->
     ]
     banded = distinct.selectExpr("node", f"explode(array({', '.join(keys)})) AS bucket")
     # Close copies meet in most bands. Of the buckets with the same members, one is enough.
-    shared = lookup_table(
+    shared = stored(
         banded.groupBy("bucket")
         .agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("node")).alias("members"))
         .where("size > 1")
@@ -149,7 +149,7 @@ def _in_shared_buckets(distinct: DataFrame, settings: NearDuplicateSettings) ->
         .select("bucket", "size")
     )
     return (
-        banded.join(shared, "bucket")
+        banded.join(lookup_table(shared), "bucket")
         .groupBy("node")
         .agg(F.collect_set("bucket").alias("buckets"), F.sum("size").alias("centrality"))
         .join(distinct.select("node", "signature"), "node")
@@ -162,9 +162,7 @@ def _families(candidates: DataFrame, settings: NearDuplicateSettings) -> DataFra
         "explode(buckets) AS group", "node", "centrality", "1 AS cost", "signature"
     )
     roots = connect_matches(members, ["signature"], lambda: settings.plausible, settings.block_rows)
-    families = roots.union(roots.select("root", "root").toDF("node", "root").distinct())
-    centralities = candidates.select("node", "centrality").distinct()
-    return families.withColumnRenamed("root", "group").join(centralities, "node")
+    return stored(candidates.join(roots, "node").selectExpr("node", "root AS group", "centrality"))
 
 
 def _verified_roots(
@@ -182,5 +180,5 @@ def _verified_roots(
     least_cost = math.ceil(settings.block_bytes / settings.block_rows)
     cost = F.greatest(F.octet_length("text"), F.lit(least_cost))
     members = texts.dropna().join(lookup_table(families), "node")
-    members = checkpoint(members.distinct().withColumn("cost", cost))
+    members = stored(members.distinct().withColumn("cost", cost))
     return connect_matches(members, ["text"], factory, settings.block_bytes)
