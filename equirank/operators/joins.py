@@ -8,40 +8,72 @@ from pyspark.sql import functions as F
 from equirank.session import shuffle_partitions
 from equirank.sources.workspace import checkpoint
 
-# This holds three centuries of trading days' ranges for the 39 features, or 800,000 symbols.
-BROADCAST_BYTES = 64_000_000
-MATCHES_PER_TASK = 5_000_000
+# Session settings, with their defaults. The first holds three centuries of trading days' ranges
+# for the 39 features, or 800,000 symbols.
+BROADCAST_BYTES = "spark.equirank.broadcastBytes"
+MATCHES_PER_TASK = "spark.equirank.matchesPerTask"
+_DEFAULTS = {BROADCAST_BYTES: "64000000", MATCHES_PER_TASK: "5000000"}
 
 _HASH_ENTRY_BYTES = 64
+_ELEMENT_BYTES = 64
 
 Transform = Callable[[DataFrame], DataFrame]
 
 
-def _measured_bytes(table: DataFrame) -> int:
-    """The size in memory of a hash table over these rows of text and fixed-width values."""
-    texts = [name for name, kind in table.dtypes if kind == "string"]
-    lengths = [f"coalesce(octet_length({name}), 0)" for name in texts]
-    row_bytes = " + ".join([f"{_HASH_ENTRY_BYTES + 8 * len(table.columns)}L", *lengths])
-    return table.selectExpr(f"sum({row_bytes})").first()[0] or 0
+def _limit(rows: DataFrame, setting: str, chosen: int | None) -> int:
+    configured = int(rows.sparkSession.conf.get(setting, _DEFAULTS[setting]))
+    return configured if chosen is None else chosen
 
 
-def lookup_table(summary: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
-    """Compute a flat table once, measure it, and broadcast it only if it proves small.
+def _fits_broadcast(table: DataFrame, max_bytes: int | None = None) -> bool:
+    """Measure a hash table over these rows of text, fixed-width values and lists of the latter."""
+    sizes = [f"{_HASH_ENTRY_BYTES + 8 * len(table.columns)}L"]
+    for name, kind in table.dtypes:
+        if kind in ("string", "binary"):
+            sizes.append(f"coalesce(octet_length({name}), 0)")
+        elif kind.startswith(("array", "map")):
+            sizes.append(f"{_ELEMENT_BYTES}L * coalesce(cardinality({name}), 0)")
+    n_bytes = table.selectExpr(f"sum({' + '.join(sizes)})").first()[0] or 0
+    return n_bytes <= _limit(table, BROADCAST_BYTES, max_bytes)
+
+
+def lookup_table(summary: DataFrame, max_bytes: int | None = None) -> DataFrame:
+    """Compute a table once, measure it, and broadcast it only if it proves small.
 
     A larger one is joined by shuffle, where adaptive execution splits the hot keys.
     """
     stored = checkpoint(summary)
-    return F.broadcast(stored) if _measured_bytes(stored) <= max_bytes else stored.hint("merge")
+    return F.broadcast(stored) if _fits_broadcast(stored, max_bytes) else stored.hint("merge")
+
+
+def lookup_join(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: list[str],
+    spread_by: Sequence[str],
+    filter_early: bool = False,
+) -> DataFrame:
+    """Inner join that broadcasts `table` if it measures small, and salts the hot keys if not.
+
+    With `filter_early`, a small table also drops the unmatched rows at their scan, ahead of any
+    de-duplication.
+    """
+    stored = checkpoint(table)
+    if not _fits_broadcast(stored):
+        return salted_join(rows, stored.hint("merge"), keys, spread_by)
+    if filter_early:
+        rows = rows.join(F.broadcast(stored), keys, "left_semi")
+    return rows.join(F.broadcast(stored), keys)
 
 
-def keep_symbols(bars: DataFrame, wanted: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+def keep_symbols(bars: DataFrame, wanted: DataFrame, max_bytes: int | None = None) -> DataFrame:
     """Keep those of the de-duplicated `bars` whose symbol occurs in `wanted`.
 
     Spark moves a semi join in front of the de-duplication. That is ideal for a short list, which
     then filters the scan, but a long one would shuffle all the repeats. An inner join stays put.
     """
     symbols = checkpoint(wanted.select("symbol").distinct())
-    if _measured_bytes(symbols) <= max_bytes:
+    if _fits_broadcast(symbols, max_bytes):
         return bars.join(F.broadcast(symbols), "symbol", "left_semi")
     return bars.join(symbols.hint("merge"), "symbol")
 
@@ -58,7 +90,7 @@ def salted_join(
     right: DataFrame,
     keys: list[str],
     spread_by: Sequence[str],
-    matches_per_task: int = MATCHES_PER_TASK,
+    matches_per_task: int | None = None,
 ) -> DataFrame:
     """Inner join for keys that repeat on both sides.
 
@@ -67,6 +99,7 @@ def salted_join(
     `spread_by`, and its right rows are repeated once per salt.
     """
     n_tasks = shuffle_partitions(left.sparkSession)
+    matches_per_task = _limit(left, MATCHES_PER_TASK, matches_per_task)
     salts = F.least(F.ceil(F.col("_left") / matches_per_task * F.col("_right")), F.lit(n_tasks))
     hot = lookup_table(
         left.groupBy(*keys)

@@ -1,7 +1,9 @@
 """Starting a session, and sizing shuffles for it. Jobs also accept a session built elsewhere."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 _SETTINGS = {
@@ -45,3 +47,14 @@ def heavy_partitions(rows: DataFrame) -> int:
     estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     waves = 1 + estimate // (cores * _HEAVY_TASK_BYTES)
     return min(cores * waves, shuffle_partitions(spark))
+
+
+def run_together(spark: SparkSession, *actions: Callable[[], object]) -> None:
+    """Run independent writes at the same time, so that one's last tasks leave no cores idle.
+
+    All have ended when this returns or raises the first failure.
+    """
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    for action in running:
+        action.result()

@@ -36,6 +36,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [name for name in names if not name.startswith(("_", "."))]
 
 
+def remove(spark: SparkSession, folder: str) -> None:
+    """Remove a folder with all that it holds. This is only for one that the running job made."""
+    system, location = _locate(spark, folder)
+    system.delete(location, True)
+
+
 def write_text(spark: SparkSession, path: str, text: str, overwrite: bool = True) -> None:
     """Write a small file under another name and then rename it, so nobody sees half of it."""
     hadoop = spark._jvm.org.apache.hadoop.fs

@@ -4,10 +4,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+# Writer options for sorted tables that are read by key: a lookup then decodes one small page.
+SMALL_PAGES = {"parquet.page.row.count.limit": 1000}
 
-def write_parquet(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
+
+def write_parquet(
+    rows: DataFrame, folder: str, partition_by: Sequence[str] = (), **options: int
+) -> None:
     """Replace all earlier output in `folder`, whatever the session's overwrite mode is."""
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer = rows.write.mode("overwrite").options(partitionOverwriteMode="static", **options)
     # Computed doubles hardly repeat, and trying to build dictionaries doubles the time to write.
     for name, kind in rows.dtypes:
         if kind == "double":
@@ -15,7 +20,9 @@ def write_parquet(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()
     writer.partitionBy(*partition_by).parquet(folder)
 
 
-def store_parquet(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def store_parquet(
+    rows: DataFrame, folder: str, partition_by: Sequence[str] = (), **options: int
+) -> DataFrame:
     """Write the rows and return them as read back, with the schema they were written with."""
-    write_parquet(rows, folder, partition_by)
+    write_parquet(rows, folder, partition_by, **options)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder).selectExpr(*rows.columns)

@@ -2,9 +2,8 @@
 
 import os
 from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager, redirect_stdout
+from contextlib import contextmanager
 from functools import cache
-from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -16,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from equirank.operators.joins import BROADCAST_BYTES, MATCHES_PER_TASK
 from equirank.sources.tables import SCHEMAS
 
 # Settings that give small inputs the plans of large ones: several partitions, and shuffle joins.
@@ -24,9 +24,14 @@ AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": -1,
 }
 
+# Settings under which nothing is broadcast, and a key of a few hundred matches counts as hot.
+WITH_HOT_KEYS = {**AS_IF_LARGE, BROADCAST_BYTES: 0, MATCHES_PER_TASK: 100}
+
 
 def sample_dir(scale: str) -> str:
     """The folder of the sample tables at one scale, such as sf0.01."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
@@ -95,9 +100,18 @@ def tuples(rows: DataFrame, *order: str) -> list[tuple]:
 
 
 def physical_plan(rows: DataFrame) -> str:
-    with redirect_stdout(StringIO()) as printed:
-        rows.explain()
-    return printed.getvalue()
+    return rows._jdf.queryExecution().simpleString()
+
+
+def rows_scanned(rows: DataFrame) -> int:
+    """Run a query, and count the rows that its file scans hand on after skipping what they can."""
+    with session_settings(rows.sparkSession, {"spark.sql.adaptive.enabled": False}):
+        rows = rows.select("*")
+        rows.collect()
+    leaves = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [leaves.apply(n) for n in range(leaves.size())]
+    counted = [scan for scan in scans if scan.nodeName().startswith("Scan parquet")]
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in counted)
 
 
 def csv_lines(folder: Path) -> list[str]:
