@@ -4,20 +4,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from equirank.functions.text import names_where, to_number
+from equirank.models.hyperparameters import ALGORITHMS, DEFAULT_PENALTY, FOREST_DEFAULTS
 from equirank.operators.ordering import with_position
 from equirank.operators.universes import listed_tickers
 from equirank.settings import BACKTEST_START, RANDOM_RUNS, REQUEST_LEG_SIZE
 
-# What a request gets for a hyperparameter that it leaves out or that cannot be read.
-DEFAULT_PENALTY = 0.001
-DEFAULT_DEPTH = 4
-DEFAULT_TREES = 8
-
-# The largest forest a request may ask for. A model is one table row, which this keeps small.
-MAX_DEPTH = 10
-MAX_TREES = 200
-
-_HYPERPARAMETERS = "predictor_type: string, l2: string, max_depth: string, num_trees: string"
+_HYPERPARAMETERS = sorted(set().union(*ALGORITHMS.values()))
 
 
 def _setting(name: str, default) -> Column:
@@ -64,43 +56,76 @@ def with_model_names(checked: DataFrame) -> DataFrame:
     return numbered.select(*checked.columns, name.alias("model_name"))
 
 
-def training_orders(
-    checked: DataFrame, algorithms: list[str], predictor_types: list[str] | None = None
-) -> DataFrame:
-    """Each request's typed training settings, and a `refusal` if it cannot be trained.
+def _chosen_hyperparameters() -> Column:
+    """The known top-level keys as texts, or null unless the whole text is one JSON object.
 
-    Only the named algorithms are accepted, and if any are named, only those predictor types.
+    The parser stops reading after a complete value. So the text is parsed as the first item of a
+    list, and counts only if the parser also reaches a second item that the text cannot contain.
     """
-    # Wrapping the object in brackets makes the parser reject text that follows it.
-    objects = F.from_json(
-        F.concat(F.lit("["), "hyperparameters", F.lit("]")),
-        f"array<struct<{_HYPERPARAMETERS}>>",
+    seal = F.sha2("hyperparameters", 256)
+    items = F.from_json(
+        F.format_string('[%s, {"l2": "%s"}]', "hyperparameters", seal),
+        f"array<struct<{', '.join(f'{name}: string' for name in _HYPERPARAMETERS)}>>",
         {"allowSingleQuotes": "false"},
     )
+    return F.when(F.get(items, 1)["l2"] == seal, F.get(items, 0))
+
+
+def _usable_hyperparameters(chosen: Column) -> dict[str, Column]:
+    """Each one's typed value: a positive number, whole for forests. Anything else is null."""
+    usable = {"predictor_type": chosen["predictor_type"]}
+    for name in ["l2", *FOREST_DEFAULTS]:
+        number = to_number(chosen[name])
+        typed = number if name == "l2" else number.try_cast("int")
+        usable[name] = F.when((typed > 0) & (typed == number), typed)
+    return usable
+
+
+def _ignored_hyperparameters(usable: dict[str, Column]) -> Column:
+    used = [
+        F.when((F.col("algorithm") == algorithm) & usable[name].isNotNull(), name)
+        for algorithm, names in ALGORITHMS.items()
+        for name in names
+    ]
+    others = F.sort_array(F.array_except(F.json_object_keys("hyperparameters"), F.array(*used)))
+    return (
+        F.when(F.isnull("hyperparameters"), "")
+        .when(F.isnull("chosen"), "*")
+        .otherwise(F.concat_ws(",", others))
+    )
 
-    def number(name: str, default: float) -> Column:
-        value = to_number(F.col("chosen")[name])
-        return F.when(value > 0, value).otherwise(default)
 
-    depth, trees = number("max_depth", DEFAULT_DEPTH), number("num_trees", DEFAULT_TREES)
-    is_forest = F.col("algorithm") == "trees"
-    predictor = F.coalesce("chosen.predictor_type", F.lit("regressor"))
-    known_predictor = predictor.isin(predictor_types) if predictor_types else F.lit(True)
+def training_orders(
+    checked: DataFrame, algorithms: list[str], predictor_types: list[str] | None = None
+) -> DataFrame:
+    """Each request's typed training settings, and a `refusal` if it cannot be trained.
+
+    Only the named algorithms are accepted. If predictor types are named, only those are accepted;
+    if not, every order is for a regressor. A hyperparameter that is missing or unusable gets its
+    default. `ignored_hyperparameters` lists the given keys without effect, or `*` for broken JSON.
+    """
+    usable = _usable_hyperparameters(F.col("chosen"))
+    predictor = F.lit("regressor")
+    if predictor_types:
+        predictor = F.coalesce(usable["predictor_type"], predictor)
     refusal = (
         F.when(F.col("problems") != "", F.col("problems"))
         .when(~F.coalesce("algorithm", F.lit("")).isin(algorithms), "other_algorithm")
-        .when(~known_predictor, "other_predictor_type")
-        .when(is_forest & ((depth > MAX_DEPTH) | (trees > MAX_TREES)), "forest_too_large")
+        .when(~predictor.isin(predictor_types or ["regressor"]), "other_predictor_type")
     )
-    return checked.withColumn("chosen", F.when(F.size(objects) == 1, F.get(objects, 0))).select(
+
+    def setting(algorithm: str, name: str, default: float) -> Column:
+        return F.when(F.col("algorithm") == algorithm, F.coalesce(usable[name], F.lit(default)))
+
+    return checked.withColumn("chosen", _chosen_hyperparameters()).select(
         "model_id",
         "universe",
         "algorithm",
         "train_period",
         "validation_period",
         (predictor == "binary_classifier").alias("is_classifier"),
-        number("l2", DEFAULT_PENALTY).alias("penalty"),
-        F.ceil(depth).try_cast("int").alias("max_depth"),
-        F.ceil(trees).try_cast("int").alias("num_trees"),
+        setting("linear", "l2", DEFAULT_PENALTY).alias("penalty"),
+        *[setting("trees", name, usual).alias(name) for name, usual in FOREST_DEFAULTS.items()],
+        _ignored_hyperparameters(usable).alias("ignored_hyperparameters"),
         refusal.alias("refusal"),
     )

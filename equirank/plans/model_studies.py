@@ -19,6 +19,7 @@ from equirank.columns import (
     TRAILING_SUMS,
 )
 from equirank.models.correlations import pairwise_correlations
+from equirank.models.hyperparameters import DEFAULT_PENALTY
 from equirank.models.linear import (
     LinearModel,
     fit_lasso,
@@ -28,7 +29,6 @@ from equirank.models.linear import (
 )
 from equirank.models.moments import Moments, labelled, moments_by, moments_of
 from equirank.models.registry import save_model
-from equirank.operators.requests import DEFAULT_PENALTY
 from equirank.plans import inputs
 from equirank.settings import TRAIN_END, UNIVERSE, VALIDATION_END, Cutoffs, DateLike
 from equirank.sources.local_rows import local_rows

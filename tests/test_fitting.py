@@ -12,7 +12,7 @@ from equirank.models.linear import fit_lasso, fit_steady_ridge
 from equirank.models.moments import Moments, product_sums
 from equirank.plans.datasets import MATRIX_SCHEMA
 from equirank.sources.local_rows import local_rows
-from tests.support import frame, session_settings
+from tests.support import WITH_HOT_KEYS, frame, session_settings
 
 
 def moments_of(features: np.ndarray, label: np.ndarray) -> Moments:
@@ -65,7 +65,8 @@ def test_correlations_skip_only_the_rows_that_a_pair_lacks(spark):
         assert correlation == pytest.approx(expected, nan_ok=True)
 
 
-def test_forests_grown_together_each_learn_their_own_rule(spark):
+@pytest.mark.parametrize("settings", [{}, WITH_HOT_KEYS], ids=["broadcast", "salted"])
+def test_forests_grown_together_each_learn_their_own_rule(spark, settings):
     """The rules are ones that no linear model can express, and the error is on held-out rows."""
     values = np.repeat(np.random.default_rng(3).random((4000, 13)), 3, axis=1)
     rules = {1: np.abs(values[:, 0] - 0.5) > 0.25, 2: (values[:, 9] > 0.5) & (values[:, 30] > 0.5)}
@@ -77,14 +78,16 @@ def test_forests_grown_together_each_learn_their_own_rule(spark):
     binned = local_rows(spark, rows, f"forest_id bigint, row_key bigint, {MATRIX_SCHEMA}").select(
         "forest_id", "row_key", LABEL, forests.feature_bins().alias("bins")
     )
-    schema = "forest_id bigint, num_trees int, max_depth int"
-    sizes = local_rows(spark, [(1, 2, 2), (2, 5, 3), (3, 1, 1)], schema)
-    trees = forests.grow_forests(binned.where("row_key < 3000"), sizes, seed=1)
+    schema = "forest_id bigint, num_trees int, max_depth int, min_leaf_rows int, intercept double"
+    sizes = local_rows(spark, [(1, 2, 2, 5, 0.5), (2, 5, 3, 5, 0.25), (3, 1, 1, 5, 0.0)], schema)
+    binned = binned.join(F.broadcast(sizes), "forest_id")
+    with session_settings(spark, settings):
+        trees = forests.grow_forests(binned.where("row_key < 3000"), seed=1)
+        keys = ["forest_id", "row_key", LABEL]
+        scored = frame(forests.forest_scores(binned.where("row_key >= 3000"), trees, keys))
 
     deepest = F.max(F.array_max(F.map_keys("splits")))
     shapes = trees.groupBy("forest_id").agg(F.count("*"), F.floor(F.log2(deepest)) + 1)
     assert sorted(map(tuple, shapes.collect())) == [(1, 2, 2), (2, 5, 3)]
-    votes = forests.descend(binned.where("row_key >= 3000").join(trees, "forest_id"), 3)
-    scored = frame(votes.groupBy("forest_id", "row_key", LABEL).agg(F.avg("value").alias("score")))
     for _, held_out in scored.groupby("forest_id"):
         assert ((held_out["score"] - held_out[LABEL]) ** 2).mean() < 0.2 * held_out[LABEL].var()
