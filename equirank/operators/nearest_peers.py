@@ -1,32 +1,35 @@
-"""Each symbol's most similar others, with an accuracy that is measured rather than assumed.
+"""Each symbol's most similar others, by a search that moves sketches in place of profiles.
 
-Hash buckets give every symbol a few peers, and the peers of those peers improve the lists (Dong
-et al., WWW 2011). Both steps repeat, with more hash tables each time, until the lists are nearly
-right for a set of probe symbols whose true peers were found by a full scan.
+A sketch is a profile at one byte a day. In each round, random hyperplanes sort the sketches into
+new buckets (Charikar, STOC 2002), and then every symbol meets the peers of its peers (Dong et al.,
+WWW 2011). A symbol only ever meets one bounded block of a bucket. The search ends when new buckets
+bring up hardly any top peer that was not known before; that share estimates the recall, as in a
+capture and recapture count. Only the final short lists are compared by their full profiles.
 """
 
+import itertools
 import math
-from functools import partial
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from equirank.operators.similarity import (
-    BLOCK_SYMBOLS,
-    Hashing,
-    compare_in_blocks,
-    fingerprint,
-    in_buckets,
-)
+from equirank.operators.joins import lookup_table
+from equirank.operators.similarity import BLOCK_SYMBOLS, dense
 from equirank.sources.workspace import checkpoint
 
-# On this many probes, the measured share of true peers has a standard error below 0.01.
-_PROBES = 1000
-_WANTED_RECALL = 0.95
+_WANTED_RECALL = 0.98
 
-_FIRST_TABLES = 4
+# Sketches misjudge a cosine by about 0.001, so a few more peers than wanted are carried along.
+_SPARE_PEERS = 3
+
+# Random groups of at least this size start the search, and give every symbol enough peers.
+_OPENING_GROUP = 64
+
+_FIRST_TABLES, _MOST_TABLES = 4, 32
+_SKETCH_SCHEMA = "symbol string, first_day int, levels binary"
 
 
 def nearest_peers(
@@ -34,98 +37,125 @@ def nearest_peers(
 ) -> DataFrame:
     """`n_peers` rows per symbol, by `place`, each with a `peer` and its true `similarity`.
 
-    With so few blocks that scanning them all is cheaper than searching, the result is exact.
     `profiles` is read repeatedly and should be checkpointed.
     """
-    n_blocks = math.ceil(profiles.count() / block_symbols)
-    # Ties go by name, so of identical profiles only the first few can be anyone's peers.
-    copy_no = F.row_number().over(Window.partitionBy(fingerprint()).orderBy("symbol"))
-    first_copies = profiles.withColumn("copy_no", copy_no).where(F.col("copy_no") <= n_peers + 1)
-    candidates = checkpoint(first_copies.drop("copy_no"))
-
-    def compare(queries: DataFrame, others: DataFrame) -> DataFrame:
-        schema = "symbol string, peer string, similarity double"
-        summarise = partial(_best_in_block, n=n_peers)
-        return compare_in_blocks(queries, others, summarise, schema, block_symbols)
-
-    def search(queries: DataFrame, hashing: Hashing) -> DataFrame:
-        return compare(in_buckets(queries, hashing), in_buckets(candidates, hashing))
-
-    def scan(queries: DataFrame) -> DataFrame:
-        return _ranked(search(queries, Hashing()), n_peers)
-
-    steps = _affordable_steps(n_blocks, n_peers)
-    if not steps:
-        return scan(profiles)
-    truth = checkpoint(scan(profiles.orderBy(F.xxhash64("symbol")).limit(_PROBES)))
-    found = truth.limit(0)
-    for hashing in steps:
-        found = _merged(found, search(profiles, hashing), n_peers)
-        circles = _peers_of_peers(profiles, found, n_buckets=4 * n_peers * n_blocks)
-        found = _merged(found, compare(*circles), n_peers)
-        if _recall(found, truth) >= _WANTED_RECALL:
-            complete = found.where(F.col("place") == n_peers).select("symbol")
-            short = scan(profiles.join(complete, "symbol", "left_anti"))
-            return found.join(complete, "symbol", "left_semi").unionByName(short)
-    return scan(profiles)
-
-
-def _affordable_steps(n_blocks: int, n_peers: int) -> list[Hashing]:
-    """The search steps that together move a profile less often than a full scan does."""
-    steps, tables, moves_left = [], _FIRST_TABLES, n_blocks
-    while (moves_left := moves_left - tables - n_peers) > 0:
-        steps.append(Hashing(math.ceil(math.log2(n_blocks)), tables, seed=len(steps)))
-        tables *= 2
-    # One step alone is hardly ever enough.
-    return steps if len(steps) > 1 else []
-
-
-def _peers_of_peers(
-    profiles: DataFrame, found: DataFrame, n_buckets: int
-) -> tuple[DataFrame, DataFrame]:
-    """Queries and candidates, bucketed so that each symbol meets the peers of its peers."""
-
-    def side(member: str, go_between: str) -> DataFrame:
-        bucket = F.pmod(F.xxhash64(go_between), F.lit(n_buckets)).alias("bucket")
-        members = found.select(F.col(member).alias("symbol"), F.lit(0).alias("table"), bucket)
-        return members.distinct().join(profiles, "symbol")
-
-    return side("symbol", go_between="peer"), side("peer", go_between="symbol")
-
-
-def _merged(found: DataFrame, new: DataFrame, n_peers: int) -> DataFrame:
-    """The best of the old and new finds. A new find counts for both of its symbols."""
-    both_ways = new.selectExpr("stack(2, symbol, peer, peer, symbol) (symbol, peer)", "similarity")
-    return checkpoint(_ranked(found.drop("place").unionByName(both_ways), n_peers))
-
-
-def _ranked(finds: DataFrame, n_peers: int) -> DataFrame:
+    sketches = checkpoint(profiles.mapInPandas(_sketch, _SKETCH_SCHEMA))
+    n_symbols, n_listed = sketches.count(), n_peers + _SPARE_PEERS
+    n_planes = 1 + (n_symbols // block_symbols).bit_length()
+    n_groups = max(1, n_symbols // max(_OPENING_GROUP, 8 * n_listed))
+
+    opening = sketches.withColumn("block", F.pmod(F.xxhash64("symbol"), F.lit(n_groups)))
+    found = checkpoint(_ranked(_best_in_blocks(opening, ["block"], n_listed), n_listed))
+    for round_no in itertools.count():
+        shape = (min(_FIRST_TABLES << round_no, _MOST_TABLES), n_planes)
+        hashed = _in_buckets(sketches, shape, seed=round_no)
+        met = checkpoint(_ranked(_best_in_buckets(hashed, block_symbols, n_listed), n_listed))
+        known, found = found, checkpoint(_ranked(found.union(met), n_listed))
+        if _share_known(found.where(F.col("place") <= n_peers), met, known) >= _WANTED_RECALL:
+            return _ranked(_with_true_similarity(found, profiles), n_peers)
+        circles = _circles(found, math.ceil(16 * n_listed * n_symbols / block_symbols))
+        nearby = _best_in_buckets(circles.join(sketches, "symbol"), block_symbols, n_listed)
+        found = checkpoint(_ranked(found.drop("place").unionByName(nearby), n_listed))
+
+
+def _sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def levels(days: np.ndarray, weights: np.ndarray) -> bytes:
+        by_day = np.bincount(days - days[0], weights)
+        return np.rint(by_day * 127 / np.abs(weights).max()).astype(np.int8).tobytes()
+
+    for batch in batches:
+        packed = list(map(levels, batch["days"], batch["weights"]))
+        yield batch[["symbol"]].assign(first_day=batch["days"].str[0], levels=packed)
+
+
+def _unpacked(sketches: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    weights = [np.frombuffer(levels, np.int8) for levels in sketches["levels"]]
+    days = [first + np.arange(len(own)) for first, own in zip(sketches["first_day"], weights)]
+    days, vectors = dense(pd.DataFrame({"days": days, "weights": weights}))
+    return days, vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
+def _in_buckets(sketches: DataFrame, shape: tuple[int, int], seed: int) -> DataFrame:
+    """A row per sketch and hash table with its `bucket`. The shape is tables by hyperplanes."""
+
+    def hash_sketches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        bit_values, tables = 1 << np.arange(shape[1]), np.arange(shape[0]) << shape[1]
+        for batch in batches:
+            days, vectors = _unpacked(batch)
+            # Seeding by the day gives every task the same hyperplanes, whichever days it sees.
+            generators = [np.random.default_rng([seed, int(day) % 2**32]) for day in days]
+            normals = np.stack([generator.standard_normal(shape) for generator in generators], 1)
+            codes = np.column_stack([(vectors @ table > 0) @ bit_values for table in normals])
+            yield batch.assign(buckets=list(codes + tables))
+
+    hashed = sketches.mapInPandas(hash_sketches, f"{_SKETCH_SCHEMA}, buckets array<bigint>")
+    return checkpoint(hashed).select(*sketches.columns, F.explode("buckets").alias("bucket"))
+
+
+def _circles(found: DataFrame, n_buckets: int) -> DataFrame:
+    """Buckets in which each symbol meets the peers of its peers, and those that share a peer."""
+    ends = found.selectExpr("stack(2, symbol, peer, peer, symbol) AS (symbol, go_between)")
+    bucket = F.pmod(F.xxhash64("go_between"), F.lit(n_buckets)).alias("bucket")
+    return checkpoint(ends.select("symbol", bucket).distinct())
+
+
+def _best_in_buckets(members: DataFrame, block_symbols: int, n_listed: int) -> DataFrame:
+    """As `_best_in_blocks`, once any oversize bucket has been dealt into blocks at random."""
+    sizes = members.groupBy("bucket").agg(F.ceil(F.count("*") / block_symbols).alias("n_blocks"))
+    block = F.pmod(F.xxhash64("symbol", "bucket"), F.coalesce("n_blocks", F.lit(1)))
+    dealt = members.join(lookup_table(sizes.where("n_blocks > 1")), "bucket", "left")
+    return _best_in_blocks(dealt.withColumn("block", block), ["bucket", "block"], n_listed)
+
+
+def _best_in_blocks(members: DataFrame, block: list[str], n_listed: int) -> DataFrame:
+    """Each member's closest block mates, with the similarity of their sketches."""
+    schema = "symbol string, peer string, similarity double"
+    return members.groupBy(*block).applyInPandas(lambda mates: _best_mates(mates, n_listed), schema)
+
+
+def _best_mates(block: pd.DataFrame, n_listed: int) -> pd.DataFrame:
+    block = block.sort_values("symbol")
+    _, vectors = _unpacked(block)
+    # Rounding makes identical profiles tie, and argmax then takes the first peer by name.
+    cosines, rows = (vectors @ vectors.T).round(6), np.arange(len(block))
+    cosines[rows, rows] = -np.inf
+    places = []
+    for _ in range(n_listed):
+        best = cosines.argmax(axis=1)
+        peers = block["symbol"].to_numpy()[best]
+        places.append(block[["symbol"]].assign(peer=peers, similarity=cosines[rows, best]))
+        cosines[rows, best] = -np.inf
+    found = pd.concat(places)
+    return found[np.isfinite(found["similarity"])]
+
+
+def _ranked(finds: DataFrame, n_listed: int) -> DataFrame:
     best_first = Window.partitionBy("symbol").orderBy(F.desc("similarity"), "peer")
     return (
-        finds.groupBy("symbol", "peer")
+        finds.repartition("symbol")
+        .groupBy("symbol", "peer")
         .agg(F.max("similarity").alias("similarity"))
         .select("symbol", F.row_number().over(best_first).alias("place"), "peer", "similarity")
-        .where(F.col("place") <= n_peers)
+        .where(F.col("place") <= n_listed)
     )
 
 
-def _recall(found: DataFrame, truth: DataFrame) -> float:
-    """The share of the probes' places that hold a peer as similar as their true last one."""
-    last = truth.groupBy("symbol").agg(F.min("similarity").alias("needed"))
-    return found.join(last, "symbol").where("similarity >= needed - 1e-12").count() / truth.count()
+def _share_known(top: DataFrame, met: DataFrame, known: DataFrame) -> float:
+    """Of the `top` peers that were `met` afresh, the share that a `known` peer already equalled."""
+    recaptured = top.join(met, ["symbol", "peer"], "left_semi")
+    earlier = known.select("symbol", "similarity", F.lit(1).alias("was_known")).distinct()
+    marked = recaptured.join(earlier, ["symbol", "similarity"], "left")
+    return marked.agg(F.coalesce(F.avg(F.zeroifnull("was_known")), F.lit(1.0))).first()[0]
 
 
-def _best_in_block(
-    queries: pd.DataFrame, candidates: pd.DataFrame, cosines: np.ndarray, n: int
-) -> pd.DataFrame:
-    # Rounding makes identical profiles tie, and argmax then takes the first peer by name.
-    cosines = cosines.round(13)
-    rows = np.arange(len(queries))
-    places = []
-    for _ in range(n):
-        best = cosines.argmax(axis=1)
-        peers = candidates["symbol"].to_numpy()[best]
-        places.append(queries[["symbol"]].assign(peer=peers, similarity=cosines[rows, best]))
-        cosines[rows, best] = -np.inf
-    found = pd.concat(places)
-    return found[np.isfinite(found["similarity"])]
+def _with_true_similarity(found: DataFrame, profiles: DataFrame) -> DataFrame:
+    def cosines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            ours, theirs = batch[["days", "weights"]], batch[["peer_days", "peer_weights"]]
+            _, vectors = dense(pd.concat([ours, theirs.set_axis(ours.columns, axis=1)]))
+            similarity = np.einsum("ij,ij->i", *np.split(vectors, 2)).round(13)
+            yield batch[["symbol", "peer"]].assign(similarity=similarity)
+
+    peers = profiles.selectExpr("symbol AS peer", "days AS peer_days", "weights AS peer_weights")
+    pairs = found.select("symbol", "peer").join(peers, "peer").join(profiles, "symbol")
+    return pairs.mapInPandas(cosines, "symbol string, peer string, similarity double")

@@ -1,32 +1,38 @@
-"""Groups of symbols that chains of strongly similar returns connect."""
+"""Groups of symbols that chains of strongly similar returns connect, found exactly.
 
-from functools import partial
+Profiles are gathered into cells around pivots, and cells are packed into regions. By the triangle
+inequality for angles, a profile further from a pivot than the cell's radius plus the linking angle
+has no link in that cell. So a profile visits only the regions that this cannot rule out, and each
+pair of regions is compared from one side. How much is ruled out depends on how tightly returns
+cluster: profiles that resemble nothing have to meet each other.
+"""
+
+import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from equirank.operators.components import component_roots
-from equirank.operators.similarity import (
-    BLOCK_SYMBOLS,
-    Hashing,
-    choose_hashing,
-    compare_in_blocks,
-    fingerprint,
-    in_buckets,
-)
+from equirank.operators.components import component_roots, lowest_connected
+from equirank.operators.joins import lookup_table
+from equirank.operators.similarity import BLOCK_SYMBOLS, dense
 from equirank.sources.workspace import checkpoint
 
-# Every link counts, so hashing is used only with enough tables to make a miss this unlikely.
-_MISS_CHANCE = 1e-12
+# The pivots and their cells are collected and broadcast, which these numbers bound.
+_MAX_PIVOTS = 1024
+_RING_RADIANS = 0.2
+
+_SYMBOLS_PER_PIVOT = 4
+_MIN_REGIONS = 8
+
+# More than the rounding error of an angle, and than the rounding of a cosine to nine decimals.
+_ANGLE_MARGIN = 1e-4
 
 
 def linked_groups(
-    profiles: DataFrame,
-    min_similarity: float,
-    hashing: Hashing | None = None,
-    block_symbols: int = BLOCK_SYMBOLS,
+    profiles: DataFrame, min_similarity: float, block_symbols: int = BLOCK_SYMBOLS
 ) -> DataFrame:
     """Each symbol's group, the group's size, and its own links of `min_similarity` or more.
 
@@ -34,7 +40,8 @@ def linked_groups(
     forest instead of its links, so a dense group yields rows in proportion to its size.
     `profiles` is read repeatedly and should be checkpointed.
     """
-    marked = profiles.withColumn("fingerprint", fingerprint())
+    fingerprint = F.struct(F.xxhash64("days", "weights"), F.xxhash64("weights", "days"))
+    marked = profiles.withColumn("fingerprint", fingerprint)
     distinct = checkpoint(
         marked.groupBy("fingerprint").agg(
             F.min("symbol").alias("symbol"),
@@ -42,12 +49,10 @@ def linked_groups(
             *[F.first(name).alias(name) for name in ("days", "weights")],
         )
     )
-    if hashing is None:
-        hashing = choose_hashing(distinct.count() / block_symbols, min_similarity, _MISS_CHANCE)
-    bucketed = in_buckets(distinct.drop("fingerprint"), hashing)
-    summarise = partial(_links_in_block, min_similarity=min_similarity)
+    visits = region_visits(distinct.drop("fingerprint"), min_similarity, block_symbols)
+    tiles = _tiles(visits, block_symbols).groupBy("region", "visitor_block", "resident_block")
     schema = "node string, root string, n_links bigint"
-    forests = checkpoint(compare_in_blocks(bucketed, bucketed, summarise, schema, block_symbols))
+    forests = checkpoint(tiles.applyInPandas(lambda tile: _links(tile, min_similarity), schema))
 
     nodes = checkpoint(
         distinct.selectExpr("fingerprint", "symbol AS node", "copies")
@@ -66,37 +71,92 @@ def linked_groups(
     )
 
 
-def _links_in_block(
-    queries: pd.DataFrame, candidates: pd.DataFrame, cosines: np.ndarray, min_similarity: float
-) -> pd.DataFrame:
-    left, right = np.nonzero(cosines.round(9) >= min_similarity)
-    # A pair counts only in the first hash table that puts it in one bucket.
-    query_buckets = np.stack(queries["buckets"].to_list())
-    candidate_buckets = np.stack(candidates["buckets"].to_list())
-    for table in range(queries["table"].iloc[0]):
-        apart = query_buckets[left, table] != candidate_buckets[right, table]
-        left, right = left[apart], right[apart]
-    copies = candidates["copies"].to_numpy()[right]
-
-    symbols = np.concatenate([queries["symbol"], candidates["symbol"]])
-    names, nodes = np.unique(symbols, return_inverse=True)
-    left, right = nodes[left], nodes[len(queries) + right]
+def region_visits(profiles: DataFrame, min_similarity: float, block_symbols: int) -> DataFrame:
+    """Each profile with its `home`, once for every `region` up to that which may hold a link."""
+    n_profiles, context = profiles.count(), profiles.sparkSession.sparkContext
+    if not n_profiles:
+        return profiles.selectExpr("*", "0L AS home", "0L AS region")
+    n_pivots = min(math.ceil(n_profiles / _SYMBOLS_PER_PIVOT), _MAX_PIVOTS)
+    pivots = context.broadcast(_pivots(profiles, n_pivots, min_similarity))
+
+    def angles(batch: pd.DataFrame) -> np.ndarray:
+        (days, vectors), (pivot_days, pivot_vectors) = dense(batch), pivots.value
+        _, ours, theirs = np.intersect1d(days, pivot_days, return_indices=True)
+        return np.arccos((vectors[:, ours] @ pivot_vectors[:, theirs].T).clip(-1, 1))
+
+    def find_cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            away = angles(batch)
+            # Rings keep one stray profile from widening the cell of a tight cluster.
+            ring = (away.min(axis=1) // _RING_RADIANS).astype(int)
+            yield batch.assign(cell=ring * n_pivots + away.argmin(axis=1), angle=away.min(axis=1))
+
+    schema = f"{profiles.schema.toDDL()}, cell bigint, angle double"
+    placed = checkpoint(profiles.mapInPandas(find_cells, schema))
+    sizes = placed.groupBy("cell").agg(F.max("angle").alias("radius"), F.count("*").alias("n"))
+    cells = sizes.toArrow().to_pandas().set_index("cell").sort_index()
+    capacity = min(math.ceil(0.9 * block_symbols), math.ceil(n_profiles / _MIN_REGIONS))
+    region_of = (cells["n"].cumsum() - cells["n"]) // capacity
+    regions, first_cells = np.unique(region_of, return_index=True)
+    pivot_of = cells.index.to_numpy() % n_pivots
+    reach = cells["radius"].to_numpy() + math.acos(min_similarity) + _ANGLE_MARGIN
+
+    def find_regions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            homes, listed = region_of[batch["cell"]].to_numpy(), []
+            for away, home in zip(angles(batch), homes):
+                in_reach = np.logical_or.reduceat(away[pivot_of] <= reach, first_cells)
+                listed.append(regions[in_reach & (regions <= home)])
+            yield batch.assign(home=homes, regions=listed)
+
+    routed = placed.mapInPandas(find_regions, f"{schema}, home bigint, regions array<bigint>")
+    return checkpoint(routed).selectExpr(*profiles.columns, "home", "explode(regions) AS region")
+
+
+def _pivots(profiles: DataFrame, count: int, min_similarity: float) -> tuple[np.ndarray, ...]:
+    """The days and vectors of profiles drawn by hash. Linked ones are put next to each other."""
+    drawn = checkpoint(profiles.orderBy(F.xxhash64("symbol")).limit(count))
+    days, vectors = dense(drawn.toArrow().to_pandas())
+    first_links = (vectors @ vectors.T >= min_similarity).argmax(axis=1)
+    return days, vectors[np.argsort(first_links, kind="stable")]
+
+
+def _tiles(visits: DataFrame, block_symbols: int) -> DataFrame:
+    """Set every bounded block of a region's visitors against every such block of its residents."""
+    residents = visits.where("region = home").withColumn("visits", F.lit(False))
+    block_counts = visits.groupBy("region").agg(
+        F.ceil(F.count("*") / block_symbols).alias("visitor_blocks"),
+        F.ceil(F.expr("count_if(region = home)") / block_symbols).alias("resident_blocks"),
+    )
+    own_block = "pmod(xxhash64(symbol), IF(visits, visitor_blocks, resident_blocks))"
+    other_blocks = "sequence(0, IF(visits, resident_blocks, visitor_blocks) - 1)"
+    return (
+        residents.union(visits.withColumn("visits", F.lit(True)))
+        .join(lookup_table(block_counts), "region")
+        .selectExpr("*", f"{own_block} AS own", f"explode({other_blocks}) AS other")
+        .selectExpr(
+            *residents.columns,
+            "IF(visits, own, other) AS visitor_block",
+            "IF(visits, other, own) AS resident_block",
+        )
+    )
+
+
+def _links(tile: pd.DataFrame, min_similarity: float) -> pd.DataFrame:
+    _, vectors = dense(tile)
+    visitors, residents = np.flatnonzero(tile["visits"]), np.flatnonzero(~tile["visits"])
+    names, nodes = np.unique(tile["symbol"], return_inverse=True)
+    linked = (vectors[visitors] @ vectors[residents].T).round(9) >= min_similarity
+    # Residents also visit their own region, where a pair counts from one side only.
+    at_home = (tile["home"] == tile["region"]).to_numpy()[visitors, None]
+    left, right = np.nonzero(linked & (~at_home | (nodes[visitors, None] < nodes[residents])))
+    ends = np.array([visitors[left], residents[right]])
+    copies = tile["copies"].to_numpy()[ends[::-1]]
     forest = pd.DataFrame(
         {
             "node": names,
-            "root": names[_lowest_connected(len(names), left, right)],
-            "n_links": np.bincount(left, copies, minlength=len(names)).astype(np.int64),
+            "root": names[lowest_connected(len(names), nodes[ends])],
+            "n_links": np.bincount(nodes[ends].ravel(), copies.ravel(), len(names)).astype(int),
         }
     )
-    return forest[(forest["n_links"] > 0) | (forest["node"] != forest["root"])]
-
-
-def _lowest_connected(n_nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """For each node number, the lowest number that the edges connect it to."""
-    lowest = np.arange(n_nodes)
-    while (lowest[left] != lowest[right]).any():
-        ends = lowest[left], lowest[right]
-        np.minimum.at(lowest, np.maximum(*ends), np.minimum(*ends))
-        while (lowest != lowest[lowest]).any():
-            lowest = lowest[lowest]
-    return lowest
+    return forest[forest["n_links"] > 0]

@@ -1,53 +1,15 @@
-"""Bringing similar return profiles together without listing pairs.
-
-Profiles are sorted into buckets, usually by random hyperplanes (Charikar, STOC 2002). Each bucket
-is cut into blocks of bounded size, and a task multiplies one block of queries by one block of
-candidates. It returns a few rows per symbol, never a row per pair.
-"""
-
-import math
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
-from functools import partial
+"""Return profiles, whose cosine tells how alike two symbols move."""
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from equirank.functions.numbers import varies
-from equirank.operators.joins import lookup_table
-from equirank.sources.workspace import checkpoint
 
-# Two blocks of this many profiles give a 32 MB matrix of similarities.
+# A task compares blocks of this many profiles, which give a 32 MB matrix of similarities.
 BLOCK_SYMBOLS = 2048
 
-_MAX_PLANES = 40
-
-
-@dataclass(frozen=True)
-class Hashing:
-    """Bucket `tables` times, each time by `planes` hyperplanes. No planes give a single bucket."""
-
-    planes: int = 0
-    tables: int = 1
-    seed: int = 0
-
-
-def choose_hashing(n_blocks: float, similarity: float, miss_chance: float) -> Hashing:
-    """The cheapest hashing that separates a pair this similar with at most `miss_chance`."""
-    same_side = 1 - math.acos(similarity) / math.pi
-    options = [Hashing()]
-    if 0 < same_side < 1:
-        for planes in range(1, _MAX_PLANES + 1):
-            tables = math.log(miss_chance) / math.log1p(-(same_side**planes))
-            options.append(Hashing(planes, math.ceil(tables)))
-
-    def blocks_met_by_a_symbol(hashing: Hashing) -> int:
-        return hashing.tables * math.ceil(n_blocks / 2**hashing.planes)
-
-    return min(options, key=blocks_met_by_a_symbol)
-
 
 def return_profiles(returns: DataFrame, min_returns: int) -> DataFrame:
     """Each symbol's centred returns as a sparse unit vector: `weights` on the listed `days`.
@@ -73,79 +35,7 @@ def return_profiles(returns: DataFrame, min_returns: int) -> DataFrame:
     )
 
 
-def fingerprint() -> Column:
-    """128 bits that are the same for identical profiles, which no hyperplane can tell apart."""
-    return F.struct(F.xxhash64("days", "weights"), F.xxhash64("weights", "days"))
-
-
-def in_buckets(profiles: DataFrame, hashing: Hashing) -> DataFrame:
-    """One row per profile and hash `table`, with its `bucket` there and its `buckets` in all."""
-    if hashing.planes == 0:
-        hashed = profiles.withColumn("buckets", F.expr("array(0L)"))
-    else:
-        schema = f"{profiles.schema.toDDL()}, buckets array<bigint>"
-        hashed = checkpoint(profiles.mapInPandas(partial(_hash_profiles, hashing=hashing), schema))
-    return hashed.select("*", F.posexplode("buckets").alias("table", "bucket"))
-
-
-def _hash_profiles(batches: Iterator[pd.DataFrame], hashing: Hashing) -> Iterator[pd.DataFrame]:
-    bit_values = 1 << np.arange(hashing.planes)
-    for batch in batches:
-        days, vectors = _dense(batch)
-        # Seeding by the day gives every task the same hyperplanes, whichever days it sees.
-        generators = [np.random.default_rng([hashing.seed, int(day) % 2**32]) for day in days]
-        shape = (hashing.tables, hashing.planes)
-        normals = np.stack([generator.standard_normal(shape) for generator in generators], axis=1)
-        buckets = np.column_stack([(vectors @ table > 0) @ bit_values for table in normals])
-        yield batch.assign(buckets=list(buckets))
-
-
-def compare_in_blocks(
-    queries: DataFrame,
-    candidates: DataFrame,
-    summarise: Callable[[pd.DataFrame, pd.DataFrame, np.ndarray], pd.DataFrame],
-    schema: str,
-    block_symbols: int,
-) -> DataFrame:
-    """Call `summarise(queries, candidates, cosines)` on blocks that share a `table` and `bucket`.
-
-    Both blocks come sorted by symbol. A symbol's cosine with itself is given as minus infinity.
-    """
-    bucket = ["table", "bucket"]
-    sides = queries.withColumn("is_query", F.lit(True)).unionByName(
-        candidates.withColumn("is_query", F.lit(False))
-    )
-    block_counts = sides.groupBy(*bucket).agg(
-        F.ceil(F.count_if("is_query") / block_symbols).alias("query_blocks"),
-        F.ceil(F.count_if(~F.col("is_query")) / block_symbols).alias("candidate_blocks"),
-    )
-    own_block = "pmod(xxhash64(symbol), IF(is_query, query_blocks, candidate_blocks))"
-    other_blocks = "sequence(0, IF(is_query, candidate_blocks, query_blocks) - 1)"
-    tiles = (
-        sides.join(lookup_table(block_counts.where("query_blocks * candidate_blocks > 0")), bucket)
-        .selectExpr("*", f"{own_block} AS own", f"explode({other_blocks}) AS other")
-        .selectExpr(
-            *sides.columns,
-            "IF(is_query, own, other) AS query_block",
-            "IF(is_query, other, own) AS candidate_block",
-        )
-    )
-
-    def compare(tile: pd.DataFrame) -> pd.DataFrame:
-        if tile["is_query"].nunique() < 2:
-            return pd.DataFrame()
-        tile = tile.sort_values("symbol")
-        _, vectors = _dense(tile)
-        is_query = tile["is_query"].to_numpy()
-        cosines = vectors[is_query] @ vectors[~is_query].T
-        numbers = pd.factorize(tile["symbol"])[0]
-        cosines[numbers[is_query, None] == numbers[~is_query]] = -np.inf
-        return summarise(tile[is_query], tile[~is_query], cosines)
-
-    return tiles.groupBy(*bucket, "query_block", "candidate_block").applyInPandas(compare, schema)
-
-
-def _dense(profiles: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+def dense(profiles: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """The days that these profiles use, and a matrix with a row for each profile."""
     columns, days = pd.factorize(np.concatenate(profiles["days"].to_list()), sort=True)
     rows = np.repeat(np.arange(len(profiles)), profiles["days"].map(len))
