@@ -64,22 +64,36 @@ def with_position(
 
 
 def with_previous(
-    rows: DataFrame, keys: Sequence[str], order: Order, value: Column, previous: str
+    rows: DataFrame, keys: Sequence[str], order: Order, **values: Column
 ) -> DataFrame:
-    """Give each row the last non-null `value` among the earlier rows of its group."""
-    pieces = _in_pieces(rows, keys, order).withColumn("_value", value)
+    """Add each named column: its last non-null value among the earlier rows of the row's group."""
+    pieces = _in_pieces(rows, keys, order).withColumns(values)
     earlier_pieces = _pieces_of_group(keys).rowsBetween(Window.unboundedPreceding, -1)
-    row_with_value = F.when(F.col("_value").isNotNull(), F.col("_row"))
-    carried = (
-        pieces.groupBy("_piece")
-        .agg(F.max_by("_value", row_with_value).alias("_last"))
-        .select("_piece", F.last("_last", ignorenulls=True).over(earlier_pieces).alias("_carried"))
-    )
-    earlier_rows = (
-        Window.partitionBy("_piece").orderBy("_row").rowsBetween(Window.unboundedPreceding, -1)
+    lasts = [F.max_by(name, F.when(F.isnotnull(name), F.col("_row"))) for name in values]
+    before = [F.last(name, ignorenulls=True).over(earlier_pieces).alias(name) for name in values]
+    carried = pieces.groupBy("_piece").agg(*lasts).toDF("_piece", *values).select("_piece", *before)
+    local = {name: F.last(name, ignorenulls=True).over(_earlier_in_piece()) for name in values}
+    return (
+        pieces.withColumns(local)
+        .join(carried.select("_piece", F.struct(*values).alias("_carried")), "_piece")
+        .select(*rows.columns, *[F.coalesce(n, f"_carried.{n}").alias(n) for n in values])
     )
+
+
+def with_total_before(
+    rows: DataFrame, keys: Sequence[str], order: Order, amount: str, total: str
+) -> DataFrame:
+    """Add `total`, the sum of `amount` over the earlier rows of the row's group."""
+    pieces = _in_pieces(rows, keys, order)
+    earlier_pieces = _pieces_of_group(keys).rowsBetween(Window.unboundedPreceding, -1)
+    sums = pieces.groupBy("_piece").agg(F.sum(amount).alias(amount))
+    carried = sums.select("_piece", F.sum(amount).over(earlier_pieces).alias("_carried"))
     return (
-        pieces.withColumn("_local", F.last("_value", ignorenulls=True).over(earlier_rows))
+        pieces.withColumn("_local", F.sum(amount).over(_earlier_in_piece()))
         .join(carried, "_piece")
-        .select(*rows.columns, F.coalesce("_local", "_carried").alias(previous))
+        .select(*rows.columns, (F.zeroifnull("_carried") + F.zeroifnull("_local")).alias(total))
     )
+
+
+def _earlier_in_piece():
+    return Window.partitionBy("_piece").orderBy("_row").rowsBetween(Window.unboundedPreceding, -1)

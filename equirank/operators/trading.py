@@ -62,7 +62,7 @@ def signal_changes(signalled: DataFrame) -> DataFrame:
     columns = ["check_id", "symbol", "checked_at", "stock_price", "trade_signal"]
     priced = signalled.where("trade_signal IS NOT NULL").select(*columns)
     return (
-        with_previous(priced, ["symbol"], CHECK_ORDER, F.struct("check_id", "trade_signal"), "last")
+        with_previous(priced, ["symbol"], CHECK_ORDER, last=F.struct("check_id", "trade_signal"))
         .where("trade_signal <> last.trade_signal")
         .select(*columns, F.col("last.check_id").alias("previous_check_id"))
     )
@@ -101,6 +101,13 @@ def latest_trades(parsed: DataFrame) -> DataFrame:
     )
 
 
+def unapplied_trades(trades: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The trades whose record is later than any that has already supplied their ledger row."""
+    held = ledger.select("trade_id", F.col("record_id").alias("held"))
+    later = trades.join(held, "trade_id", "left").where("held IS NULL OR record_id > held")
+    return later.drop("held")
+
+
 def daily_positions(ledger: DataFrame, prices: DataFrame) -> DataFrame:
     """Each symbol's position and cash after every day with trades, valued at the last close.
 
@@ -156,7 +163,7 @@ def audit_trades(ledger: DataFrame, signalled: DataFrame) -> DataFrame:
     order = ["moment", F.asc_nulls_last("check_id"), "trade_id"]
     check = F.when(F.isnotnull("check_id"), F.struct("check_id", "trade_signal", "stock_price"))
     return (
-        with_previous(timeline, ["symbol"], order, check, "standing")
+        with_previous(timeline, ["symbol"], order, standing=check)
         .where("trade_id IS NOT NULL")
         .select(
             "trade_id",

@@ -62,3 +62,25 @@ SELECT trade_id, check_id, trade_signal, {finite("price - stock_price")} AS pric
 FROM ({MERGED_LEDGER}) trades
 ASOF LEFT JOIN checks ON trades.symbol = checks.symbol AND traded_at >= checked_at
 """
+
+REALISED_TRADE_PROFIT = f"""
+WITH lots AS (
+    SELECT *, sum(qty) OVER (PARTITION BY symbol, trade_type ORDER BY traded_at, trade_id) AS upto,
+           row_number() OVER (ORDER BY traded_at, trade_id) AS turn
+    FROM ({MERGED_LEDGER})
+    WHERE symbol IS NOT NULL AND trade_type IN ('buy', 'sell')
+      AND isfinite(price) AND isfinite(qty) AND qty > 0
+), matches AS (
+    SELECT own.*, own.turn > other.turn AS closes,
+           least(own.upto, other.upto) - greatest(own.upto - own.qty, other.upto - other.qty)
+               AS shares,
+           if(own.trade_type = 'sell', 1, -1) * (own.price - other.price) AS gain
+    FROM lots own LEFT JOIN lots other
+      ON own.symbol = other.symbol AND own.trade_type <> other.trade_type
+     AND other.upto > own.upto - own.qty AND own.upto > other.upto - other.qty
+)
+SELECT trade_id, symbol, trade_type, sum(if(closes, shares, 0)) AS closed_qty,
+       sum(if(closes, shares * gain, 0)) AS realised_profit,
+       greatest(max(qty) - sum(if(closes IS NULL, 0, shares)), 0) AS open_qty
+FROM matches GROUP BY ALL
+"""

@@ -39,7 +39,7 @@ def test_positions_match_a_window(skewed, keys):
 def test_previous_values_carry_across_partitions(skewed):
     earlier = Window.partitionBy("key").orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
     expected = skewed.withColumn("before", F.last("value", ignorenulls=True).over(earlier))
-    assert_same_rows(with_previous(skewed, ["key"], ["id"], F.col("value"), "before"), expected)
+    assert_same_rows(with_previous(skewed, ["key"], ["id"], before=F.col("value")), expected)
 
 
 def test_a_hot_group_is_numbered_by_several_tasks(skewed):
