@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from equirank.operators.portfolios import pick_legs
+from equirank.operators.portfolios import CrowdedDays, pick_legs
 from equirank.operators.scores import MODEL_DAY
 
 _HOLDINGS_SCHEMA = """
@@ -14,7 +14,7 @@ _HOLDINGS_SCHEMA = """
 """
 
 
-def buffered_holdings(panel: DataFrame, band: int) -> DataFrame:
+def buffered_holdings(panel: DataFrame, band: int, crowded: CrowdedDays | None = None) -> DataFrame:
     """Each model's daily `k` holdings when a symbol is kept while it is in the top `band` * `k`.
 
     Spark first cuts every date down to that band. A date's holdings depend on those of the date
@@ -23,7 +23,7 @@ def buffered_holdings(panel: DataFrame, band: int) -> DataFrame:
     widened = panel.withColumns({"capacity": F.col("k"), "k": F.col("k").cast("bigint") * band})
     candidates = F.sort_array(F.collect_list(F.struct("place", "symbol", "log_return")))
     return (
-        pick_legs(widened, ["model_id"])
+        pick_legs(widened, ["model_id"], crowded)
         .where("is_long")
         .groupBy(*MODEL_DAY, "capacity")
         .agg(candidates.alias("candidates"))

@@ -2,27 +2,40 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from equirank.operators.portfolios import leg_returns
 
 
 def with_turnover(picks: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The leg returns with `turnover`: the summed change of all weights since the last date."""
+    """The leg returns with `turnover`: the summed change of all weights since the last date.
+
+    All of a date's holdings have the same absolute weight, so it is enough to count them, and to
+    count those that were on the same side the date before. No leg is gathered into one value.
+    """
     side = F.col("is_long").cast("int") - F.col("is_short").cast("int")
-    holding = F.when(side != 0, F.struct("symbol", side / F.least("k", "n_symbols")))
-    days = leg_returns(picks, keys, [F.map_from_entries(F.collect_list(holding)).alias("weights")])
-    before = F.lag("weights").over(Window.partitionBy(*keys).orderBy("trade_date"))
-    changes = F.map_zip_with(
-        "weights",
-        F.coalesce("before", F.create_map().cast("map<string, double>")),
-        lambda _, new, old: F.abs(F.zeroifnull(new) - F.zeroifnull(old)),
-    )
-    turnover = F.aggregate(F.map_values(changes), F.lit(0.0), lambda total, step: total + step)
-    return (
-        days.withColumn("before", before).withColumn("turnover", turnover).drop("weights", "before")
-    )
+    own_picks = Window.partitionBy(*keys, "symbol").orderBy("trade_date")
+    same_side = (side != 0) & (side == F.lag(side).over(own_picks))
+    marked = picks.withColumn("held_on", F.when(same_side, F.lag("trade_date").over(own_picks)))
+    latest = F.max("held_on").over(Window.partitionBy(*keys, "trade_date"))
+    counts = [
+        F.count_if(side != 0).alias("n_held"),
+        F.max(1 / F.least("k", "n_symbols")).alias("weight"),
+        F.max("held_on").alias("held_on"),
+        F.count_if(F.col("held_on") == F.col("latest")).alias("n_held_then"),
+    ]
+    days = leg_returns(marked.withColumn("latest", latest), keys, counts)
+
+    def before(name: str, first: float | None = None) -> Column:
+        return F.lag(name, 1, first).over(Window.partitionBy(*keys).orderBy("trade_date"))
+
+    n_kept = F.when(F.col("held_on") == before("trade_date"), F.col("n_held_then")).otherwise(0)
+    opened = (F.col("n_held") - n_kept) * F.col("weight")
+    closed = (before("n_held", 0) - n_kept) * before("weight", 0.0)
+    resized = n_kept * F.abs(F.col("weight") - before("weight", 0.0))
+    traded = days.withColumn("turnover", opened + closed + resized)
+    return traded.drop("n_held", "weight", "held_on", "n_held_then")
 
 
 def symbol_attribution(picks: DataFrame, keys: Sequence[str]) -> DataFrame:

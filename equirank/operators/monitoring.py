@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from equirank.columns import FEATURE_TABLE, FEATURES, LABEL, VOLUME_FEATURES
 from equirank.functions.numbers import finite
 from equirank.functions.times import month_start, period_name
+from equirank.operators.joins import lookup_join
 
 # A KLL sketch of this size is within 0.15% of the true rank 99 times in 100.
 _SKETCH_SIZE = 2000
@@ -101,7 +102,6 @@ def scored_symbol_counts(predictions: DataFrame, requests: DataFrame) -> DataFra
         "n_symbols": F.approx_count_distinct("symbol", _DISTINCT_ERROR),
         "n_symbol_days": F.approx_count_distinct("symbol_day", _DISTINCT_ERROR),
     }
-    rows = predictions.join(requests.select("model_id", "user_id"), "model_id").withColumn(
-        "symbol_day", F.xxhash64("symbol", "trade_date")
-    )
+    hashed = predictions.withColumn("symbol_day", F.xxhash64("symbol", "trade_date"))
+    rows = lookup_join(hashed, requests.select("model_id", "user_id"), ["model_id"], ["symbol_day"])
     return _by_month_and_overall(rows, "user_id", measures)

@@ -9,16 +9,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from equirank.operators.joins import by_group_size
+from equirank.operators.joins import by_group_size, lookup_table
 from equirank.operators.ordering import with_position
 from equirank.operators.scores import MODEL_DAY
-from equirank.session import heavy_partitions, shuffle_partitions
+from equirank.session import heavy_partitions
 from equirank.sources.workspace import checkpoint
 
 # Derived scores are rounded before ranking, so that rounding noise cannot break a tie.
 SCORE_DECIMALS = 9
 
-# Where every row needs its rank, a cross-section of up to this many is ranked within one task.
+# A cross-section of up to this many rows is ranked within one task.
 WINDOW_ROWS = 50_000
 
 
@@ -27,43 +27,70 @@ def best_first() -> list[Column]:
     return [F.desc_nulls_last("score"), F.asc("symbol")]
 
 
-def with_daily_position(panel: DataFrame, window_rows: int = WINDOW_ROWS) -> DataFrame:
-    """Give every row of the models' panel its `position` from 0 among the date's `n_symbols`."""
+def with_daily_position(
+    panel: DataFrame, window_rows: int = WINDOW_ROWS, day: list[str] = MODEL_DAY
+) -> DataFrame:
+    """Give every row its `position` from 0 among the `n_symbols` of its run's date, `day`."""
 
     def by_window(rows: DataFrame) -> DataFrame:
-        ranked = Window.partitionBy(*MODEL_DAY).orderBy(*best_first())
+        ranked = Window.partitionBy(*day).orderBy(*best_first())
         whole = ranked.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         position = F.row_number().over(ranked).cast("bigint") - 1
         return rows.withColumns({"position": position, "n_symbols": F.count("*").over(whole)})
 
     def in_pieces(rows: DataFrame) -> DataFrame:
-        return with_position(rows, MODEL_DAY, best_first(), "position", "n_symbols")
+        return with_position(rows, day, best_first(), "position", "n_symbols")
+
+    return by_group_size(checkpoint(panel), day, window_rows, by_window, in_pieces)
+
+
+def with_places(scored: DataFrame, leg_size: int) -> DataFrame:
+    """As `pick_legs` for a single run, but the rows in neither leg stay."""
+    ranked = with_daily_position(scored, day=["trade_date"])
+    placed = ranked.withColumns({"place": F.col("position") + 1, "k": F.lit(leg_size)})
+    return _with_leg_flags(placed).drop("position", "k")
 
-    return by_group_size(checkpoint(panel), MODEL_DAY, window_rows, by_window, in_pieces)
 
+class CrowdedDays:
+    """The dates on which a run has too many symbols to be ranked by one task.
 
-def spread_days(panel: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Do the first shuffle of `pick_legs` early, before each row is copied for several runs."""
-    salted = _with_salt(panel)
-    return salted.repartition(heavy_partitions(panel), *keys, "trade_date", "_salt")
+    They are counted from `rows`: the panel, or a table that is cheaper to read and has at least
+    the panel's rows for each of `keys` and date.
+    """
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str] = (), limit: int = WINDOW_ROWS) -> None:
+        self._day = [*keys, "trade_date"]
+        salts = rows.groupBy(*self._day).agg(F.ceil(F.count("*") / limit).alias("_n_salts"))
+        self._salts = checkpoint(salts.where("_n_salts > 1"))
+        self.exist = not self._salts.isEmpty()
 
+    def salted(self, panel: DataFrame) -> DataFrame:
+        """Add `_salt`, which cuts a crowded date into parts and is 0 on every other date."""
+        if "_salt" in panel.columns:
+            return panel
+        salt = F.pmod(F.xxhash64("symbol"), F.coalesce("_n_salts", F.lit(1))).alias("_salt")
+        return panel.join(lookup_table(self._salts), self._day, "left").select(*panel.columns, salt)
 
-def _with_salt(panel: DataFrame) -> DataFrame:
-    if "_salt" in panel.columns:
-        return panel
-    n_salts = F.lit(shuffle_partitions(panel.sparkSession))
-    return panel.withColumn("_salt", F.pmod(F.xxhash64("symbol"), n_salts))
+    def spread(self, panel: DataFrame) -> DataFrame:
+        """Do the shuffle of `pick_legs` early, before each row is copied for several runs."""
+        if not self.exist:
+            return panel.repartition(heavy_partitions(panel), *self._day)
+        return self.salted(panel).repartition(heavy_partitions(panel), *self._day, "_salt")
 
 
-def pick_legs(panel: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+def pick_legs(
+    panel: DataFrame, keys: Sequence[str] = (), crowded: CrowdedDays | None = None
+) -> DataFrame:
     """Keep each date's first and last `k` rows, with `place`, `n_symbols` and a flag per leg.
 
-    No task sees a whole cross-section. Its rows are first spread over salts, each of which keeps
-    its own two ends and counts the rows in between. Only those ends are then ranked together.
+    The panel is shuffled once. A crowded date is spread over salts, each of which keeps its own
+    two ends and counts the rows in between, and only such ends are then ranked a second time.
     """
-    day = [*keys, "trade_date"]
-    salted = _with_salt(panel).withColumn("_dropped", F.lit(0))
-    ends = _keep_ends(_keep_ends(salted, [*day, "_salt"]), day)
+    day, crowded = [*keys, "trade_date"], crowded or CrowdedDays(panel, keys)
+    rows = panel.withColumn("_dropped", F.lit(0))
+    if crowded.exist:
+        rows = _keep_ends(crowded.salted(rows), [*day, "_salt"])
+    ends = _keep_ends(rows, day)
     place = F.expr("IF(_rank <= k, _rank, _rank + _dropped_before)")
     n_symbols = F.expr("_count + _dropped_before")
     placed = ends.select(*panel.columns, place.alias("place"), n_symbols.alias("n_symbols"))
@@ -94,9 +121,11 @@ def _with_leg_flags(placed: DataFrame) -> DataFrame:
     )
 
 
-def pick_leg_sizes(panel: DataFrame, keys: Sequence[str], sizes: Sequence[int]) -> DataFrame:
+def pick_leg_sizes(
+    panel: DataFrame, keys: Sequence[str], sizes: Sequence[int], crowded: CrowdedDays | None = None
+) -> DataFrame:
     """The picks for several values of `leg_size`, all cut from one ranking."""
-    widest = pick_legs(panel.withColumn("k", F.lit(max(sizes))), keys)
+    widest = pick_legs(panel.withColumn("k", F.lit(max(sizes))), keys, crowded)
     resized = widest.withColumn("k", F.explode(F.lit(sorted(set(sizes)))))
     return _with_leg_flags(resized).where("is_long OR is_short").withColumn("leg_size", F.col("k"))
 

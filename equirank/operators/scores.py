@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from equirank.columns import BAR_KEY
 from equirank.functions.numbers import finite
 from equirank.functions.text import strip, to_number
+from equirank.operators.joins import lookup_join
 from equirank.operators.ordering import with_position
 
 MODEL_DAY = ["model_id", "trade_date"]
@@ -58,6 +59,14 @@ def current_predictions(predictions: DataFrame) -> DataFrame:
     )
 
 
+def winning_predictions(arrived: DataFrame, held: DataFrame) -> DataFrame:
+    """Of two sets of current predictions, those `arrived` that are new or beat the `held` one."""
+    rank = F.struct("scored_at", "score")
+    held_ranks = held.select(*PREDICTION_KEY, rank.alias("held"))
+    compared = arrived.join(held_ranks, PREDICTION_KEY, "left")
+    return compared.where(F.isnull("held") | (rank > F.col("held"))).drop("held")
+
+
 def scored_panel(
     current: DataFrame, settings: DataFrame, returns: DataFrame, carry: Sequence[str] = ()
 ) -> DataFrame:
@@ -65,8 +74,9 @@ def scored_panel(
 
     `carry` names further columns of `settings` to keep.
     """
+    wanted = settings.select("model_id", "start", "k", *carry)
     return (
-        current.join(settings, "model_id")
+        lookup_join(current, wanted, ["model_id"], BAR_KEY, filter_early=True)
         .where(F.col("trade_date") >= F.col("start"))
         .join(returns, BAR_KEY)
         .select(*MODEL_DAY, "symbol", "score", "log_return", "k", *carry)

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,9 +16,10 @@ from equirank.operators.backtesting import (
     random_backtest,
 )
 from equirank.operators.buffering import buffered_holdings
-from equirank.operators.portfolios import SCORE_DECIMALS
+from equirank.operators.portfolios import SCORE_DECIMALS, CrowdedDays
 from equirank.plans import inputs
 from equirank.plans.datasets import DatasetFolder
+from equirank.session import run_together
 from equirank.settings import (
     BACKTEST_START,
     LEG_SIZE,
@@ -60,16 +62,23 @@ _log = logging.getLogger(__name__)
 def write_real_results(curves: DataFrame, folder: str, keys: Sequence[str] = ()) -> DataFrame:
     """Write `real_equity` and `real_metrics` as headed CSV, and return the computed curves."""
     curves = checkpoint(curves)
-    write_csv(curves.select(*keys, "trade_date", *CURVES), f"{folder}/real_equity")
-    write_csv(equity.curve_metrics(curves, keys), f"{folder}/real_metrics")
+    run_together(
+        curves.sparkSession,
+        lambda: write_csv(curves.select(*keys, "trade_date", *CURVES), f"{folder}/real_equity"),
+        lambda: write_csv(equity.curve_metrics(curves, keys), f"{folder}/real_metrics"),
+    )
     return curves
 
 
 def write_random_results(curves: DataFrame, folder: str, keys: Sequence[str] = ()) -> DataFrame:
     """Write `simul_equity` and `simul_metrics` as headed CSV, and return the computed curves."""
     curves = checkpoint(curves)
-    write_csv(curves.select(*keys, "simulation", "trade_date", *CURVES), f"{folder}/simul_equity")
-    write_csv(equity.average_metrics(curves, keys), f"{folder}/simul_metrics")
+    levels = curves.select(*keys, "simulation", "trade_date", *CURVES)
+    run_together(
+        curves.sparkSession,
+        lambda: write_csv(levels, f"{folder}/simul_equity"),
+        lambda: write_csv(equity.average_metrics(curves, keys), f"{folder}/simul_metrics"),
+    )
     return curves
 
 
@@ -117,10 +126,11 @@ def backtest_score_files(
         _log.warning("%(n_scores)d scores for %(n_market_rows)d market rows", counts)
 
     panel = backtest_period(market.join(numbered, "row_index", "left"), start, leg_size)
+    crowded = CrowdedDays(market)
     if n_runs > 0:
         runs = panel.withColumn("n_runs", F.lit(n_runs))
-        write_random_results(random_backtest(runs, [], seed), folder)
-    return write_real_results(backtest(panel), folder)
+        write_random_results(random_backtest(runs, [], seed, crowded=crowded), folder)
+    return write_real_results(backtest(panel, crowded=crowded), folder)
 
 
 def score_file_metrics(
@@ -149,9 +159,18 @@ def scored_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.model_panel(spark, data_dir)
 
 
+def _crowded_model_days(spark: SparkSession, data_dir: str) -> CrowdedDays:
+    return CrowdedDays(read_table(spark, data_dir, "predictions"), MODEL)
+
+
+def _crowded_market_days(spark: SparkSession, data_dir: str, start: date) -> CrowdedDays:
+    return CrowdedDays(inputs.current_prices(spark, data_dir).where(F.col("trade_date") >= start))
+
+
 def model_picks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of every model's legs, with their returns and the leg size."""
-    return portfolios.pick_legs(inputs.model_panel(spark, data_dir), MODEL)
+    panel = inputs.model_panel(spark, data_dir)
+    return portfolios.pick_legs(panel, MODEL, _crowded_model_days(spark, data_dir))
 
 
 def portfolio_picks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,7 +185,7 @@ def leg_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every model's equity curves, without writing them."""
-    return backtest(inputs.model_panel(spark, data_dir), MODEL)
+    return equity.equity_curves(leg_returns(spark, data_dir), MODEL)
 
 
 def backtest_models(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -180,19 +199,24 @@ def backtest_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return equity.curve_metrics(model_curves(spark, data_dir), MODEL)
 
 
+def _random_curves(
+    spark: SparkSession, data_dir: str, seed: int, keep: Sequence[str] = ()
+) -> DataFrame:
+    panel = inputs.model_panel(spark, data_dir, carry=["n_runs"], only=F.col("n_runs") >= 1)
+    return random_backtest(panel, MODEL, seed, keep, _crowded_model_days(spark, data_dir))
+
+
 def random_baseline(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = SEED
 ) -> DataFrame:
     """Backtest random picks from each model's own symbols and dates, as its benchmark."""
-    panel = inputs.model_panel(spark, data_dir, carry=["n_runs"])
-    curves = random_backtest(panel, MODEL, seed, ["n_symbols", "long_symbols", "short_symbols"])
+    curves = _random_curves(spark, data_dir, seed, ["n_symbols", "long_symbols", "short_symbols"])
     return write_random_results(curves, output_folder(spark, output_dir, "random_baseline"), MODEL)
 
 
 def random_baseline_metrics(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """Average the metrics over each model's random runs, as the yardstick for its real ones."""
-    panel = inputs.model_panel(spark, data_dir, carry=["n_runs"])
-    return equity.average_metrics(random_backtest(panel, MODEL, seed), MODEL)
+    return equity.average_metrics(_random_curves(spark, data_dir, seed), MODEL)
 
 
 def volume_momentum_backtest(
@@ -202,8 +226,9 @@ def volume_momentum_backtest(
     rows = features.volume_features(inputs.traded_values(spark, data_dir))
     score = F.round("cv_rel_5_10", SCORE_DECIMALS).alias("score")
     scored = rows.select("trade_date", "symbol", "log_return", score)
-    panel = backtest_period(scored, as_date(start, "start"), at_least(leg_size, 1, "leg_size"))
-    return backtest(panel, keep=["longs", "shorts"])
+    start = as_date(start, "start")
+    panel = backtest_period(scored, start, at_least(leg_size, 1, "leg_size"))
+    return backtest(panel, [], ["longs", "shorts"], _crowded_market_days(spark, data_dir, start))
 
 
 def feature_backtest_sweep(
@@ -212,9 +237,11 @@ def feature_backtest_sweep(
     """Backtest each relative change as a score, same day and, free of look-ahead, a bar later."""
     k = F.lit(at_least(leg_size, 1, "leg_size"))
     rows = features.volume_features(inputs.traded_values(spark, data_dir))
-    panel = lagged_score_runs(rows, RELATIVE_CHANGES, as_date(start, "start"))
+    start = as_date(start, "start")
+    crowded = _crowded_market_days(spark, data_dir, start)
+    panel = lagged_score_runs(rows, RELATIVE_CHANGES, start, crowded).withColumn("k", k)
     run, n_features = F.col("run"), len(RELATIVE_CHANGES)
-    return equity.curve_metrics(backtest(panel.withColumn("k", k), ["run"]), ["run"]).select(
+    return equity.curve_metrics(backtest(panel, ["run"], crowded=crowded), ["run"]).select(
         F.lit(RELATIVE_CHANGES)[run % n_features].alias("feature"),
         (run >= n_features).cast("int").alias("lag_bars"),
         "metric",
@@ -228,7 +255,8 @@ def leg_size_sweep(
     """Show how every model's metrics change with the number of symbols per leg."""
     at_least(min(leg_sizes), 1, "each leg size")
     keys = [*MODEL, "leg_size"]
-    picks = portfolios.pick_leg_sizes(inputs.model_panel(spark, data_dir), MODEL, leg_sizes)
+    panel, crowded = inputs.model_panel(spark, data_dir), _crowded_model_days(spark, data_dir)
+    picks = portfolios.pick_leg_sizes(panel, MODEL, leg_sizes, crowded)
     curves = equity.equity_curves(portfolios.leg_returns(picks, keys), keys)
     return equity.curve_metrics(curves, keys)
 
@@ -236,8 +264,8 @@ def leg_size_sweep(
 def ensemble_backtest(spark: SparkSession, data_dir: str, leg_size: int = LEG_SIZE) -> DataFrame:
     """Blend the scores of all models on the same universe and backtest the consensus."""
     k = F.lit(at_least(leg_size, 1, "leg_size"))
-    panel = inputs.model_panel(spark, data_dir, carry=["universe"])
-    panel = checkpoint(panel.where("universe IS NOT NULL").drop("k"))
+    panel = inputs.model_panel(spark, data_dir, carry=["universe"], only=F.isnotnull("universe"))
+    panel = checkpoint(panel.drop("k"))
     ranges = ensembles.score_ranges(panel)
     day = ["universe", "trade_date"]
     return (
@@ -249,5 +277,6 @@ def ensemble_backtest(spark: SparkSession, data_dir: str, leg_size: int = LEG_SI
 
 def buffered_portfolio(spark: SparkSession, data_dir: str, band: int = 2) -> DataFrame:
     """Backtest a long leg that keeps a holding until it leaves the model's top `band` times k."""
-    holdings = buffered_holdings(inputs.model_panel(spark, data_dir), at_least(band, 1, "band"))
+    panel, crowded = inputs.model_panel(spark, data_dir), _crowded_model_days(spark, data_dir)
+    holdings = buffered_holdings(panel, at_least(band, 1, "band"), crowded)
     return holdings.withColumn("long_only", equity.compound("longs", MODEL))

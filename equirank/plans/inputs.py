@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from equirank.columns import BAR_COLUMNS, SPLITS
@@ -13,6 +13,7 @@ from equirank.operators.requests import backtest_settings
 from equirank.settings import Cutoffs, at_least
 from equirank.sources.symbol_store import SymbolStore
 from equirank.sources.tables import BAR_SCHEMA, read_table
+from equirank.sources.text_files import read_universe_files
 from equirank.sources.workspace import checkpoint
 
 
@@ -22,35 +23,62 @@ def price_store(spark: SparkSession, folder: str) -> SymbolStore:
     return SymbolStore(spark, f"{folder}/prices", schema)
 
 
-def current_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The `prices` table, or the store that follows it once the data folder has been refreshed."""
-    store = price_store(spark, data_dir)
+def current_prices(
+    spark: SparkSession,
+    data_dir: str,
+    wanted: DataFrame | None = None,
+    store_dir: str | None = None,
+) -> DataFrame:
+    """The `prices` table, or the store that follows it once the data folder has been refreshed.
+
+    `store_dir` names a store that is kept elsewhere. With `wanted`, the bars of symbols that it
+    does not list may be left unread.
+    """
+    store = price_store(spark, store_dir or data_dir)
     if store.is_seeded():
-        return store.read().select(*BAR_COLUMNS)
+        return store.read(wanted).select(*BAR_COLUMNS)
+    if store_dir is not None:
+        raise FileNotFoundError(f"{store_dir} holds no price store")
     return read_table(spark, data_dir, "prices")
 
 
-def ingested_tickers(
-    spark: SparkSession, data_dir: str, names: Sequence[str] | None, ticker_limit: int
-) -> DataFrame:
+def universe_lines(spark: SparkSession, data_dir: str, list_files: str | None = None) -> DataFrame:
+    """The lines of the ticker lists: the table of them, or the CSV files under `list_files`."""
+    if list_files is None:
+        return read_table(spark, data_dir, "universe_lines")
+    return read_universe_files(spark, list_files)
+
+
+def ingested_tickers(lines: DataFrame, names: Sequence[str] | None, ticker_limit: int) -> DataFrame:
     """The `universe` and `symbol` of the tickers that ingest takes from each list."""
-    lines = read_table(spark, data_dir, "universe_lines")
     tickers = universes.ordered_tickers(lines, names, at_least(ticker_limit, 1, "ticker_limit"))
     return tickers.where("ingested").select("universe", "symbol")
 
 
-def traded_values(spark: SparkSession, data_dir: str, universe: str | None = None) -> DataFrame:
+def traded_values(
+    spark: SparkSession,
+    data_dir: str,
+    universe: str | None = None,
+    list_files: str | None = None,
+    store_dir: str | None = None,
+) -> DataFrame:
     """The bars that features are made from, for one universe or for all stored symbols."""
-    values = features.traded_values(current_prices(spark, data_dir))
     if universe is None:
-        return values
-    lines = read_table(spark, data_dir, "universe_lines")
-    return universes.restrict_to_universe(values, lines, universe)
+        return features.traded_values(current_prices(spark, data_dir, store_dir=store_dir))
+    lines = universe_lines(spark, data_dir, list_files)
+    prices = current_prices(spark, data_dir, universes.listed_tickers(lines, [universe]), store_dir)
+    return universes.restrict_to_universe(features.traded_values(prices), lines, universe)
 
 
-def filled_features(spark: SparkSession, data_dir: str, universe: str) -> DataFrame:
+def filled_features(
+    spark: SparkSession,
+    data_dir: str,
+    universe: str,
+    list_files: str | None = None,
+    store_dir: str | None = None,
+) -> DataFrame:
     """A universe's label and features, with gaps filled but nothing scaled."""
-    table = features.feature_table(traded_values(spark, data_dir, universe))
+    table = features.feature_table(traded_values(spark, data_dir, universe, list_files, store_dir))
     return features.fill_with_symbol_means(table)
 
 
@@ -60,11 +88,12 @@ def prepared_rows(
     universe: str,
     cutoffs: Cutoffs,
     splits: Sequence[str] = SPLITS,
+    store_dir: str | None = None,
 ) -> DataFrame:
     """A universe's scaled rows in the wanted splits, without writing any dataset files."""
     wanted = datasets.split_name(cutoffs).isin(list(splits))
-    filled = checkpoint(filled_features(spark, data_dir, universe).where(wanted))
-    return datasets.scaled_datasets(filled, cutoffs)
+    filled = filled_features(spark, data_dir, universe, store_dir=store_dir)
+    return datasets.scaled_datasets(checkpoint(filled.where(wanted)), cutoffs)
 
 
 def market_rows(spark: SparkSession, data_dir: str, start: date) -> DataFrame:
@@ -79,7 +108,11 @@ def backtest_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Data
     return settings, realised_returns(current_prices(spark, data_dir), earliest)
 
 
-def model_panel(spark: SparkSession, data_dir: str, carry: Sequence[str] = ()) -> DataFrame:
-    """Every requested model's current scores with the returns they earned."""
+def model_panel(
+    spark: SparkSession, data_dir: str, carry: Sequence[str] = (), only: Column | None = None
+) -> DataFrame:
+    """The current scores of every requested model, or `only` some, with the returns they earned."""
     current = scores.current_predictions(read_table(spark, data_dir, "predictions"))
-    return scores.scored_panel(current, *backtest_inputs(spark, data_dir), carry)
+    settings, returns = backtest_inputs(spark, data_dir)
+    settings = settings if only is None else settings.where(only)
+    return scores.scored_panel(current, settings, returns, carry)

@@ -1,19 +1,33 @@
-"""Jobs around the buy-or-sell rule and the trade ledger."""
+"""Jobs around the buy-or-sell rule and the trade ledger.
+
+The reports read the ledger that is maintained under `ledger_dir` or in the data folder, or else
+the `trade_ledger` table, together with the records that are still waiting.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from equirank.columns import TRADE_COLUMNS
-from equirank.functions.times import utc_date
 from equirank.operators import trading
+from equirank.operators.lots import match_lots
 from equirank.plans import inputs
 from equirank.settings import BUY_THRESHOLD
 from equirank.sources.keyed_table import KeyedTable
 from equirank.sources.parquet_files import write_parquet
+from equirank.sources.pruning import may_match
 from equirank.sources.tables import TRADE_SCHEMA, read_table
 from equirank.sources.workspace import checkpoint, output_folder
 
-__all__ = ["threshold_signals", "upsert_trade_ledger", "ledger_positions", "trade_signal_audit"]
+__all__ = [
+    "threshold_signals",
+    "upsert_trade_ledger",
+    "ledger_positions",
+    "realised_trade_profit",
+    "trade_signal_audit",
+]
+
+# A record may correct a trade of any age, so the ledger is divided by id and not by time.
+_LEDGER_BUCKETS = 8
 
 
 def threshold_signals(
@@ -24,31 +38,34 @@ def threshold_signals(
     return trading.signals(checks, threshold)
 
 
+def _ledger_table(spark: SparkSession, folder: str) -> KeyedTable:
+    schema = f"{TRADE_SCHEMA}, record_id bigint"
+    bucket = F.pmod(F.xxhash64("trade_id"), F.lit(_LEDGER_BUCKETS))
+    return KeyedTable(spark, f"{folder}/ledger", schema, ["trade_id"], bucket)
+
+
+def _opening_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "trade_ledger").selectExpr("*", "bigint(NULL) AS record_id")
+
+
 def open_ledger(spark: SparkSession, data_dir: str, folder: str) -> KeyedTable:
     """The ledger under `folder`, which starts out as the `trade_ledger` table."""
-    schema = f"{TRADE_SCHEMA}, record_id bigint"
-    ledger = KeyedTable(spark, f"{folder}/ledger", schema, ["trade_id"], utc_date("traded_at"))
+    ledger = _ledger_table(spark, folder)
     if not ledger.exists():
-        stored = read_table(spark, data_dir, "trade_ledger")
-        ledger.upsert(stored.withColumn("record_id", F.lit(None).cast("bigint")))
+        ledger.upsert(_opening_trades(spark, data_dir))
     return ledger
 
 
 def apply_records(ledger: KeyedTable, records: DataFrame, quarantine: str) -> None:
     """Set the invalid records aside and store the rest, unless a later record already holds.
 
-    Only the trading days that gain or lose a row are rewritten.
+    The stored trades are looked up by id, and only those that change are written.
     """
     parsed = checkpoint(trading.parse_trade_records(records))
     write_parquet(trading.rejected_records(parsed), quarantine)
-    held = ledger.read().select("trade_id", F.struct("record_id", "traded_at").alias("held"))
-    changes = checkpoint(
-        trading.latest_trades(parsed)
-        .join(held, "trade_id", "left")
-        .where("held.record_id IS NULL OR record_id > held.record_id")
-    )
-    replaced = changes.where("held IS NOT NULL").select("trade_id", "held.traded_at")
-    ledger.upsert(changes, withdrawn=replaced)
+    trades = checkpoint(trading.latest_trades(parsed))
+    held = ledger.read(ledger.periods_of(trades)).where(may_match(trades, "trade_id"))
+    ledger.upsert(checkpoint(trading.unapplied_trades(trades, held)))
 
 
 def upsert_trade_ledger(
@@ -64,23 +81,38 @@ def upsert_trade_ledger(
     return ledger.read().select(*TRADE_COLUMNS)
 
 
-def _merged_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows that `upsert_trade_ledger` leaves, without writing them."""
-    records = read_table(spark, data_dir, "trade_records")
-    trades = checkpoint(trading.latest_trades(trading.parse_trade_records(records)))
-    kept = read_table(spark, data_dir, "trade_ledger").join(trades, "trade_id", "left_anti")
-    return kept.unionByName(trades.select(*TRADE_COLUMNS))
+def _current_ledger(spark: SparkSession, data_dir: str, ledger_dir: str | None) -> DataFrame:
+    """The rows that `upsert_trade_ledger` would leave now, without writing them."""
+    ledger = _ledger_table(spark, ledger_dir or data_dir)
+    if ledger_dir is not None and not ledger.exists():
+        raise FileNotFoundError(f"{ledger_dir} holds no ledger")
+    stored = ledger.read() if ledger.exists() else _opening_trades(spark, data_dir)
+    waiting = trading.parse_trade_records(read_table(spark, data_dir, "trade_records"))
+    changes = checkpoint(trading.unapplied_trades(trading.latest_trades(waiting), stored))
+    return stored.join(changes, "trade_id", "left_anti").unionByName(changes).drop("record_id")
 
 
-def ledger_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+def ledger_positions(
+    spark: SparkSession, data_dir: str, ledger_dir: str | None = None
+) -> DataFrame:
     """Turn the ledger into each symbol's running position and cash, valued at the last close."""
     prices = inputs.current_prices(spark, data_dir)
-    return trading.daily_positions(_merged_ledger(spark, data_dir), prices)
+    return trading.daily_positions(_current_ledger(spark, data_dir, ledger_dir), prices)
+
+
+def realised_trade_profit(
+    spark: SparkSession, data_dir: str, ledger_dir: str | None = None
+) -> DataFrame:
+    """Match buys and sells first in, first out, for each trade's profit and the lots still open."""
+    return match_lots(_current_ledger(spark, data_dir, ledger_dir))
 
 
 def trade_signal_audit(
-    spark: SparkSession, data_dir: str, threshold: float = BUY_THRESHOLD
+    spark: SparkSession,
+    data_dir: str,
+    threshold: float = BUY_THRESHOLD,
+    ledger_dir: str | None = None,
 ) -> DataFrame:
     """Check every trade against the buy-or-sell signal that stood for its symbol at the time."""
     signalled = threshold_signals(spark, data_dir, threshold)
-    return trading.audit_trades(_merged_ledger(spark, data_dir), signalled)
+    return trading.audit_trades(_current_ledger(spark, data_dir, ledger_dir), signalled)

@@ -11,6 +11,7 @@ from equirank.session import heavy_partitions
 from equirank.sources import files
 from equirank.sources.csv_files import csv_writer, read_csv
 from equirank.sources.local_rows import local_rows
+from equirank.sources.pruning import few_values
 
 
 @dataclass(frozen=True)
@@ -52,9 +53,12 @@ class SymbolStore:
         writer = writer.options(partitionOverwriteMode="dynamic", maxRecordsPerFile=0)
         writer.mode("overwrite").partitionBy("symbol_key").save(self.folder)
 
-    def read(self, symbols: list[str] | None = None) -> DataFrame:
-        """All rows, or those of the named symbols, for which no other folder is even listed."""
-        paths = [self.folder] if symbols is None else self._folders_of(symbols)
+    def read(self, wanted: DataFrame | None = None) -> DataFrame:
+        """All rows, or at least those of the symbols in `wanted`.
+
+        For a short list of symbols, no other folder is opened or even listed.
+        """
+        paths = [self.folder] if wanted is None else self._folders_of(wanted)
         if not paths:
             return local_rows(self.spark, [], self.schema)
         declared = StructType.fromDDL(self.schema)
@@ -64,8 +68,9 @@ class SymbolStore:
         headed = ", ".join(f"{name} {field.dataType.simpleString()}" for name, field in fields)
         return read_csv(self.spark, paths, headed).toDF(*declared.names)
 
-    def _folders_of(self, symbols: list[str]) -> list[str]:
-        named = local_rows(self.spark, [(symbol,) for symbol in set(symbols)], "symbol string")
-        keys = named.select(symbol_key(F.col("symbol"))).collect()
-        paths = [f"{self.folder}/symbol_key={key}" for (key,) in keys]
+    def _folders_of(self, wanted: DataFrame) -> list[str]:
+        keys = few_values(wanted.select(symbol_key(F.col("symbol")).alias("key")), "key")
+        if keys is None:
+            return [self.folder]
+        paths = [f"{self.folder}/symbol_key={key}" for key in keys]
         return [path for path in paths if files.exists(self.spark, path)]

@@ -12,15 +12,13 @@ from equirank.plans import inputs
 from equirank.plans.ingest import open_price_store
 from equirank.settings import HISTORY_START, TICKER_LIMIT, DateLike, as_date
 from equirank.sources.keyed_table import KeyedTable
+from equirank.sources.pruning import may_match
 from equirank.sources.tables import read_table, stream_table
 from equirank.sources.workspace import checkpoint, output_folder
 from equirank.streaming.runner import for_each_batch
 
 __all__ = ["stream_refresh_prices", "stream_volume_features"]
 
-# A batch with up to this many symbols opens their folders directly; a larger one scans the store.
-_SYMBOLS_LOOKED_UP = 1000
-
 # This many years hold the longest horizon of a symbol that trades on most days.
 _RECENT_YEARS = 4
 
@@ -39,19 +37,16 @@ def stream_refresh_prices(
 
     Each stored bar names its download, so one that is late but older never replaces a newer one.
     """
-    first_day = as_date(start, "start")
-    tickers = inputs.ingested_tickers(spark, data_dir, universes, ticker_limit)
+    first_day, lines = as_date(start, "start"), inputs.universe_lines(spark, data_dir)
+    tickers = inputs.ingested_tickers(lines, universes, ticker_limit)
     folder = output_folder(spark, output_dir, "stream_refresh_prices")
     store = open_price_store(spark, data_dir, folder)
 
     def apply(downloads: DataFrame, _: int) -> None:
-        landed = lookup_table(downloads.select("download_id"))
-        quote_rows = read_table(spark, data_dir, "quote_rows").join(landed, "download_id", "semi")
+        landed = may_match(downloads, "download_id")
+        quote_rows = read_table(spark, data_dir, "quote_rows").where(landed)
         fetched = checkpoint(quotes.fetched_histories(downloads, quote_rows, tickers, first_day))
-        supplied = fetched.select("symbol").distinct()
-        few = supplied.count() <= _SYMBOLS_LOOKED_UP
-        stored = store.read([symbol for (symbol,) in supplied.collect()] if few else None)
-        store.replace(quotes.newer_than_stored(fetched, stored))
+        store.replace(quotes.newer_than_stored(fetched, store.read(fetched)))
 
     arrivals = stream_table(spark, data_dir, "quote_downloads", files_per_batch)
     for_each_batch(arrivals, apply, folder, poll_seconds)
@@ -68,7 +63,7 @@ def stream_volume_features(
     """Maintain each bar's log return and trailing sums in `volume_features` as bars arrive.
 
     The table doubles as the state. A batch corrects each symbol from its earliest new bar on, so
-    a late bar rewrites the years since then and an ordinary day only the current one.
+    an ordinary bar adds one row, and a late one also rewrites its own symbol's later rows.
     """
     folder = output_folder(spark, output_dir, "stream_volume_features")
     numbers = ", ".join(f"{name} double" for name in ["adj_close", LABEL, "cv", *TRAILING_SUMS])
@@ -81,7 +76,8 @@ def stream_volume_features(
     def apply(prices: DataFrame, _: int) -> None:
         new = checkpoint(features.traded_values(prices))
         if table.exists():
-            new = checkpoint(new.join(table.read(table.periods_of(new)), BAR_KEY, "left_anti"))
+            held = table.read(table.periods_of(new)).where(may_match(new, "symbol"))
+            new = checkpoint(new.join(held, BAR_KEY, "left_anti"))
         since = lookup_table(new.groupBy("symbol").agg(F.min("trade_date").alias("since")))
         stored = _bars_in_reach(table, since).select(*new.columns, "bar_no")
         bars = stored.unionByName(new, allowMissingColumns=True).join(since, "symbol")
@@ -101,8 +97,10 @@ def _bars_in_reach(table: KeyedTable, since: DataFrame) -> DataFrame:
     """
     years = table.periods()
     first_year = since.agg(F.min(F.year("since"))).first()[0] if years else None
-    old_years = [year for year in years if int(year) < (first_year or 0) - _RECENT_YEARS]
-    recent = table.read(set(years) - set(old_years))
+    if first_year is None:
+        return table.read([])
+    old_years = [year for year in years if int(year) < first_year - _RECENT_YEARS]
+    recent = table.read(set(years) - set(old_years)).where(may_match(since, "symbol"))
     if not old_years:
         return recent
     enough = F.expr(f"count_if(trade_date < since) >= {max(HORIZONS)} OR min(bar_no) = 1")
@@ -110,4 +108,5 @@ def _bars_in_reach(table: KeyedTable, since: DataFrame) -> DataFrame:
     sparse = lookup_table(since.join(covered.where("enough"), "symbol", "left_anti"))
     if sparse.isEmpty():
         return recent
-    return recent.unionByName(table.read(old_years).join(sparse, "symbol", "left_semi"))
+    old = table.read(old_years).where(may_match(sparse, "symbol"))
+    return recent.unionByName(old.join(sparse, "symbol", "left_semi"))

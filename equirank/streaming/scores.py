@@ -13,6 +13,8 @@ from equirank.settings import UNIVERSE, Cutoffs
 from equirank.sources import files
 from equirank.sources.keyed_table import KeyedTable
 from equirank.sources.local_rows import local_rows
+from equirank.sources.parquet_files import SMALL_PAGES, store_parquet
+from equirank.sources.pruning import may_match
 from equirank.sources.tables import SCHEMAS, stream_parquet, stream_table
 from equirank.sources.workspace import checkpoint, output_folder
 from equirank.streaming.runner import for_each_batch, run_stream, thin_repeats
@@ -73,7 +75,7 @@ def stream_leg_returns(
     """Keep each model's daily leg returns in `leg_returns` current as predictions arrive.
 
     A lowered score can let any other symbol into a leg, so all `current_scores` are kept. A batch
-    merges into them and re-picks only the models and dates that it mentions.
+    stores only the scores that it changes, and re-picks only their models and dates.
     """
     folder = output_folder(spark, output_dir, "stream_leg_returns")
     month = month_start("trade_date")
@@ -82,15 +84,24 @@ def stream_leg_returns(
     )
     legs = KeyedTable(spark, f"{folder}/leg_returns", _LEG_SCHEMA, MODEL_DAY, month)
     settings, returns = inputs.backtest_inputs(spark, data_dir)
-    returns = checkpoint(returns)
+    by_date = returns.repartitionByRange("trade_date", "symbol").sortWithinPartitions("trade_date")
+    returns = store_parquet(by_date, f"{folder}/returns", **SMALL_PAGES)
 
     def apply(predictions: DataFrame, _: int) -> None:
-        mentioned = checkpoint(predictions.select(*MODEL_DAY).distinct())
-        held = current.read(current.periods_of(mentioned)).join(mentioned, MODEL_DAY, "left_semi")
-        merged = checkpoint(scores.current_predictions(predictions.unionByName(held)))
-        current.upsert(merged)
-        picks = portfolios.pick_legs(scores.scored_panel(merged, settings, returns), MODEL)
+        changed = standing = checkpoint(scores.current_predictions(predictions))
+        if current.exists():
+            held = current.read(current.periods_of(changed)).where(may_match(changed, *MODEL_DAY))
+            changed = checkpoint(scores.winning_predictions(changed, held))
+            rivals = held.join(changed, MODEL_DAY, "left_semi")
+            standing = checkpoint(scores.current_predictions(changed.unionByName(rivals)))
+        if changed.isEmpty():
+            return
+        earned = returns.where(may_match(changed, "trade_date"))
+        panel = scores.scored_panel(standing, settings, earned)
+        picks = portfolios.pick_legs(panel, MODEL, portfolios.CrowdedDays(standing, MODEL))
+        # The scores go last: until they are stored, a replay still finds them changed.
         legs.upsert(checkpoint(portfolios.leg_returns(picks, MODEL)))
+        current.upsert(changed)
 
     arrivals = stream_table(spark, data_dir, "predictions", files_per_batch)
     for_each_batch(arrivals, apply, folder, poll_seconds)

@@ -90,7 +90,8 @@ def stream_signal_changes(
         signals.upsert(arrived)
         affected, just_before = _checks_to_revisit(signals, arrived)
         found = trading.signal_changes(affected.unionByName(just_before))
-        changes.upsert(checkpoint(found), withdrawn=affected)
+        outdated = changes.read(changes.periods_of(affected)).join(affected, key, "left_semi")
+        changes.upsert(checkpoint(found), withdrawn=checkpoint(outdated))
 
     arrivals = stream_table(spark, data_dir, "price_checks", files_per_batch)
     for_each_batch(arrivals, apply, folder, poll_seconds)

@@ -15,7 +15,15 @@ from equirank.plans.backtests_sql import SCORED_PANEL
 from equirank.plans.reports_sql import SCORE_QUINTILE_RETURNS, SCORE_RANK_CORRELATION
 from equirank.sources.local_rows import local_rows
 from tests import brute_force
-from tests.support import assert_same_rows, frame, run_sql, session_settings, sql_frame, tuples
+from tests.support import (
+    assert_same_rows,
+    frame,
+    physical_plan,
+    run_sql,
+    session_settings,
+    sql_frame,
+    tuples,
+)
 
 
 def panel_of(spark, k: int, *days: list[tuple]):
@@ -75,8 +83,11 @@ def test_places_count_the_rows_that_salts_dropped(spark):
     panel = spark.range(5000).selectExpr(
         "DATE '2019-01-01' AS trade_date", "string(id) AS symbol", "double(-id) AS score", "2 AS k"
     )
-    picks = portfolios.pick_legs(panel).select("symbol", "place", "n_symbols")
-    assert tuples(picks, "place") == [(str(n), n + 1, 5000) for n in (0, 1, 4998, 4999)]
+    panel = panel.union(panel.limit(1).selectExpr("trade_date + 1", "'alone'", "score", "k"))
+    picks = portfolios.pick_legs(panel, crowded=portfolios.CrowdedDays(panel, limit=100))
+    assert "_salt" in physical_plan(picks)
+    expected = [("alone", 1, 1), *[(str(n), n + 1, 5000) for n in (0, 1, 4998, 4999)]]
+    assert tuples(picks.select("symbol", "place", "n_symbols"), "n_symbols", "place") == expected
 
 
 def test_compounding_resumes_after_a_date_without_returns(spark):

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from equirank import cli
 from equirank.operators import quotes
 from equirank.plans import backtests, ingest
-from equirank.sources import files
+from equirank.sources import files, keyed_table
 from equirank.sources.keyed_table import KeyedTable
 from equirank.sources.local_rows import local_rows
 from equirank.sources.text_files import read_lines
@@ -88,6 +88,24 @@ def test_an_update_rewrites_only_the_periods_it_touches(spark, tmp_path):
     assert tuples(before, "id")[1] == (2, 2018, "b")
 
 
+def test_small_updates_override_a_large_part_and_retire_their_own_folders(
+    spark, tmp_path, monkeypatch
+):
+    def opened() -> KeyedTable:
+        return KeyedTable(spark, tmp_path, "id bigint, note int", ["id"], F.lit("all"))
+
+    opened().upsert(spark.range(100).selectExpr("id", "0 AS note"))
+    opened().upsert(spark.range(1).selectExpr("id", "1 AS note"))
+    of_earlier_runs, table = set((tmp_path / "data").iterdir()), opened()
+    monkeypatch.setattr(keyed_table, "KEPT_VERSIONS", 1)
+    for note in range(2, 6):
+        table.upsert(spark.range(1).selectExpr("id", f"{note} note"), spark.range(note, note + 1))
+    assert tuples(table.read(), "id") == [(0, 5), (1, 0), *[(n, 0) for n in range(6, 100)]]
+    assert len(table.read().inputFiles()) == 2
+    left = set((tmp_path / "data").iterdir())
+    assert of_earlier_runs < left and len(left) == 4
+
+
 def test_a_version_file_is_never_replaced(spark, tmp_path):
     files.write_json(spark, tmp_path / "1.json", "first", overwrite=False)
     with pytest.raises(Exception, match="already exists"):

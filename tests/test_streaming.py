@@ -11,7 +11,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrame
 
+from equirank.operators import quotes
 from equirank.plans import backtests_sql, ingest_sql, trading_sql, training
 from equirank.plans.datasets_sql import PREPARE_DATASETS
 from equirank.sources.keyed_table import KeyedTable
@@ -19,7 +21,15 @@ from equirank.sources.symbol_store import SymbolStore
 from equirank.streaming import prices, prices_sql, scores, trading
 from equirank.streaming import trading_sql as check_streams_sql
 from tests.odd_tables import NOON, odd_tables
-from tests.support import arrow_table, assert_same_rows, data_files, run_sql, tuples, write_tables
+from tests.support import (
+    arrow_table,
+    assert_same_rows,
+    data_files,
+    rows_scanned,
+    run_sql,
+    tuples,
+    write_tables,
+)
 
 # Each job, the table that it streams, and the statement of its final result.
 STREAMS = {
@@ -147,6 +157,70 @@ def test_sums_reach_into_old_years_only_where_they_must(spark, odd, tmp_path, mo
     assert min(years_read) == "2012"
 
 
+def large_tables() -> dict[str, list[tuple]]:
+    """30,000 bars, as many predictions and as many trades, all within one month."""
+    keys = [(f"S{n}", NOON.date().replace(day=day)) for n in range(1500) for day in range(1, 21)]
+    return {
+        "prices": [(*key, *[1.0 + n % 7] * 6) for n, key in enumerate(keys)],
+        "model_runs": odd_tables()["model_runs"][:1],
+        "predictions": [(-1, day, name, float(n), NOON) for n, (name, day) in enumerate(keys)],
+        "trade_records": [
+            (n, f"T{n}", "A", "buy", "1", "1", "2019-06-24T09:00:00") for n in range(len(keys))
+        ],
+    }
+
+
+@pytest.mark.parametrize(
+    ("job", "n_written"),
+    [
+        (prices.stream_volume_features, 1),
+        (scores.stream_leg_returns, 2),
+        (trading.stream_trade_ledger, 1),
+    ],
+    ids=["bars", "predictions", "trades"],
+)
+def test_a_batch_costs_what_it_holds(spark, tmp_path, monkeypatch, job, n_written):
+    table, statement = STREAMS[job]
+    source, output = write_tables(tmp_path / "all", **large_tables()), tmp_path / "output"
+    feed, scans = Feed(source, tmp_path / "data", table), []
+
+    def rows_written_for(rows: pa.Table) -> int:
+        before = set(output.glob("*/data/**/*.parquet"))
+        feed.deliver(rows)
+        job(spark, feed.data_dir, output)
+        added = set(output.glob("*/data/**/*.parquet")) - before
+        return sum(pq.read_metadata(path).num_rows for path in added)
+
+    def measuring_checkpoint(rows: DataFrame) -> DataFrame:
+        if any(str(output) in path for path in rows.inputFiles()):
+            scans.append(rows_scanned(rows))
+        return plain_checkpoint(rows)
+
+    rows_written_for(feed.rows[:-1])
+    plain_checkpoint = type(spark.range(0)).checkpoint
+    monkeypatch.setattr(type(spark.range(0)), "checkpoint", measuring_checkpoint)
+    assert rows_written_for(feed.rows[-1:]) == n_written
+    assert 0 < max(scans) <= 4000
+    assert rows_written_for(feed.rows[-1:]) == 0
+    assert_same_rows(job(spark, feed.data_dir, output), run_sql(source, statement))
+
+
+def test_a_batch_of_downloads_reads_only_its_own_quotes(spark, odd, tmp_path, monkeypatch):
+    feed, scanned = Feed(odd, tmp_path / "data", "quote_downloads"), []
+    path, wanted = Path(feed.data_dir, "quote_rows.parquet"), feed.rows["download_id"][0].as_py()
+    quote_rows, fetch = pq.read_table(path).sort_by("download_id"), quotes.fetched_histories
+    pq.write_table(quote_rows, path, row_group_size=1)
+
+    def measuring_fetch(downloads: DataFrame, rows: DataFrame, *others) -> DataFrame:
+        scanned.append(rows_scanned(rows))
+        return fetch(downloads, rows, *others)
+
+    monkeypatch.setattr(quotes, "fetched_histories", measuring_fetch)
+    feed.deliver(feed.rows[:1])
+    prices.stream_refresh_prices(spark, feed.data_dir)
+    assert scanned == [quote_rows["download_id"].to_pylist().count(wanted)] != [len(quote_rows)]
+
+
 def test_changes_reach_back_past_quiet_days_and_can_be_withdrawn(spark, odd, tmp_path):
     feed, output = Feed(odd, tmp_path / "data", "price_checks"), tmp_path / "output"
 
