@@ -3,12 +3,23 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrame
 
-from equirank.operators import features
+from equirank.columns import SPLITS
+from equirank.operators import features, scores
 from equirank.operators.joins import keep_symbols
-from equirank.plans import backtests, datasets, inputs, reports, trading
+from equirank.plans import (
+    backtests,
+    backtests_sql,
+    datasets,
+    ingest,
+    ingest_sql,
+    inputs,
+    reports,
+    trading,
+)
 from equirank.sources.tables import read_table
-from tests.support import physical_plan
+from tests.support import WITH_HOT_KEYS, assert_same_rows, physical_plan, run_sql, session_settings
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -53,7 +64,42 @@ def test_repeated_bars_are_combined_before_their_first_shuffle(spark, sample, ma
     assert above_the_scan.rindex("HashAggregate") > above_the_scan.rindex("Exchange")
 
 
-def test_cross_sections_are_salted_before_they_are_ranked(spark, sample):
+def test_ordinary_dates_are_ranked_after_one_shuffle(spark, sample):
     plan = physical_plan(backtests.portfolio_picks(spark, sample))
-    final, salted = re.findall(r"Exchange hashpartitioning\((.*)\)", plan)[:2]
-    assert "_salt" in salted and "_salt" not in final
+    assert "_salt" not in plan
+    assert len(re.findall(r"hashpartitioning\(model_id\S+ trade_date\S+ \d+\)", plan)) == 1
+
+
+def test_a_refresh_scans_the_quotes_once(spark, sample):
+    plan = physical_plan(ingest.fetched_histories(spark, sample))
+    assert len(re.findall(r"FileScan parquet \[[^\]]*cells", plan)) == 1
+
+
+def test_each_dataset_file_reads_only_its_own_split_and_columns(spark, sample, monkeypatch):
+    scans = {}
+
+    def record(name: str, rows: DataFrame) -> DataFrame:
+        (scans[name],) = re.findall("FileScan parquet .*", physical_plan(rows))
+        return rows
+
+    monkeypatch.setattr(datasets.DatasetFolder, "write_matrix", lambda _, r, name: record(name, r))
+    monkeypatch.setattr(scores, "with_row_index", lambda rows: record("market", rows))
+    datasets.prepare_datasets(spark, sample)
+    for name, split in {**dict(zip(SPLITS, SPLITS)), "market": "test"}.items():
+        assert re.search(rf"PartitionFilters: \[[^\]]*split#\d+ = {split}\)", scans[name])
+    assert "cv" not in scans["market"].partition("ReadSchema")[2]
+
+
+@pytest.mark.parametrize(
+    ("job", "key", "statement"),
+    [
+        (backtests.scored_panel, "model_id", backtests_sql.SCORED_PANEL),
+        (ingest.unpivot_quotes, "download_id", ingest_sql.UNPIVOT_QUOTES),
+    ],
+    ids=["models", "downloads"],
+)
+def test_hot_keys_are_salted_when_nothing_can_be_broadcast(spark, sample, job, key, statement):
+    with session_settings(spark, WITH_HOT_KEYS):
+        rows = job(spark, sample)
+        assert re.search(rf"hashpartitioning\({key}\S+ _salt", physical_plan(rows))
+        assert_same_rows(rows, run_sql(sample, statement))
