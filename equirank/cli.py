@@ -14,6 +14,7 @@ from equirank.plans import (
     ingest,
     model_studies,
     peers,
+    production,
     reports,
     requests,
     trading,
@@ -34,6 +35,7 @@ _JOB_MODULES = [
     backtests,
     reports,
     peers,
+    production,
     workflow,
     requests,
     trading,
