@@ -41,7 +41,8 @@ def odd_corpus(tmp_path_factory) -> str:
 @pytest.mark.parametrize("tables", ["sample", "odd_corpus"])
 def test_overlap_matches_its_statement(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
-    overlap, expected = jobs.benchmark_overlap(spark, data_dir), run_sql(data_dir, BENCHMARK_OVERLAP)
+    overlap = jobs.benchmark_overlap(spark, data_dir)
+    expected = run_sql(data_dir, BENCHMARK_OVERLAP)
     assert "Exchange" not in physical_plan(overlap)
     assert_same_rows(overlap, expected)
     assert set(expected["contaminated"].to_pylist()) == {True, False}

@@ -26,7 +26,7 @@ LABELLED = "text string, lang string"
 @pytest.fixture(scope="module")
 def model(spark):
     rng = random.Random(0)
-    rows = [(prose(rng, 80, letters), name) for name, letters in ALPHABETS.items() for _ in range(5)]
+    rows = [(prose(rng, 80, letters), name) for name, letters in [*ALPHABETS.items()] * 5]
     ignored = [(None, "dd"), ("xyz", None), ("xyz", "und")]
     return fit_language_model(local_rows(spark, rows + ignored, LABELLED))
 

@@ -42,8 +42,9 @@ def test_each_stage_acts_on_its_case_and_a_stopped_run_resumes(spark, tmp_path,
 
     survivors = []
     for name, _ in stages[:-1]:
-        kept = pq.read_table(tmp_path / json.loads((tmp_path / f"{name}.json").read_text())["table"])
-        assert (kept.schema.names, kept.schema.types) == (DOCUMENTS.column_names, DOCUMENTS.schema.types)
+        marker = json.loads((tmp_path / f"{name}.json").read_text())
+        kept = pq.read_table(tmp_path / marker["table"])
+        assert kept.schema == DOCUMENTS.schema
         survivors.append(sorted(kept["doc_id"].to_pylist()))
     assert survivors == [[0, 1, 5, 6, 7, 8, 9, 9, 10], [0, 1, 7, 8, 9, 10], *[[0, 1, 8, 9, 10]] * 2]
 

@@ -14,7 +14,7 @@ from tests.support import physical_plan
 @given(st.lists(st.none() | st.text(max_size=5)), st.integers(1, 3))
 def test_texts_can_be_read_back_from_their_offsets(texts, gap):
     codes, offsets = code_points(texts, gap)
-    found = ["".join(map(chr, codes[start : end - gap])) for start, end in zip(offsets, offsets[1:])]
+    found = ["".join(map(chr, codes[at : end - gap])) for at, end in zip(offsets, offsets[1:])]
     assert found == [text or "" for text in texts]
 
 
@@ -40,7 +40,7 @@ def test_slices_are_bounded_but_never_cut_a_text():
 
 def test_fields_replace_clashing_columns_and_are_computed_once(spark):
     # The text is deliberately broken UTF-8, made up for the test.
-    rows = spark.range(1).selectExpr("string(X'61FF') AS text", "1 AS SIZE", "2 AS `a.b`", "3 AS _0")
+    rows = spark.range(1).selectExpr("string(X'61FF') AS text", "1 SIZE", "2 `a.b`", "3 _0")
 
     def make_kernel():
         return lambda texts: [[len(text) for text in texts.to_pylist()]]

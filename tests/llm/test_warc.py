@@ -26,8 +26,11 @@ def made_up_pages() -> list[tuple]:
     pages += [(n, "https://hot.example.org/", "<p>same</p>") for n in range(100, 140)]
     return [
         *pages,
-        *[(-1, None, None), (200, "", ""), (201, "https://example.org/é x\r\nWARC-Type: y", "é😀")],
-        *[(202, "a", "\r\n\r\nWARC/1.1\r\n\0"), (203, "b" * 5_000, prose(rng, 200_000))],
+        (-1, None, None),
+        (200, "", ""),
+        (201, "https://example.org/é x\r\nWARC-Type: y", "é😀"),
+        (202, "a", "\r\n\r\nWARC/1.1\r\n\0"),
+        (203, "b" * 5_000, prose(rng, 200_000)),
     ]
 
 
@@ -99,9 +102,9 @@ def test_repeats_null_ids_and_small_payloads(spark, tmp_path):
 @pytest.mark.parametrize("damage", [lambda b: b.replace(b"hello", b"jello"), lambda b: b[:-6]])
 def test_damage_is_noticed(damage):
     # The record is deliberately corrupted for the test.
-    record = gzip.decompress(gzip_record(Capture(1, "a"), b"hello", None, "2020-01-01T00:00:00Z", 6))
+    member = gzip_record(Capture(1, "a"), b"hello", None, "2020-01-01T00:00:00Z", 6)
     with pytest.raises(ValueError):
-        list(read_records(io.BytesIO(damage(record))))
+        list(read_records(io.BytesIO(damage(gzip.decompress(member)))))
 
 
 def test_no_pages_give_an_archive_without_files(spark, tmp_path):
