@@ -47,10 +47,10 @@ _JOB_MODULES = [
 JOBS = {name: getattr(module, name) for module in _JOB_MODULES for name in module.__all__}
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> None:
     """Run the named job, and preview its result or store it as Parquet."""
-    options = vars(_parser().parse_args(arguments))
-    job, result_dir = JOBS[options.pop("job")], options.pop("result_dir")
+    options = vars(_parser(jobs).parse_args(arguments))
+    job, result_dir = jobs[options.pop("job")], options.pop("result_dir")
     result = job(build_session(options.pop("cores")), **options)
     if result_dir is None:
         result.show(truncate=40)
@@ -58,10 +58,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.write.parquet(result_dir)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Mapping[str, Callable]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="equirank", description="Daily equity ranking on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         purpose = inspect.getdoc(job)
         command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
         command.add_argument("data_dir", help="folder of the input tables")
