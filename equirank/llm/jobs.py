@@ -22,6 +22,19 @@ from equirank.llm.warc import read_archive, write_archive
 from equirank.sources.tables import table_path
 from equirank.sources.workspace import checkpoint, output_folder
 
+__all__ = [
+    "document_licenses",
+    "document_languages",
+    "personal_data",
+    "chat_perspectives",
+    "near_duplicate_documents",
+    "archive_round_trip",
+    "token_round_trip",
+    "benchmark_overlap",
+    "nearest_embeddings",
+    "document_shards",
+]
+
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
 
