@@ -16,14 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from equirank.llm.columns import map_texts, unpacked, valid_text
-from equirank.llm.text_arrays import (
-    code_points,
-    expand_ranges,
-    offsets_of,
-    owners,
-    range_hashes,
-    true_runs,
-)
+from equirank.llm.text_arrays import code_points, expand_ranges, owners, range_hashes, true_runs
 from equirank.sources.workspace import checkpoint
 
 WINDOW_WORDS = 10
