@@ -61,7 +61,7 @@ class CrowdedDays:
     def __init__(self, rows: DataFrame, keys: Sequence[str] = (), limit: int = WINDOW_ROWS) -> None:
         self._day = [*keys, "trade_date"]
         salts = rows.groupBy(*self._day).agg(F.ceil(F.count("*") / limit).alias("_n_salts"))
-        self._salts = checkpoint(salts.where("_n_salts > 1"))
+        self._salts = salts.where("_n_salts > 1")
         self.exist = not self._salts.isEmpty()
 
     def salted(self, panel: DataFrame) -> DataFrame:

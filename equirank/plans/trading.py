@@ -63,9 +63,9 @@ def apply_records(ledger: KeyedTable, records: DataFrame, quarantine: str) -> No
     """
     parsed = checkpoint(trading.parse_trade_records(records))
     write_parquet(trading.rejected_records(parsed), quarantine)
-    trades = checkpoint(trading.latest_trades(parsed))
-    held = ledger.read(ledger.periods_of(trades)).where(may_match(trades, "trade_id"))
-    ledger.upsert(checkpoint(trading.unapplied_trades(trades, held)))
+    valid = parsed.where("reason IS NULL")
+    held = ledger.read(ledger.periods_of(valid)).where(may_match(valid, "trade_id"))
+    ledger.upsert(checkpoint(trading.unapplied_trades(trading.latest_trades(valid), held)))
 
 
 def upsert_trade_ledger(

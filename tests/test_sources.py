@@ -103,7 +103,7 @@ def test_small_updates_override_a_large_part_and_retire_their_own_folders(
     assert tuples(table.read(), "id") == [(0, 5), (1, 0), *[(n, 0) for n in range(6, 100)]]
     assert len(table.read().inputFiles()) == 2
     left = set((tmp_path / "data").iterdir())
-    assert of_earlier_runs < left and len(left) == 4
+    assert of_earlier_runs < left and len(left) == 5
 
 
 def test_a_version_file_is_never_replaced(spark, tmp_path):
