@@ -85,7 +85,7 @@ def stream_leg_returns(
     legs = KeyedTable(spark, f"{folder}/leg_returns", _LEG_SCHEMA, MODEL_DAY, month)
     settings, returns = inputs.backtest_inputs(spark, data_dir)
     by_date = returns.repartitionByRange("trade_date", "symbol").sortWithinPartitions("trade_date")
-    returns = store_parquet(by_date, f"{folder}/returns", **SMALL_PAGES)
+    returns = store_parquet(by_date, output_folder(spark, None, "returns"), **SMALL_PAGES)
 
     def apply(predictions: DataFrame, _: int) -> None:
         changed = standing = checkpoint(scores.current_predictions(predictions))

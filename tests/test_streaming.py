@@ -192,7 +192,7 @@ def test_a_batch_costs_what_it_holds(spark, tmp_path, monkeypatch, job, n_writte
         return sum(pq.read_metadata(path).num_rows for path in added)
 
     def measuring_checkpoint(rows: DataFrame) -> DataFrame:
-        if any(str(output) in path for path in rows.inputFiles()):
+        if any(feed.data_dir not in path for path in rows.inputFiles()):
             scans.append(rows_scanned(rows))
         return plain_checkpoint(rows)
 
