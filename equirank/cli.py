@@ -59,7 +59,7 @@ def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] =
 
 
 def _parser(jobs: Mapping[str, Callable]) -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="equirank", description="Daily equity ranking on Spark.")
+    parser = argparse.ArgumentParser(prog="equirank", description="Run one job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in jobs.items():
         purpose = inspect.getdoc(job)
