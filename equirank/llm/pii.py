@@ -19,7 +19,7 @@ from equirank.llm.columns import map_texts, unpacked, valid_text
 from equirank.llm.crf import FREE, RandomField, fit_random_field
 from equirank.llm.pii_examples import with_planted_mentions
 from equirank.llm.pii_graph import N_LABELS, Mentions
-from equirank.llm.pii_patterns import Span, in_kind_order, masked
+from equirank.llm.pii_patterns import Span, in_kind_order, masked, with_uncovered
 from equirank.llm.text_arrays import Characters
 
 _SPANS = "array<struct<kind: string, start: long, end: long>>"
@@ -67,7 +67,10 @@ def _findings(docs: DataFrame, tagger: RandomField, text: str) -> Column:
             texts = batch.to_pylist()
             mentions = Mentions(texts, characters)
             added = mentions.added_spans(field.likeliest_labels(mentions.graph))
-            spans = [in_kind_order(given + new) for given, new in zip(mentions.matches, added)]
+            spans = [
+                in_kind_order(with_uncovered(raw, given + new))
+                for raw, given, new in zip(texts, mentions.matches, added)
+            ]
             changed = [masked(raw, found) if found else None for raw, found in zip(texts, spans)]
             return mentions.matches, spans, changed
 
@@ -81,8 +84,8 @@ def find_personal_data(docs: DataFrame, tagger: RandomField, text: str = "text")
     """Tag each whole text, adding these columns in place of any with the same names:
 
     - `pattern_spans`: the e-mail and IP addresses, cards and phone numbers that patterns match.
-    - `spans`: those and what the field adds, which includes the kind `person`.
-    - `masked_text`: the text with a tag such as <EMAIL> in place of each span.
+    - `spans`: those, what the field adds (also the kind `person`), and what masking would uncover.
+    - `masked_text`: the text with a tag such as <EMAIL> for each span. No pattern matches in it.
 
     Spans count code points, end exclusively, and are ordered by kind and then start; spans of
     different kinds may overlap. A token whose labels tie is not personal. Null and empty texts

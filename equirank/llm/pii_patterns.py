@@ -56,6 +56,22 @@ def pattern_spans(text: str) -> list[Span]:
     ]
 
 
+def with_uncovered(text: str, spans: list[Span]) -> list[Span]:
+    """Add the matches that masking `spans` would lay bare, until the rest of the text has none.
+
+    A card number right before an IP address, say, fails its check while their digits run together.
+    """
+    found = spans
+    while found:
+        rest = list(text)
+        for _, start, end in found:
+            rest[start:end] = "<" * (end - start)
+        text = "".join(rest)
+        found = pattern_spans(text)
+        spans = spans + found
+    return spans
+
+
 def in_kind_order(spans: list[Span]) -> list[Span]:
     return sorted(spans, key=lambda span: (KINDS.index(span.kind), span.start))
 
