@@ -22,7 +22,7 @@ from equirank.sources.workspace import output_folder
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the labelled languages, and drop the texts that are not clearly in one of them.
 
-    Null texts and texts without a letter go. A null label is no reason to go, unless all are null.
+    Null texts and texts without a letter go. A null label is no reason to go, even if all are.
     """
     return keep_identified(docs, fit_language_model(docs))
 

@@ -135,7 +135,12 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
 def keep_identified(
     docs: DataFrame, model: LanguageModel, text: str = "text", min_score: float = 0.65
 ) -> DataFrame:
-    """Keep, unchanged, the rows to which `identify_languages` gives a language and `min_score`."""
+    """Keep, unchanged, the rows to which `identify_languages` gives a language and `min_score`.
+
+    A model that knows no language has no ground to reject a text, so all that have a letter stay.
+    """
+    if not model.languages:
+        return docs.where(valid_text(text).rlike(r"\p{L}"))
     score = _prediction(docs, model, text)["score"]
     return docs.where((score > 0) & (score >= min_score))
 

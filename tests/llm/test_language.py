@@ -89,6 +89,12 @@ def test_empty_tables(spark, model):
     assert identify_languages(documents(spark, []), model).count() == 0
 
 
+def test_a_corpus_without_labels_keeps_its_texts(spark):
+    docs = documents(spark, [None, "", "4 2", "abc", "漢"]).withColumn("lang", F.lit(None))
+    kept = keep_identified(docs, fit_language_model(docs)).select("doc_id")
+    assert by_id(kept) == [{"doc_id": 3}, {"doc_id": 4}]
+
+
 def test_a_model_too_large_to_broadcast_is_refused(spark):
     with pytest.raises(ValueError, match="128 languages"):
         fit_language_model(spark.range(129).selectExpr("'a' AS text", "id AS lang"))
