@@ -14,6 +14,8 @@ _SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # One workflow generates several hundred classes, many of them more than once.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Noting the Python line of every column expression takes several calls to the JVM each time.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 _HEAVY_TASK_BYTES = 1_000_000

@@ -13,12 +13,7 @@ def pytest_addoption(parser):
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {
-        "spark.log.level": "ERROR",
-        "spark.driver.memory": "4g",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
-    }
-    session = build_session(4, settings)
+    session = build_session(4, {"spark.log.level": "ERROR", "spark.driver.memory": "4g"})
     yield session
     session.stop()
 
