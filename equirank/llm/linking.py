@@ -4,7 +4,8 @@ A task compares the members of one bounded tile, skips those that it already kno
 connected, and emits only a spanning forest. A group that is too large for one tile is cut into
 blocks, each with a copy of the group's most central member, the anchor. Members that reach the
 anchor within their block are connected and never compared again, so a flood of similar members
-costs linear work. Only the others, the strays, then meet every block. No match is missed.
+costs linear work. Only the others, the strays, then meet the other blocks, and even of those
+meetings, the ones between two members that are known to be remote are spared. No match is missed.
 """
 
 import math
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from equirank.llm.columns import python_rows
 from equirank.llm.storage import stored
 from equirank.operators.components import component_roots, lowest_connected
+from equirank.operators.joins import lookup_table
 from equirank.session import shuffle_partitions
 
 # Takes a row of a tile and some other rows, and returns those of them that match it.
@@ -27,7 +29,7 @@ Matcher = Callable[[int, np.ndarray], np.ndarray]
 # Called once per task. Its result takes a tile's payload columns and returns the tile's matcher.
 MatcherFactory = Callable[[], Callable[..., Matcher]]
 
-_TILE = ["group", "block", "stray_block"]
+_TILE = ["group", "for_remote", "block", "stray_block"]
 _LINKS_PER_TASK = 1_000_000
 
 
@@ -36,9 +38,10 @@ def connect_matches(
 ) -> DataFrame:
     """The components of the graph whose edges are the matches within groups.
 
-    `members` has the integers `group`, `node`, `centrality` and `cost`, and the `payload` columns;
-    it is read several times. A node may be in many groups. The costs in a block add up to about
-    `block_cost`. Returns each matched `node` with the smallest node of its component as `root`.
+    `members` has the integers `group`, `node`, `centrality` and `cost`, the flag `remote` and the
+    `payload` columns; it is read several times. Two remote members need not be compared. A node
+    may be in many groups. The costs in a block add up to about `block_cost`. Returns each matched
+    `node` with the smallest node of its component as `root`.
     """
     n_blocks = F.ceil(F.sum("cost") / block_cost)
     anchor = F.max(F.struct("centrality", "node"))["node"]
@@ -48,7 +51,8 @@ def connect_matches(
     placed = members.join(groups, "group")
     is_anchor = F.col("node") == F.col("anchor")
     blocks = F.when(is_anchor, _every("n_blocks")).otherwise(F.array(_own("n_blocks")))
-    tiles = placed.withColumn("block", F.explode(blocks)).selectExpr(
+    blocked = placed.select("*", F.lit(False).alias("for_remote"), F.explode(blocks).alias("block"))
+    tiles = blocked.selectExpr(
         "*", "0 AS stray_block", "node AS label", "true AS asks", "true AS answers"
     )
     links = stored(_spanning_links(tiles, payload, factory))
@@ -56,7 +60,7 @@ def connect_matches(
     if not groups.where("n_blocks > 1").isEmpty():
         labelled = placed.where("n_blocks > 1").join(links, ["group", "node"], "left")
         labelled = stored(labelled.withColumn("label", F.coalesce("root", "node")))
-        stray_links = _spanning_links(_stray_tiles(labelled, n_blocks), payload, factory)
+        stray_links = _spanning_links(stray_tiles(labelled, block_cost), payload, factory)
         links = links.union(stored(stray_links))
     return components(links.select("node", "root"))
 
@@ -89,24 +93,38 @@ def _every(n_blocks: str) -> Column:
     return F.sequence(F.lit(0).cast("long"), F.col(n_blocks) - 1)
 
 
-def _stray_tiles(labelled: DataFrame, n_blocks: Column) -> DataFrame:
-    """Set each block of a group's strays against each block of all its members."""
-    is_stray = F.col("label") != F.col("anchor")
-    counts = labelled.where(is_stray).groupBy("group").agg(n_blocks.alias("n_stray_blocks"))
-    members = labelled.join(stored(counts), "group")
-    asking = members.where(is_stray).select(
-        "*",
-        F.explode(_every("n_blocks")).alias("block"),
-        _own("n_stray_blocks").alias("stray_block"),
-        F.lit(True).alias("asks"),
+def stray_tiles(labelled: DataFrame, block_cost: int) -> DataFrame:
+    """Set each block of a group's strays against each block of the members that they might match.
+
+    A stray that is not remote asks all members. That leaves a remote one to ask only the members
+    that are neither remote nor strays.
+    """
+    stray, remote, asks = F.col("label") != F.col("anchor"), F.col("remote"), F.col("asks")
+
+    def seat(for_remote: Column | bool, asking: bool) -> Column:
+        return F.struct(F.lit(for_remote).alias("for_remote"), F.lit(asking).alias("asks"))
+
+    def n_blocks(side: Column) -> Column:
+        return F.ceil(F.sum(F.when(side, F.col("cost"))) / block_cost)
+
+    def blocks(side: Column, count: str) -> Column:
+        return F.explode(F.when(side, F.array(_own(count))).otherwise(_every(count)))
+
+    seats = F.array(
+        seat(for_remote=False, asking=False),
+        F.when(~stray & ~remote, seat(for_remote=True, asking=False)),
+        F.when(stray, seat(for_remote=remote, asking=True)),
     )
-    answering = members.select(
-        "*",
-        _own("n_blocks").alias("block"),
-        F.explode(_every("n_stray_blocks")).alias("stray_block"),
-        F.lit(False).alias("asks"),
+    seated = labelled.drop("n_blocks").select("*", F.inline(F.array_compact(seats)))
+    counts = seated.groupBy("group", "for_remote").agg(
+        n_blocks(~asks).alias("n_blocks"), n_blocks(asks).alias("n_stray_blocks")
+    )
+    return (
+        seated.join(lookup_table(counts.dropna()), ["group", "for_remote"])
+        .withColumn("block", blocks(~asks, "n_blocks"))
+        .withColumn("stray_block", blocks(asks, "n_stray_blocks"))
+        .withColumn("answers", ~asks)
     )
-    return asking.unionByName(answering).withColumn("answers", ~F.col("asks"))
 
 
 def _spanning_links(tiles: DataFrame, payload: Sequence[str], factory: MatcherFactory) -> DataFrame:

@@ -6,6 +6,8 @@
 4. Only the texts of family members are fetched, and exact similarity connects them into classes.
 
 Steps 3 and 4 use `linking`, so no bucket or family has to fit in a task or lists its pairs.
+Pages made from one template crowd buckets without being near copies. Counting the shingles that
+are theirs alone proves this in linear work, and they are then not set against each other.
 """
 
 import math
@@ -24,6 +26,10 @@ from equirank.llm.storage import stored
 from equirank.llm.text_arrays import Characters
 from equirank.operators.joins import lookup_table
 
+# In a bucket of more blocks than this, counting shingles is cheaper than letting all blocks meet.
+_CROWDED_BLOCKS = 4
+_ROUNDING = 1e-6
+
 
 @dataclass(frozen=True)
 class NearDuplicateSettings:
@@ -49,6 +55,14 @@ class NearDuplicateSettings:
     def n_registers(self) -> int:
         return self.n_bands * self.band_registers
 
+    @property
+    def remote_share(self) -> float:
+        """Two texts that each have more than this share of their weight to themselves are no match.
+
+        With a share p on both sides, their similarity is at most (1 - p) / (1 + p).
+        """
+        return (1 - self.threshold) / (1 + self.threshold) + _ROUNDING
+
     def plausible(self, signatures: Sequence[bytes]) -> Matcher:
         """Matches the signatures whose estimate is within five deviations of the threshold."""
         expected = self.threshold * self.n_registers
@@ -76,7 +90,7 @@ def near_duplicate_classes(
     distinct = stored(
         sketches.dropna().groupBy("fingerprint", "signature").agg(F.min("node").alias("node"))
     )
-    candidates = stored(_in_shared_buckets(distinct, settings))
+    candidates = _with_remoteness(stored(_in_shared_buckets(distinct, settings)), texts, settings)
     roots = _verified_roots(texts, _families(candidates, settings), settings)
 
     # Both sides of the last join are stored, so adaptive execution can split a flood of copies.
@@ -132,7 +146,7 @@ def _sketches(texts: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
 
 
 def _in_shared_buckets(distinct: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
-    """The nodes that share a bucket, with those `buckets` and their total size as `centrality`."""
+    """The nodes that share `buckets`, with the `largest` size and the total as `centrality`."""
     width = settings.band_registers
     keys = [
         f"xxhash64({band}, substring(signature, {band * width + 1}, {width}))"
@@ -151,18 +165,67 @@ def _in_shared_buckets(distinct: DataFrame, settings: NearDuplicateSettings) ->
     return (
         banded.join(lookup_table(shared), "bucket")
         .groupBy("node")
-        .agg(F.collect_set("bucket").alias("buckets"), F.sum("size").alias("centrality"))
+        .agg(
+            F.collect_set("bucket").alias("buckets"),
+            F.max("size").alias("largest"),
+            F.sum("size").alias("centrality"),
+        )
         .join(distinct.select("node", "signature"), "node")
     )
 
 
+def _with_remoteness(
+    candidates: DataFrame, texts: DataFrame, settings: NearDuplicateSettings
+) -> DataFrame:
+    """Add `remote`, for the `remote_nodes` among the members of crowded buckets."""
+    crowded = candidates.where(F.col("largest") > _CROWDED_BLOCKS * settings.block_rows)
+    if crowded.isEmpty():
+        return candidates.withColumn("remote", F.lit(False))
+    members = texts.dropna().join(lookup_table(crowded.select("node")), "node", "left_semi")
+    remote = lookup_table(remote_nodes(members, settings).withColumn("remote", F.lit(True)))
+    return candidates.join(remote, "node", "left").fillna(False, ["remote"])
+
+
+def remote_nodes(texts: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
+    """Each `node` whose `text` has so many shingles to itself that no two such nodes can match.
+
+    A shingle is reduced to its first and last owner before the shuffle, so none is a hot key.
+    """
+
+    def make_kernel():
+        characters = Characters()
+
+        def weigh(batch: pa.Array) -> Sequence:
+            shingles = Shingles.of(batch.to_pylist(), settings.shingle_words, characters)
+            columns = shingles.hashes.view(np.int64), shingles.shares()
+            return [pa.ListArray.from_arrays(shingles.offsets, values) for values in columns]
+
+        return weigh
+
+    weighed = map_texts([F.col("text")], make_kernel, "shingles array<long>, shares array<double>")
+    # A weightless shingle of its own keeps a text in the count even if it shares all the others.
+    entries = "arrays_zip(array_append(weighed.shingles, owner), array_append(weighed.shares, 0D))"
+    return (
+        texts.select("node", F.xxhash64("node", "text").alias("owner"), weighed.alias("weighed"))
+        .selectExpr("node", "owner", f"inline({entries}) AS (shingle, share)")
+        .groupBy("shingle")
+        .agg(*[F.min(n).alias(n) for n in ("node", "owner", "share")], F.max("owner").alias("last"))
+        .where(F.col("owner") == F.col("last"))
+        .groupBy("node", "owner")
+        .agg(F.sum("share").alias("share"))
+        .groupBy("node")
+        .agg(F.min("share").alias("share"))
+        .where(F.col("share") > settings.remote_share)
+        .select("node")
+    )
+
+
 def _families(candidates: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
     """Each `node` that may have a near copy, with a `group` that also holds all such copies."""
-    members = candidates.selectExpr(
-        "explode(buckets) AS group", "node", "centrality", "1 AS cost", "signature"
-    )
+    carried = ["node", "centrality", "remote"]
+    members = candidates.selectExpr("explode(buckets) AS group", *carried, "1 AS cost", "signature")
     roots = connect_matches(members, ["signature"], lambda: settings.plausible, settings.block_rows)
-    return stored(candidates.join(roots, "node").selectExpr("node", "root AS group", "centrality"))
+    return stored(candidates.join(roots, "node").selectExpr("root AS group", *carried))
 
 
 def _verified_roots(

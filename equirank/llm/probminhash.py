@@ -59,6 +59,11 @@ class Shingles:
     def of_text(self, row: int) -> slice:
         return slice(self.offsets[row], self.offsets[row + 1])
 
+    def shares(self) -> np.ndarray:
+        """Each shingle's part of the weight of its text."""
+        totals = np.add.reduceat(self.weights, self.offsets[:-1])
+        return self.weights / np.repeat(totals, np.diff(self.offsets))
+
     def fingerprints(self) -> list[bytes]:
         """128 bits for each text, which are equal where the weighted shingles are."""
         entries = np.column_stack([self.hashes, self.weights.astype(np.uint64)])
