@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from equirank.session import shuffle_partitions
 from equirank.sources.workspace import checkpoint
 
-# The shares of the lists after which the bounds are renewed and the stopping rule is tried.
-_READ_SHARES = (1 / 8, 1 / 2, 7 / 8, 1)
-_QUERIES_PER_STEP = 64
+# The lists are read in this many stretches, and the stopping rule is tried after each.
+_STRETCHES = 16
+_QUERIES_PER_STEP = 32
 
 
 def quantized(vector: Column | str, scale: int) -> Column:
@@ -94,7 +94,7 @@ def _search_tile(tile: pa.Table, k: int) -> pa.Table:
 
     found = [np.empty((3, 0), np.int64)]
     for _, asking, chosen in qualifying_candidates(queries, candidates, k):
-        # The bounds have settled who is in; only these few scores are resolved in full.
+        # The bounds have ruled out all outsiders; only these few scores are resolved in full.
         scores = np.einsum("ij,ij->i", queries[asking], candidates[chosen])
         found.append(np.array([ids[asks][asking], ids[~asks][chosen], scores]))
     return pa.table(list(np.hstack(found)), ["query_id", "vec_id", "score"])
@@ -108,8 +108,9 @@ def qualifying_candidates(
     Each dimension is a list of the candidates' components, from the largest magnitude down, which
     serves query weights of either sign. The lists are only ever read forward. What has been read
     of a candidate gives part of its score, and no unread component exceeds the next entry of its
-    list, which bounds the rest. A query stops once no outsider's upper bound reaches the kth lower
-    bound, or once all that do are known exactly; ties then go to the earlier rows.
+    list, which bounds the rest. A query stops once the upper bounds of all but a shortlist of
+    fewer than 2k candidates lie below the kth lower bound, or once all that reach it are known
+    exactly; ties then go to the earlier rows.
     """
     if not len(queries) or not len(candidates):
         return
@@ -120,25 +121,31 @@ def qualifying_candidates(
     weights = queries.astype(exact)
     seen, unread = np.zeros(candidates.shape, exact), np.ones(candidates.shape, bool)
 
-    is_open, done = np.ones(len(queries), bool), 0
-    for depth in sorted({math.ceil(share * size) for share in _READ_SHARES}):
+    waiting, done = np.arange(len(queries)), 0
+    for depth in sorted({math.ceil(n * size / _STRETCHES) for n in range(1, _STRETCHES + 1)}):
+        if not len(waiting):
+            return
         seen[owners[done:depth], dimensions] = entries[done:depth]
         unread[owners[done:depth], dimensions] = False
         doubt, done = unread * np.abs(entries[min(depth, size - 1)]), depth
-        waiting = np.flatnonzero(is_open)
-        for first in range(0, len(waiting), _QUERIES_PER_STEP):
-            step = waiting[first : first + _QUERIES_PER_STEP]
+        unsettled = []
+        while len(waiting):
+            step, waiting = np.split(waiting, [_QUERIES_PER_STEP])
             partial, slack = weights[step] @ seen.T, np.abs(weights[step]) @ doubt.T
             settled, asking, chosen = _try_to_stop(partial - slack, partial + slack, k)
-            is_open[step[settled]] = False
+            unsettled.append(step[~settled])
             yield depth, step[settled][asking], chosen
+            # Where most bounds are still too wide, reading on is cheaper than renewing the others.
+            if settled.mean() < 0.5:
+                break
+        waiting = np.concatenate([waiting, *unsettled])
 
 
 def _try_to_stop(lower: np.ndarray, upper: np.ndarray, k: int):
     """Which queries can stop, and for those the fewer than 2k candidates that they keep."""
     bar = np.partition(lower, -k, axis=1)[:, [-k]]
     contending = upper >= bar
-    settled = (contending.sum(axis=1) == k) | ~(contending & (upper > lower)).any(axis=1)
+    settled = (contending.sum(axis=1) < 2 * k) | ~(contending & (upper > lower)).any(axis=1)
     asking, chosen = np.nonzero(contending[settled])
     rows = np.flatnonzero(settled)[asking]
     at_bar = upper[rows, chosen] == bar[rows, 0]

@@ -39,6 +39,16 @@ def test_reading_stops_early_when_outsiders_cannot_qualify():
     assert depth <= 100 and chosen.tolist() == [0, 1, 2, 3, 4]
 
 
+def test_dense_vectors_also_stop_before_the_end_of_the_lists():
+    vectors = np.floor(np.random.default_rng(3).normal(0, 8, (2_000, 64))).astype(np.int64)
+    depths, kept = np.zeros(100), np.zeros((100, 2_000), bool)
+    for depth, asking, chosen in qualifying_candidates(vectors[:100], vectors, 20):
+        depths[asking], kept[asking, chosen] = depth, True
+    winners = np.argsort(-(vectors[:100] @ vectors.T), axis=1, kind="stable")[:, :20]
+    assert np.take_along_axis(kept, winners, axis=1).all()
+    assert depths.max() < len(vectors)
+
+
 def test_the_job_matches_its_statement(spark, sample, tmp_path):
     vectors = np.random.default_rng(1).normal(0, 0.03, (90, 4)).tolist()
     vectors[20:24] = [None, [0.5, None, 0, 0], [math.nan, 0, 0, 0], [-math.inf, 0, 0, 0]]
