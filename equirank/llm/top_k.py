@@ -148,7 +148,8 @@ def _try_to_stop(lower: np.ndarray, upper: np.ndarray, k: int):
     settled = (contending.sum(axis=1) < 2 * k) | ~(contending & (upper > lower)).any(axis=1)
     asking, chosen = np.nonzero(contending[settled])
     rows = np.flatnonzero(settled)[asking]
-    at_bar = upper[rows, chosen] == bar[rows, 0]
+    # Only an exactly known score is a tie. One that may be lower must not take a tie's place.
+    at_bar = (upper[rows, chosen] == bar[rows, 0]) & (lower[rows, chosen] == bar[rows, 0])
     earlier_ties = at_bar.cumsum() - at_bar
     kept = ~at_bar | (earlier_ties - earlier_ties[np.searchsorted(asking, asking)] < k)
     return settled, asking[kept], chosen[kept]

@@ -59,6 +59,16 @@ def test_the_job_matches_its_statement(spark, sample, tmp_path):
         assert_same_rows(jobs.nearest_embeddings(spark, data_dir), expected)
 
 
+def test_uncertain_candidates_do_not_take_the_places_of_ties(spark, tmp_path):
+    # Query 0 stops with ids 3 to 23 known to score 12, and ids 1 and 2 between 8 and 12.
+    levels = [[1, 1], *[[10, 0]] * 2, *[[6, 6]] * 21, *[[2, 2]] * 344]
+    embeddings = pa.array((np.array(levels) / 64).tolist(), pa.list_(pa.float32()))
+    table = {"vec_id": range(len(levels)), "embedding": embeddings}
+    data_dir = write_corpus(tmp_path, embeddings=table)
+    expected = run_sql(data_dir, NEAREST_EMBEDDINGS)
+    assert_same_rows(jobs.nearest_embeddings(spark, data_dir), expected)
+
+
 def test_blocks_do_not_change_the_result(spark, as_if_large):
     values = np.random.default_rng(2).integers(-2, 3, (60, 3))
     rows = local_rows(spark, enumerate(values.tolist()), VECTORS).withColumn("block", F.lit("x"))
