@@ -38,12 +38,13 @@ _CARD_CUES = ["{card}", "{card}", "{number} {card}", "{card} {number}", "card en
 _STORIES = [
     (_PERSON_CUES, ["{first}", "{last}", "{last}", "{first} {last}", "{last}s", "{last}."]),
     (_PERSON_CUES, ["{first}", "{last},", "{last}'s", "{shouted}", "\n{last}", ". {first}"]),
+    (_PERSON_CUES, ["{low_first}", "{low_last}", "{low_first} {low_last}", "{last}"]),
     (_PHONE_CUES, ["{national}", "{local}"]),
     (_CARD_CUES, ["{tail}", "****{tail}"]),
 ]
 _NUMBER_FORMS = ["0", "00", "000", "0000", "0000", "0000.", "00.00", "0000-00-00", "000,000", "0.0"]
 _SLOT_KINDS = {
-    **dict.fromkeys(["first", "last", "shouted"], "person"),
+    **dict.fromkeys(["first", "last", "shouted", "low_first", "low_last"], "person"),
     **dict.fromkeys(["phone", "national", "local"], "phone"),
     **dict.fromkeys(["card", "tail"], "card"),
     "mailbox": "email",
@@ -106,6 +107,8 @@ def _entity(rng: random.Random) -> dict[str, str]:
         "first": first.title(),
         "last": last.title(),
         "shouted": last.upper(),
+        "low_first": first,
+        "low_last": last,
         "mailbox": f"{first}{rng.choice('._')}{last}@{_word(rng)}.{rng.choice(['com', 'org'])}",
         "phone": f"+{rng.choice([1, 1, 33, 44, 49])} {'(' if ')' in national else ''}{national}",
         "national": national,

@@ -1,7 +1,8 @@
 """Texts as skip-chain graphs: the tokens that may be personal, their features and their edges.
 
-Tokens are runs of letters and digits. A node is a token that starts with a capital or a digit, or
-lies in a pattern match; all other tokens are only context. There are three kinds of edge:
+Tokens are runs of letters and digits. A token stands out if it starts with a capital, a digit or a
+letter of a script without case, or lies in a pattern match. These tokens and their lower-case
+repeats in the same text are the nodes; all others are only context. There are three kinds of edge:
 
 - chain: two nodes that follow each other closely on a line;
 - repeat: two mentions of one token, however far apart in the text;
@@ -20,6 +21,7 @@ from equirank.llm.text_arrays import (
     DIGIT,
     GOLDEN_GAMMA,
     LOWER,
+    UPPER,
     Characters,
     code_points,
     mix,
@@ -73,20 +75,33 @@ class Mentions:
         rows = owners(np.diff(np.searchsorted(starts, text_offsets)))
         tokens = _Tokens(text_offsets, starts, ends, rows)
         forms, matched = range_hashes(lowered, starts, ends), tokens.labels(self.matches)
-        chosen = np.flatnonzero((kinds[starts] != LOWER) | (matched > 0))
-        self.nodes = tokens.only(chosen)
+        # In a script without case any word may be a name, so each is read as if it had a capital.
+        small = starts[kinds[starts] == LOWER]
+        kinds[small[~np.strings.islower(codes[small].view("U1"))]] = UPPER
+        stands_out = (kinds[starts] != LOWER) | (matched > 0)
 
         domains = [
             [s._replace(start=text.index("@", s.start)) for s in spans if s.kind == "email"]
             for text, spans in zip(texts, self.matches)
         ]
+        # Domains name no person, so they get no skip edges.
+        linkable = (ends - starts >= _SHORTEST_REPEAT) & (tokens.labels(domains) == 0)
+        in_text = tokens.per_text(forms)
+        repeats = pd.Index(in_text).isin(in_text[stands_out & linkable])
+        chosen = np.flatnonzero(stands_out | repeats)
+        self.nodes = tokens.only(chosen)
+
+        eligible = np.flatnonzero(linkable[chosen])
+        keys = in_text[chosen[eligible]]
+        leading = stands_out[chosen[eligible]]
         self.graph = Graph(
             examples=self.nodes.rows,
-            features=_features(tokens, chosen, forms, codes, kinds),
+            features=_features(tokens, chosen, forms, codes, kinds, in_text[~stands_out]),
             fixed=np.where(matched[chosen] > 0, matched[chosen], FREE),
             edges=[
                 _chain_edges(self.nodes, chosen, codes),
-                *_skip_edges(self.nodes, forms[chosen], lowered, kinds, self.nodes.labels(domains)),
+                _repeat_edges(eligible, keys, leading),
+                _similar_edges(self.nodes, eligible[leading], keys[leading], lowered, kinds),
             ],
         )
 
@@ -106,7 +121,12 @@ class Mentions:
 
 
 def _features(
-    tokens: _Tokens, nodes: np.ndarray, forms: np.ndarray, codes: np.ndarray, kinds: np.ndarray
+    tokens: _Tokens,
+    nodes: np.ndarray,
+    forms: np.ndarray,
+    codes: np.ndarray,
+    kinds: np.ndarray,
+    lower_case_keys: np.ndarray,
 ) -> np.ndarray:
     """A line of 64-bit feature keys per template, with a column per node."""
     starts, ends = tokens.starts[nodes], tokens.ends[nodes]
@@ -123,8 +143,7 @@ def _features(
         one, two = (np.where(kinds[at] >= LOWER, kinds[at], codes[at]) for at in (first, first + 1))
         return one.astype(np.uint64) << np.uint64(32) | two
 
-    in_text = tokens.per_text(forms)
-    also_in_lower_case = pd.Index(in_text[nodes]).isin(np.delete(in_text, nodes))
+    also_in_lower_case = pd.Index(tokens.only(nodes).per_text(forms[nodes])).isin(lower_case_keys)
     passes_luhn = np.zeros(len(nodes), bool)
     for node in np.flatnonzero((n_digits[nodes] >= 13) & (n_digits[nodes] <= 19)):
         spelled = codes[starts[node] : ends[node]].tobytes().decode("utf-32-le")
@@ -156,13 +175,23 @@ def _chain_edges(nodes: _Tokens, token_numbers: np.ndarray, codes: np.ndarray) -
     return lefts, lefts + 1
 
 
-def _skip_edges(
-    nodes: _Tokens, forms: np.ndarray, lowered: np.ndarray, kinds: np.ndarray, in_domain: np.ndarray
-) -> tuple[Edges, Edges]:
-    """The repeat edges, and the similar edges between first mentions. Domains name no person."""
+def _repeat_edges(eligible: np.ndarray, keys: np.ndarray, stands_out: np.ndarray) -> Edges:
+    """One ladder over the mentions that stand out, and one from their first over all the others.
+
+    Were they one ladder, the verb "will" could cut "Dr. Will" off from a later "Will".
+    """
+    leading = np.flatnonzero(stands_out)
+    firsts = leading[~pd.Index(keys[leading]).duplicated()]
+    trailing = np.concatenate([firsts, np.flatnonzero(~stands_out)])
+    lefts, rights = np.hstack([_ladder(eligible[at], keys[at]) for at in (leading, trailing)])
+    return lefts, rights
+
+
+def _similar_edges(
+    nodes: _Tokens, eligible: np.ndarray, keys: np.ndarray, lowered: np.ndarray, kinds: np.ndarray
+) -> Edges:
+    """The edges between the first mentions of tokens that share a stem."""
     lengths = nodes.ends - nodes.starts
-    eligible = np.flatnonzero((lengths >= _SHORTEST_REPEAT) & (in_domain == 0))
-    keys = nodes.per_text(forms)[eligible]
     firsts = eligible[~pd.Index(keys).duplicated() & (lengths[eligible] >= _STEM_CHARACTERS)]
     stemmed = nodes.only(firsts)
     is_number = kinds[stemmed.starts] == DIGIT
@@ -170,7 +199,7 @@ def _skip_edges(
     stems = np.zeros(len(firsts), np.uint64)
     for place in range(_STEM_CHARACTERS):
         stems = mix(stems + lowered[stem_starts + place])
-    return _ladder(eligible, keys), _ladder(firsts, stemmed.per_text(stems))
+    return _ladder(firsts, stemmed.per_text(stems))
 
 
 def _ladder(nodes: np.ndarray, keys: np.ndarray) -> Edges:
