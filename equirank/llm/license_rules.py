@@ -4,13 +4,19 @@ Patterns are Java regular expressions, and `$1` in an identifier stands for a ca
 Sentence patterns see normalised text: lower case, with single spaces in place of punctuation.
 """
 
-# Word stems and phrases that mark a sentence as legal. All other sentences are ignored.
+# Word stems and phrases that mark a sentence as legal, whether or not it is a known one.
 LEGAL_STEMS = [
     *("licen", "copyright", "rights reserved", "warrant", "liabl", "permission", "redistribut"),
     *("public domain", "creative commons", "advertising materials", "released under"),
     *("distributed under", "published under", "provided under", "available under"),
+    *("is subject to the terms", "endorse or promote products", "unencumbered software"),
+    *("provided as is", "on an as is basis"),
 ]
 
+# Ways to grant a licence that everyday sentences use too. They count only in a known sentence.
+# Sentences with neither one of these nor a legal stem are ignored.
+EVERYDAY_GRANTS = ["is governed by"]
+
 # Ways of saying the same thing, each with its normal form. They are applied in this order.
 EQUIVALENT_PHRASES = [
     (r"licenc", "licens"),

@@ -36,7 +36,7 @@ def scan_licenses(docs: DataFrame, text: str = "text") -> DataFrame:
     Null and empty texts have no sentences. Every row is kept, repeated or not.
     """
     content = valid_text(text)
-    ids = F.when(_is_legal(content), _sentence_ids(content)).otherwise(F.array())
+    ids = F.when(_may_be_legal(content), _sentence_ids(content)).otherwise(F.array())
     return with_fields(docs, _let(ids, _verdict))
 
 
@@ -45,17 +45,25 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def _is_legal(text: Column) -> Column:
-    """Whether a legal stem occurs. Plain searches spare nearly all text the slower pattern."""
-    needles = sorted({stem.split()[-1] for stem in known.LEGAL_STEMS})
-    pattern = r"\b(?:" + "|".join(known.LEGAL_STEMS).replace(" ", r"\W++") + ")"
+def _may_be_legal(text: Column) -> Column:
+    return _has_stem(text, known.LEGAL_STEMS + known.EVERYDAY_GRANTS)
+
+
+def _has_stem(text: Column, stems: list[str]) -> Column:
+    """Whether one of the stems occurs. Plain searches spare nearly all text the slower pattern."""
+    needles = sorted({max(stem.split(), key=len) for stem in stems})
+    pattern = r"\b(?:" + "|".join(stems).replace(" ", r"\W++") + ")"
     return _let(F.lower(text), lambda t: reduce(or_, map(t.contains, needles)) & t.rlike(pattern))
 
 
 def _sentence_ids(text: Column) -> Column:
+    def ids_of(sentence: Column) -> Column:
+        ids = _let(_normalise(sentence), _identify)
+        is_legal = _has_stem(sentence, known.LEGAL_STEMS)
+        return F.filter(ids, lambda name: (name != UNKNOWN) | is_legal)
+
     sentences = F.split(F.regexp_replace(text, _TAG_LINE, ". $1. "), _SENTENCE_END)
-    normalised = F.transform(F.filter(sentences, _is_legal), _normalise)
-    return F.flatten(F.transform(normalised, _identify))
+    return F.flatten(F.transform(F.filter(sentences, _may_be_legal), ids_of))
 
 
 def _normalise(sentence: Column) -> Column:

@@ -28,6 +28,11 @@ AS_IS = 'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND.'
 GPL_HEADER = """This program is free software: you can redistribute it and/or modify it under the
 terms of the GNU {}General Public License as published by the Free Software Foundation, either
 version {} of the License, or (at your option) any later version."""
+GRANTS = [
+    *(f"is {verb} under" for verb in ("licensed", "released", "distributed", "published")),
+    *("is provided under", "is available under", "is governed by", "is subject to the terms of"),
+    *("licenses this file to you under", "may redistribute it and/or modify it under the terms of"),
+]
 
 CASES = {
     "null": (None, [], "none"),
@@ -48,6 +53,10 @@ CASES = {
         ["MPL-2.0"],
         "copyleft",
     ),
+    **{grant: (f"It {grant} the GPL v2.", ["GPL-2.0-only"], "copyleft") for grant in GRANTS},
+    "wrapped grant": ("// Use is\n// governed by Apache 2.0.", ["Apache-2.0"], "permissive"),
+    "everyday phrase": ("The town is governed by a council.", [], "none"),
+    "other terms": ("This file is subject to the terms of our contract.", [], "unknown"),
     "short cc": ("Licensed under CC BY-NC 4.0.", ["CC-BY-NC-4.0"], "restricted"),
     "long cc": (
         "It is available under a Creative Commons Attribution-ShareAlike 3.0 License.",
@@ -70,6 +79,18 @@ CASES = {
     "out of order": (BSD_OPENING + BINARY + SOURCE, ["All-Rights-Reserved"], "reserved"),
     "mit text": (MIT_GRANT + MIT_NOTICE + AS_IS, ["MIT"], "permissive"),
     "mit without notice": (MIT_GRANT + AS_IS, ["MIT-0"], "permissive"),
+    "short disclaimer": (f'{MIT_GRANT}It is provided "as is".', ["MIT-0"], "permissive"),
+    "as is basis": (f'{MIT_GRANT}It comes on an "as is" basis.', ["MIT-0"], "permissive"),
+    "short endorsement": (
+        BSD_OPENING + SOURCE + BINARY + ENDORSEMENT.partition(" without")[0],
+        ["BSD-3-Clause"],
+        "permissive",
+    ),
+    "unlicense in two sentences": (
+        "This is free and unencumbered software. It is released into the public domain.",
+        ["Unlicense"],
+        "permissive",
+    ),
     "altered": (f"{MIT_GRANT}No licence is given for evil. {MIT_NOTICE}", [], "unknown"),
     "denied": ("This is not licensed under the MIT License.", [], "unknown"),
     "only named": ("The MIT License is popular.", [], "unknown"),
