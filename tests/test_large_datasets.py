@@ -5,7 +5,7 @@ from pathlib import Path
 
 from equirank.columns import CHANGES, SPLITS
 from equirank.operators.features import pack, unpack
-from equirank.plans import datasets, inputs, production, training
+from equirank.plans import datasets, inputs, production, training, workflow
 from equirank.settings import UNIVERSE
 from equirank.sources.csv_files import PLAIN_CSV_ROWS
 from equirank.sources.workspace import checkpoint
@@ -63,3 +63,11 @@ def test_a_gzipped_test_set_is_scored_in_order_without_moving_its_lines(spark, o
     model = training.registered_model(spark, str(tmp_path), training.RETURN_MODEL)
     keyed = model.score(folder.read_scoring_rows()).select("trade_date", "symbol", "score")
     assert_same_rows(rows.select(*keyed.columns), keyed)
+
+
+def test_a_workflow_learns_the_same_from_gzipped_sets(spark, odd, tmp_path):
+    with session_settings(spark, {PLAIN_CSV_ROWS: 0}):
+        rows = workflow.prices_to_backtest(spark, odd, tmp_path)
+    (train,) = tmp_path.glob("*/datasets/train")
+    assert gzipped_lines(train)
+    assert_same_rows(rows, workflow.prices_to_backtest(spark, odd))
