@@ -1,13 +1,15 @@
 """How the jobs over many universes avoid moving a wide row per universe and bar."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from equirank.columns import CHANGES
 from equirank.operators import datasets
 from equirank.operators.universes import universe_members
-from equirank.plans import inputs
+from equirank.plans import inputs, requests
 from equirank.sources.tables import read_table
-from tests.support import shuffled_columns
+from tests.odd_tables import TEST_DAYS
+from tests.support import assert_same_rows, shuffled_columns
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -17,3 +19,26 @@ def test_universes_shuffle_their_features_once_and_packed(spark, odd):
     rows = datasets.universe_features(inputs.traded_values(spark, odd), members, window_symbols=4)
     (moved,) = [names for names in shuffled_columns(rows) if "cv" in names]
     assert moved.isdisjoint(CHANGES)
+
+
+def test_a_period_of_a_universe_is_scaled_as_in_the_whole(spark, odd):
+    members = universe_members(read_table(spark, odd, "universe_lines"))
+    rows = datasets.UniverseFeatures(inputs.traded_values(spark, odd), members, window_symbols=4)
+    chosen = F.col("universe").isin("all_listed", "Tech/Å=1")
+    days = {"period_start": F.lit(TEST_DAYS[1]), "period_end": F.lit(TEST_DAYS[4])}
+    part = rows.scaled(members.where(chosen).select("universe").distinct().withColumns(days))
+    expected = rows.scaled().where(chosen & F.col("trade_date").isin(TEST_DAYS[1:4])).toArrow()
+    assert expected.num_rows
+    assert_same_rows(part, expected, tolerance=0)
+
+
+def test_workflows_never_ask_for_the_rows_of_all_universes(spark, odd, monkeypatch):
+    asked, scaled = [], datasets.UniverseFeatures.scaled
+
+    def record(rows, periods=None):
+        asked.append(periods)
+        return scaled(rows, periods)
+
+    monkeypatch.setattr(datasets.UniverseFeatures, "scaled", record)
+    requests.run_requested_workflows(spark, odd)
+    assert asked and all(periods is not None for periods in asked)
