@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from equirank.columns import CHANGES
+from equirank.models import requested
 from equirank.operators import datasets
 from equirank.operators.universes import universe_members
 from equirank.plans import inputs, requests
@@ -42,3 +43,16 @@ def test_workflows_never_ask_for_the_rows_of_all_universes(spark, odd, monkeypat
     monkeypatch.setattr(datasets.UniverseFeatures, "scaled", record)
     requests.run_requested_workflows(spark, odd)
     assert asked and all(periods is not None for periods in asked)
+
+
+def test_requested_models_shuffle_their_training_rows_once_and_packed(spark, odd, monkeypatch):
+    shuffles, product_sums = [], requested.product_sums
+
+    def record(rows, *arguments, **options):
+        shuffles.extend(shuffled_columns(rows))
+        return product_sums(rows, *arguments, **options)
+
+    monkeypatch.setattr(requested, "product_sums", record)
+    requests.train_requested_models(spark, odd)
+    (moved,) = [names for names in shuffles if "cv" in names]
+    assert moved.isdisjoint(CHANGES)
