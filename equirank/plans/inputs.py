@@ -93,7 +93,8 @@ def prepared_rows(
     """A universe's scaled rows in the wanted splits, without writing any dataset files."""
     wanted = datasets.split_name(cutoffs).isin(list(splits))
     filled = filled_features(spark, data_dir, universe, store_dir=store_dir)
-    return datasets.scaled_datasets(checkpoint(filled.where(wanted)), cutoffs)
+    packed = checkpoint(features.pack(filled.where(wanted)))
+    return datasets.scaled_datasets(features.unpack(packed), cutoffs)
 
 
 def market_rows(spark: SparkSession, data_dir: str, start: date) -> DataFrame:

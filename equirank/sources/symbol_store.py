@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from equirank.functions.folder_names import symbol_key
-from equirank.session import heavy_partitions
+from equirank.session import heavy_partitions, shuffle_partitions, with_setting
 from equirank.sources import files
 from equirank.sources.csv_files import csv_writer, read_csv
 from equirank.sources.local_rows import local_rows
 from equirank.sources.pruning import few_values
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 @dataclass(frozen=True)
 class SymbolStore:
@@ -64,6 +66,12 @@ class SymbolStore:
         paths = [self.folder] if wanted is None else self._folders_of(wanted)
         if not paths:
             return local_rows(self.spark, [], self.schema)
+        # Left alone, Spark lists each symbol's folder in a task of its own.
+        n_tasks = min(int(self.spark.conf.get(_LISTING_TASKS)), shuffle_partitions(self.spark))
+        with with_setting(self.spark, _LISTING_TASKS, n_tasks):
+            return self._read_folders(paths)
+
+    def _read_folders(self, paths: list[str]) -> DataFrame:
         declared = StructType.fromDDL(self.schema)
         if not self.csv_header:
             return self.spark.read.schema(declared).parquet(*paths, recursiveFileLookup=True)
