@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from equirank.operators.joins import lookup_table
-from equirank.operators.portfolios import SCORE_DECIMALS
+from equirank.operators.portfolios import SCORE_DECIMALS, CrowdedDays
 from equirank.operators.scores import MODEL_DAY
 
 
@@ -17,15 +17,22 @@ def score_ranges(panel: DataFrame) -> DataFrame:
     )
 
 
-def consensus_panel(panel: DataFrame, ranges: DataFrame) -> DataFrame:
-    """Per universe, date and symbol, the mean over its models of the min-max scaled score."""
-    scaled = F.expr("try_divide(score - low, high - low)")
-    return (
+def consensus_panel(
+    panel: DataFrame, ranges: DataFrame, crowded: CrowdedDays | None = None
+) -> DataFrame:
+    """Per universe, date and symbol, the mean over its models of the min-max scaled score.
+
+    With the universes' `crowded` days, the shuffle for the mean is also that of `pick_legs`.
+    """
+    share = "try_divide(score - low, high - low) AS score"
+    scaled = (
         panel.where("score IS NOT NULL")
         .join(ranges.drop("universe"), MODEL_DAY)
-        .groupBy("universe", "trade_date", "symbol")
-        .agg(
-            F.round(F.avg(scaled), SCORE_DECIMALS).alias("score"),
-            F.first("log_return").alias("log_return"),
-        )
+        .selectExpr("universe", "trade_date", "symbol", share, "log_return")
+    )
+    if crowded is not None:
+        scaled = crowded.spread(scaled)
+    return scaled.groupBy(*scaled.drop("score", "log_return").columns).agg(
+        F.round(F.avg("score"), SCORE_DECIMALS).alias("score"),
+        F.first("log_return").alias("log_return"),
     )

@@ -267,9 +267,10 @@ def ensemble_backtest(spark: SparkSession, data_dir: str, leg_size: int = LEG_SI
     panel = inputs.model_panel(spark, data_dir, carry=["universe"], only=F.isnotnull("universe"))
     panel = checkpoint(panel.drop("k"))
     ranges = ensembles.score_ranges(panel)
-    day = ["universe", "trade_date"]
+    day, crowded = ["universe", "trade_date"], CrowdedDays(panel, ["universe"])
+    consensus = ensembles.consensus_panel(panel, ranges, crowded)
     return (
-        backtest(ensembles.consensus_panel(panel, ranges).withColumn("k", k), ["universe"])
+        backtest(consensus.withColumn("k", k), ["universe"], crowded=crowded)
         .join(ranges.groupBy(*day).agg(F.count("*").alias("n_models")), day)
         .select(*day, "n_models", *CURVES)
     )

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from equirank.columns import BAR_COLUMNS, SPLITS
+from equirank.columns import BAR_COLUMNS, BAR_KEY, SPLITS
 from equirank.operators import datasets, features, scores, universes
 from equirank.operators.bars import realised_returns
 from equirank.operators.requests import backtest_settings
@@ -113,7 +113,9 @@ def model_panel(
     spark: SparkSession, data_dir: str, carry: Sequence[str] = (), only: Column | None = None
 ) -> DataFrame:
     """The current scores of every requested model, or `only` some, with the returns they earned."""
-    current = scores.current_predictions(read_table(spark, data_dir, "predictions"))
+    # One shuffle by bar serves both the choice among deliveries and the join to the returns.
+    delivered = read_table(spark, data_dir, "predictions").repartition(*BAR_KEY)
+    current = scores.current_predictions(delivered)
     settings, returns = backtest_inputs(spark, data_dir)
     settings = settings if only is None else settings.where(only)
     return scores.scored_panel(current, settings, returns, carry)
