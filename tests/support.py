@@ -14,6 +14,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -113,6 +114,11 @@ def shuffled_columns(rows: DataFrame) -> list[set[str]]:
     return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
 
 
+def task_sizes(rows: DataFrame) -> list[int]:
+    """The number of rows in each of a query's partitions that has any."""
+    return [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
+
+
 def rows_scanned(rows: DataFrame) -> int:
     """Run a query, and count the rows that its file scans hand on after skipping what they can."""
     with session_settings(rows.sparkSession, {"spark.sql.adaptive.enabled": False}):

@@ -6,11 +6,14 @@ from pyspark.sql import functions as F
 from equirank.columns import CHANGES
 from equirank.models import requested
 from equirank.operators import datasets
+from equirank.operators.bars import by_symbol
+from equirank.operators.joins import BROADCAST_BYTES
 from equirank.operators.universes import universe_members
 from equirank.plans import inputs, requests
+from equirank.session import ROWS_PER_TASK
 from equirank.sources.tables import read_table
 from tests.odd_tables import TEST_DAYS
-from tests.support import assert_same_rows, shuffled_columns
+from tests.support import assert_same_rows, session_settings, shuffled_columns, task_sizes
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -56,3 +59,40 @@ def test_requested_models_shuffle_their_training_rows_once_and_packed(spark, odd
     requests.train_requested_models(spark, odd)
     (moved,) = [names for names in shuffles if "cv" in names]
     assert moved.isdisjoint(CHANGES)
+
+
+def test_more_training_rows_are_sorted_by_more_tasks(spark, sample, monkeypatch):
+    sizes, product_sums = [], requested.product_sums
+
+    def record(rows, *arguments, **options):
+        sizes.extend(task_sizes(rows))
+        return product_sums(rows, *arguments, **options)
+
+    expected = requests.train_requested_models(spark, sample).toArrow()
+    monkeypatch.setattr(requested, "product_sums", record)
+    monkeypatch.setattr(datasets, "_PART_ROWS", 20)
+    with session_settings(spark, {ROWS_PER_TASK: 100, "spark.sql.shuffle.partitions": 1}):
+        assert_same_rows(requests.train_requested_models(spark, sample), expected)
+    assert max(sizes) <= 200 < sum(sizes)
+
+
+def test_listings_too_many_to_broadcast_move_to_the_bars(spark, odd):
+    members = universe_members(read_table(spark, odd, "universe_lines"))
+    expected = datasets.universe_features(inputs.traded_values(spark, odd), members).toArrow()
+    with session_settings(spark, {BROADCAST_BYTES: 0}):
+        rows = datasets.universe_features(inputs.traded_values(spark, odd), members)
+        assert len([names for names in shuffled_columns(rows) if "cv" in names]) == 1
+        assert_same_rows(rows, expected, tolerance=0)
+
+
+def test_histories_lose_their_repeats_in_a_single_shuffle(spark, odd):
+    histories = inputs.traded_histories(spark, odd)
+    assert len(shuffled_columns(histories.groupBy("symbol").sum("cv"))) == 1
+    assert_same_rows(histories, inputs.traded_values(spark, odd), tolerance=0)
+
+
+def test_a_flood_of_repeats_never_reaches_the_task_of_its_symbol(spark):
+    day = "date_add(DATE '2019-01-01', int(id % 3)) AS trade_date"
+    bars = spark.range(900).selectExpr("'A' AS symbol", day)
+    with session_settings(spark, {ROWS_PER_TASK: 100}):
+        assert task_sizes(by_symbol(bars)) == [3]
